@@ -31,6 +31,9 @@ from searchlens.sources.sinks import append_prediction_lines, append_table
 from searchlens.sources.tables import read_pending_searches
 
 SWEEP_BINS = (30, 35, 40, 45, 50, 55, 60)
+NODE_COLUMNS = [
+    "model_id", "tree_id", "node_id", "left_id", "right_id", "feature", "threshold", "prediction", "impurity", "gain",
+]
 
 
 def _attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -239,7 +242,7 @@ def run_sweep(
     transform: str = "none",
     grid: list[Setting] | None = None,
     started: float | None = None,
-    parallelism: int = 4,
+    parallelism: int = 2,
     save_models: bool = True,
     feature_names: list[str] | None = None,
 ) -> DataFrame:
@@ -269,43 +272,42 @@ def run_sweep(
         feature_names = [f"pc_{i}" for i in range(30)]
 
     def fit_one(setting: Setting):
+        # Each fit saves its model, test predictions and tree nodes and keeps
+        # only its timings, so the driver never holds more than
+        # ``parallelism`` fitted ensembles at once.
         t0 = time.time()
         model = setting.estimator(features_col).fit(train_v)
         fit_seconds = time.time() - t0
+        elapsed = time.time() - started
+        model.transform(test_v).select(
+            "label", F.col("prediction").cast("double").alias("prediction")
+        ).write.mode("overwrite").parquet(f"{run_folder}/predictions/model_id={setting.model_id}")
         if save_models:
-            model.write().overwrite().save(f"{run_folder}/models/{setting.model_id}")
-        return setting, model, fit_seconds, time.time() - started
+            path = f"{run_folder}/models/{setting.model_id}"
+            model.write().overwrite().save(path)
+            if setting.algo != "logistic_regression":
+                nodes = models.tree_nodes(spark, path, setting.model_id, feature_names)
+                nodes.drop("model_id").write.mode("overwrite").parquet(
+                    f"{run_folder}/tree_nodes/model_id={setting.model_id}"
+                )
+        return (
+            run_id,
+            target,
+            setting.algo,
+            transform,
+            setting.num_trees,
+            setting.max_depth,
+            setting.max_bins,
+            setting.learning_rate,
+            setting.model_id,
+            float(fit_seconds),
+            float(elapsed),
+        )
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = list(pool.map(fit_one, grid))
+        meta = list(pool.map(fit_one, grid))
 
-    scored = None
-    meta = []
-    for setting, model, fit_seconds, elapsed in fitted:
-        part = model.transform(test_v).select(
-            F.lit(setting.model_id).alias("model_id"),
-            "label",
-            F.col("prediction").cast("double").alias("prediction"),
-        )
-        scored = part if scored is None else scored.unionByName(part)
-        meta.append(
-            (
-                run_id,
-                target,
-                setting.algo,
-                transform,
-                setting.num_trees,
-                setting.max_depth,
-                setting.max_bins,
-                setting.learning_rate,
-                setting.model_id,
-                float(fit_seconds),
-                float(elapsed),
-            )
-        )
-        if save_models and setting.algo != "logistic_regression":
-            nodes = models.tree_nodes(spark, f"{run_folder}/models/{setting.model_id}", setting.model_id, feature_names)
-            nodes.write.mode("append").parquet(f"{run_folder}/tree_nodes")
+    scored = spark.read.parquet(f"{run_folder}/predictions")
     errors = evaluation.error_summary(scored)
     areas = evaluation.curve_areas(scored, rank="prediction")
     counts = spark.createDataFrame(
@@ -387,7 +389,7 @@ def export_tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
     run = shared_folder(spark, "tree_sweep")
     train, test = prepared_sets(spark, folder, run)
     run_sweep(spark, train, test, run, "booking", feature_names=features.engineered_feature_names())
-    return spark.read.parquet(f"{run}/tree_nodes")
+    return spark.read.parquet(f"{run}/tree_nodes").select(*NODE_COLUMNS)
 
 
 # --- four-model comparison ------------------------------------------------------------
