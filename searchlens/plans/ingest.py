@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from searchlens.operators.upsert import merge_by_key
 from searchlens.plans.log_tables import distinct_log
@@ -13,13 +12,14 @@ from searchlens.sources.tables import read_feed_lines
 
 
 def parse_feed(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Classify the lines once and write valid rows and rejects as one table split by status.
+    """Classify the lines once and write them as one table partitioned by status.
 
     Returns the typed rows and the quarantine, both read back from ``out``,
-    which cuts the lineage of the parse. Headers and empty lines are dropped.
+    which cuts the lineage of the parse; reading one status prunes the other
+    partitions. The lines are written unfiltered: a filter on the status
+    would be pushed below the parse and repeat it inside the predicate.
     """
-    classified = feed.classify_lines(lines).where(F.col("status").isin("valid", "rejected"))
-    classified.write.mode("overwrite").partitionBy("status").parquet(out)
+    feed.classify_lines(lines).write.mode("overwrite").partitionBy("status").parquet(out)
     table = spark.read.parquet(out)
     return feed.valid_rows(table), feed.quarantine(table)
 

@@ -69,7 +69,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     The work is staged in three projections (split, parse each field, judge
     the line) so that each parse is generated once and referenced by name,
-    which keeps the generated code small.
+    which keeps the generated code small. Write the result before filtering
+    it by status: Catalyst pushes such a filter below the projections, where
+    it would repeat every parse inside the predicate.
     """
     split = lines.select(
         "*", F.transform(F.split(strip_space(F.col("line")), ",", -1), strip_space).alias("_fields")

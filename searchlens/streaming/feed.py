@@ -48,8 +48,10 @@ def start_feed_ingest(
     lines = reader.parquet(source).select(*[f.name for f in schema.fields])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = feed.classify_lines(batch).where(F.col("status").isin("valid", "rejected"))
-        classified.write.mode("overwrite").partitionBy("status").parquet(f"{state}/lines/batch_id={batch_id}")
+        # written unfiltered, partitioned by status (see plans.ingest.parse_feed)
+        feed.classify_lines(batch).write.mode("overwrite").partitionBy("status").parquet(
+            f"{state}/lines/batch_id={batch_id}"
+        )
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{state}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
