@@ -69,12 +69,19 @@ def _vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector("features"))
 
 
+def written_examples(spark: SparkSession, folder: str, name: str, baseline: bool = False) -> DataFrame:
+    """Engineered (or baseline) examples written once, for jobs that read them more than once."""
+    log = distinct_log(spark, folder)
+    built = features.baseline_features(log) if baseline else features.engineered_features(log)
+    return _save(built, shared_folder(spark, name))
+
+
 # --- single models -------------------------------------------------------------------
 
 
 def logistic_regression_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of the unpenalized logistic regression without intercept, over all examples."""
-    examples = _vectors(features.engineered_features(distinct_log(spark, folder)))
+    examples = _vectors(written_examples(spark, folder, "logistic_examples"))
     model = models.logistic_regression().fit(examples)
     weights = model.getCoefficients()
     return spark.createDataFrame(list(enumerate(weights)), "feature int, weight double")
@@ -89,7 +96,7 @@ def linear_regression_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def naive_bayes_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Class priors and feature probabilities (logarithms) of the multinomial model."""
-    examples = _vectors(features.engineered_features(distinct_log(spark, folder)))
+    examples = _vectors(written_examples(spark, folder, "bayes_examples"))
     fitted = Pipeline(stages=models.naive_bayes_stages()).fit(examples)
     nb = fitted.stages[-1]
     pi = nb.pi.toArray()
@@ -162,11 +169,11 @@ def normalize_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
-    return transforms.standard_scale(features.engineered_features(distinct_log(spark, folder)))
+    return transforms.standard_scale(written_examples(spark, folder, "scale_examples"))
 
 
 def pca_project(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
-    return transforms.pca_project(features.engineered_features(distinct_log(spark, folder)), k)
+    return transforms.pca_project(written_examples(spark, folder, "pca_examples"), k)
 
 
 def transform_train_test(spark: SparkSession, folder: str) -> DataFrame:
