@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from searchlens.operators import evaluation, features, models, sampling, transforms
 from searchlens.operators.cleaning import dedupe_rows
+from searchlens.operators.encoder import MedianEncoder, MedianEncoderModel
 from searchlens.plans.log_tables import distinct_log
 from searchlens.schema import ROW_KEY
 from searchlens.session import shared_folder
@@ -252,13 +253,16 @@ def run_sweep(
     parallelism: int = 2,
     save_models: bool = True,
     feature_names: list[str] | None = None,
+    preparation: list | None = None,
 ) -> DataFrame:
     """Fit every setting on ``train``, score ``test`` and return one run-log row per fit.
 
     Fits run ``parallelism`` at a time from driver threads: each fit is a
     sequence of small distributed jobs, so running several keeps the cluster
     busy. ``fit_seconds`` times one fit; ``elapsed_seconds`` runs from the
-    start of the job.
+    start of the job. With ``preparation`` (fitted stages turning raw log rows
+    into ``features``), each fit is also saved as a whole pipeline under
+    ``pipelines/`` that scores raw rows.
     """
     started = started if started is not None else time.time()
     grid = grid if grid is not None else sweep_grid()
@@ -273,6 +277,7 @@ def run_sweep(
         features_col = "features_t"
         if save_models and hasattr(fitted_stage, "write"):
             fitted_stage.write().overwrite().save(f"{run_folder}/models/transform")
+    prep_stages = list(preparation or []) + ([fitted_stage] if stage is not None else [])
     train_v = _save(train_v, f"{run_folder}/train_prepared")
     test_v = _save(test_v, f"{run_folder}/test_prepared")
     if transform == "PCA":
@@ -287,11 +292,15 @@ def run_sweep(
         fit_seconds = time.time() - t0
         elapsed = time.time() - started
         model.transform(test_v).select(
-            "label", F.col("prediction").cast("double").alias("prediction")
+            *ROW_KEY, "label", F.col("prediction").cast("double").alias("prediction")
         ).write.mode("overwrite").parquet(f"{run_folder}/predictions/model_id={setting.model_id}")
         if save_models:
             path = f"{run_folder}/models/{setting.model_id}"
             model.write().overwrite().save(path)
+            if preparation:
+                PipelineModel(stages=[*prep_stages, model]).write().overwrite().save(
+                    f"{run_folder}/pipelines/{setting.model_id}"
+                )
             if setting.algo != "logistic_regression":
                 nodes = models.tree_nodes(spark, path, setting.model_id, feature_names)
                 nodes.drop("model_id").write.mode("overwrite").parquet(
@@ -373,9 +382,11 @@ def model_sweep(
     started = time.time()
     run = run_folder or shared_folder(spark, f"{target}_sweep")
     train, test = prepared_sets(spark, folder, run, target=target)
+    MedianEncoder().fit(distinct_log(spark, folder)).write().overwrite().save(f"{run}/models/median_encoder")
+    encoder = MedianEncoderModel.load(f"{run}/models/median_encoder")
     log = run_sweep(
         spark, train, test, run, target, transform=transform, started=started,
-        feature_names=features.engineered_feature_names(),
+        feature_names=features.engineered_feature_names(), preparation=[encoder],
     )
     append_table(log, run_log or f"{run}/run_log")
     return log

@@ -154,3 +154,28 @@ def test_pending_rows_are_all_scored(spark, small):
     assert pending.where(F.exists("features", lambda v: v.isNull())).count() == 0
     scored = modeling.score_pending_searches(spark, small)
     assert scored.count() == distinct
+
+
+def test_saved_sweep_pipelines_score_raw_rows(spark, small, scratch):
+    from pyspark.ml import PipelineModel
+
+    from searchlens.operators.encoder import MedianEncoder
+
+    run = f"{scratch}/run"
+    train, test = modeling.prepared_sets(spark, small, run)
+    log = log_tables.distinct_log(spark, small)
+    encoder = MedianEncoder().fit(log)
+    grid = [modeling.Setting("decision_tree", 32, None, 5), modeling.Setting("logistic_regression")]
+    runs = modeling.run_sweep(
+        spark, train, test, run, "booking", transform="PCA", grid=grid, preparation=[encoder], parallelism=1
+    )
+    assert runs.count() == 2
+    raw_test = log.where(sampling.holdout_column() == "test")
+    recorded = spark.read.parquet(f"{run}/predictions")
+    for setting in grid:
+        scored = PipelineModel.load(f"{run}/pipelines/{setting.model_id}").transform(raw_test)
+        mine = scored.select("srch_id", "prop_id", F.col("prediction").alias("p"))
+        theirs = recorded.where(F.col("model_id") == setting.model_id).select("srch_id", "prop_id", "prediction")
+        joined = mine.join(theirs, ["srch_id", "prop_id"])
+        assert joined.count() == theirs.count() == raw_test.count()
+        assert joined.where(F.col("p") != F.col("prediction")).count() == 0
