@@ -5,7 +5,7 @@ sweep and comparison jobs. The least-squares regression is a small estimator
 of its own: the comparison job wants the exact minimum-norm solution without
 intercept or penalty, which Spark's solvers do not guarantee when columns are
 collinear. Its fit is one distributed pass that sums ``X'X`` and ``X'y`` per
-partition with NumPy; only the features x features matrix reaches the driver.
+partition with NumPy; only the features x features matrix is collected.
 
 Preparation stages turn raw log rows into the feature vector, so that a saved
 ``PipelineModel`` scores raw rows of the log or of the pending searches.
@@ -222,7 +222,7 @@ class LogisticNewton(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, D
     """Unpenalized logistic regression without intercept, fitted by damped Newton steps.
 
     Each step is one pass over the rows that sums the gradient and the
-    features x features Hessian; the step itself is solved on the driver.
+    features x features Hessian; the step itself is solved locally.
     With few features this converges in tens of passes to a vanishing
     gradient, where first-order solvers need hundreds.
     """

@@ -19,7 +19,7 @@ def parse_feed(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFra
     partitions. The lines are written unfiltered: a filter on the status
     would be pushed below the parse and repeat it inside the predicate.
     """
-    feed.classify_lines(lines).write.mode("overwrite").partitionBy("status").parquet(out)
+    feed.classify_lines(lines).write.partitionBy("status").parquet(out)
     table = spark.read.parquet(out)
     return feed.valid_rows(table), feed.quarantine(table)
 
@@ -44,5 +44,5 @@ def upsert_feed_into_log(spark: SparkSession, folder: str, out: str | None = Non
     base = out or shared_folder(spark, "merged_log")
     rows, _ = parse_feed(spark, read_feed_lines(spark, folder), f"{base}/feed")
     merged = merge_by_key(distinct_log(spark, folder), rows, log_is_distinct=True)
-    merged.write.mode("overwrite").parquet(f"{base}/log")
+    merged.write.parquet(f"{base}/log")
     return spark.read.parquet(f"{base}/log")

@@ -30,9 +30,9 @@ def distinct_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, out: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (a fresh shared folder unless ``out`` is given) and read it back."""
+    """Write ``df`` as Parquet (a fresh shared folder unless ``out``, which must not exist yet) and read it back."""
     path = out or shared_folder(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -44,7 +44,7 @@ def _attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 
 def _save(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -257,7 +257,7 @@ def run_sweep(
 ) -> DataFrame:
     """Fit every setting on ``train``, score ``test`` and return one run-log row per fit.
 
-    Fits run ``parallelism`` at a time from driver threads: each fit is a
+    Fits run ``parallelism`` at a time from separate threads: each fit is a
     sequence of small distributed jobs, so running several keeps the cluster
     busy. ``fit_seconds`` times one fit; ``elapsed_seconds`` runs from the
     start of the job. With ``preparation`` (fitted stages turning raw log rows
@@ -276,7 +276,7 @@ def run_sweep(
         test_v = fitted_stage.transform(test_v)
         features_col = "features_t"
         if save_models and hasattr(fitted_stage, "write"):
-            fitted_stage.write().overwrite().save(f"{run_folder}/models/transform")
+            fitted_stage.write().save(f"{run_folder}/models/transform")
     prep_stages = list(preparation or []) + ([fitted_stage] if stage is not None else [])
     train_v = _save(train_v, f"{run_folder}/train_prepared")
     test_v = _save(test_v, f"{run_folder}/test_prepared")
@@ -285,7 +285,7 @@ def run_sweep(
 
     def fit_one(setting: Setting):
         # Each fit saves its model, test predictions and tree nodes and keeps
-        # only its timings, so the driver never holds more than
+        # only its timings, so the application never holds more than
         # ``parallelism`` fitted ensembles at once.
         t0 = time.time()
         model = setting.estimator(features_col).fit(train_v)
@@ -293,17 +293,17 @@ def run_sweep(
         elapsed = time.time() - started
         model.transform(test_v).select(
             *ROW_KEY, "label", F.col("prediction").cast("double").alias("prediction")
-        ).write.mode("overwrite").parquet(f"{run_folder}/predictions/model_id={setting.model_id}")
+        ).write.parquet(f"{run_folder}/predictions/model_id={setting.model_id}")
         if save_models:
             path = f"{run_folder}/models/{setting.model_id}"
-            model.write().overwrite().save(path)
+            model.write().save(path)
             if preparation:
-                PipelineModel(stages=[*prep_stages, model]).write().overwrite().save(
+                PipelineModel(stages=[*prep_stages, model]).write().save(
                     f"{run_folder}/pipelines/{setting.model_id}"
                 )
             if setting.algo != "logistic_regression":
                 nodes = models.tree_nodes(spark, path, setting.model_id, feature_names)
-                nodes.drop("model_id").write.mode("overwrite").parquet(
+                nodes.drop("model_id").write.parquet(
                     f"{run_folder}/tree_nodes/model_id={setting.model_id}"
                 )
         return (
@@ -382,7 +382,7 @@ def model_sweep(
     started = time.time()
     run = run_folder or shared_folder(spark, f"{target}_sweep")
     train, test = prepared_sets(spark, folder, run, target=target)
-    MedianEncoder().fit(distinct_log(spark, folder)).write().overwrite().save(f"{run}/models/median_encoder")
+    MedianEncoder().fit(distinct_log(spark, folder)).write().save(f"{run}/models/median_encoder")
     encoder = MedianEncoderModel.load(f"{run}/models/median_encoder")
     log = run_sweep(
         spark, train, test, run, target, transform=transform, started=started,
@@ -444,7 +444,7 @@ def fit_comparison_models(
     for model_id, fold in COMPARISON_MODELS:
         pipeline = Pipeline(stages=[*models.baseline_preparation(0.0), _comparison_estimator(model_id)])
         model = pipeline.fit(folds.where(F.col("fold") == fold))
-        model.write().overwrite().save(f"{run_folder}/models/{model_id}")
+        model.write().save(f"{run_folder}/models/{model_id}")
         fitted[model_id] = model
     return folds, fitted
 

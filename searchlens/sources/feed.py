@@ -67,7 +67,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     for rejected lines), ``bad_column`` and the 54 typed log columns (null
     unless the line is valid).
 
-    The work is staged in three projections (split, parse each field, judge
+    The work is staged in three projections (split, parse each field, classify
     the line) so that each parse is generated once and referenced by name,
     which keeps the generated code small. Write the result before filtering
     it by status: Catalyst pushes such a filter below the projections, where
@@ -96,7 +96,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             for i, name in enumerate(LOG_COLUMNS)
         ]
     )
-    judged = parsed.select("*", bad_column.alias("_bad"))
+    checked = parsed.select("*", bad_column.alias("_bad"))
     field_count_ok = F.col("_size") == len(LOG_COLUMNS)
     status = (
         F.when(F.col("_text") == "", "empty")
@@ -105,7 +105,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise("rejected")
     )
     reason = F.when(status == "rejected", F.when(field_count_ok, "bad_value").otherwise("field_count"))
-    return judged.select(
+    return checked.select(
         *lines.columns,
         status.alias("status"),
         reason.alias("reason"),

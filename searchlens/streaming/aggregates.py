@@ -4,10 +4,10 @@ Exact repeats must count once even when they arrive far apart, so each stream
 first drops duplicates by key with Structured Streaming's state store (the
 state grows with the distinct keys; a RocksDB state store keeps it on disk).
 Aggregates with few groups (weeks, models) are written whole after every
-micro-batch, replacing the previous result; the per-hotel price histogram,
-which grows with the data, is written in update mode, one folder per batch,
-and its current state is the latest count of each (hotel, price).
-Every write replaces a folder named by the batch, so replays are harmless.
+micro-batch and read from the latest batch; the per-hotel price histogram,
+which grows with the data, is written in update mode and its current state is
+the latest count of each (hotel, price). Batch outputs go through
+``sources.batches``, so a replayed batch adds an attempt and replaces nothing.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from searchlens.functions.calendar import anchored_week, search_date
 from searchlens.operators.evaluation import predicted_class
 from searchlens.operators.medians import upper_median_from_counts
 from searchlens.schema import ROW_KEY
+from searchlens.sources.batches import latest_committed, read_committed, write_attempt
 
 SCORE_KEY = ["model_id", "srch_id", "prop_id"]
 
@@ -41,17 +42,18 @@ def _start(df: DataFrame, mode: str, state: str, write, available_now: bool) ->
     return writer.start()
 
 
-def _replace(path: str):
+def _record(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_attempt(batch, path, batch_id)
 
     return write
 
 
 def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    table = spark.read.parquet(path)
-    last = table.agg(F.max("batch_id").alias("batch_id"))
-    return table.join(last, "batch_id").drop("batch_id")
+    table = latest_committed(spark, path)
+    if table is None:
+        raise RuntimeError(f"no micro-batch has been committed under {path}")
+    return table
 
 
 def start_weekly_mean_position(
@@ -63,7 +65,7 @@ def start_weekly_mean_position(
     weekly = rows.withColumn("week", anchored_week(search_date(F.col("date_time")))).groupBy("week").agg(
         F.sum(F.col("position").cast("double")).alias("position_sum"), F.count(F.lit(1)).alias("rows")
     )
-    return _start(weekly, "complete", state, _replace(f"{state}/weekly"), available_now)
+    return _start(weekly, "complete", state, _record(f"{state}/weekly"), available_now)
 
 
 def weekly_mean_position(spark: SparkSession, state: str) -> DataFrame:
@@ -82,12 +84,14 @@ def start_hotel_price_histogram(
     hist = rows.groupBy(
         F.col("prop_id"), F.coalesce(F.col("price_usd").cast("double"), F.lit(-2.0)).alias("value")
     ).agg(F.count(F.lit(1)).alias("weight"))
-    return _start(hist, "update", state, _replace(f"{state}/histogram"), available_now)
+    return _start(hist, "update", state, _record(f"{state}/histogram"), available_now)
 
 
 def hotel_price_medians(spark: SparkSession, state: str) -> DataFrame:
     """Current exact upper median and row count per hotel from the streamed histogram."""
-    table = spark.read.parquet(f"{state}/histogram")
+    table = read_committed(spark, f"{state}/histogram")
+    if table is None:
+        raise RuntimeError(f"no micro-batch has been committed under {state}/histogram")
     current = table.groupBy("prop_id", "value").agg(F.max_by("weight", "batch_id").alias("weight"))
     return upper_median_from_counts(current, ["prop_id"], "value", "weight").select("prop_id", "median", "n")
 
@@ -102,7 +106,7 @@ def start_error_counts(
     counts = scores.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.when(wrong, 1).otherwise(0)).cast("long").alias("error_count")
     )
-    return _start(counts, "complete", state, _replace(f"{state}/errors"), available_now)
+    return _start(counts, "complete", state, _record(f"{state}/errors"), available_now)
 
 
 def error_counts(spark: SparkSession, state: str) -> DataFrame:

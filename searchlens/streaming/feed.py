@@ -1,21 +1,24 @@
 """Continuous ingest of landing-file lines into the search log.
 
 The stream reads feed lines as they land, classifies each micro-batch with the
-batch parser (``sources.feed``) and writes the valid rows and the rejected
-lines of batch ``N`` to ``<state>/lines/batch_id=N``, replacing that folder.
-Structured Streaming records progress in the checkpoint and replays an
-unfinished batch with the same lines, so a restart rewrites the same folder:
-no line is lost and none is applied twice.
+batch parser (``sources.feed``) and writes the classified lines of batch
+``N`` under ``<state>/lines`` through ``sources.batches``. Structured
+Streaming records progress in the checkpoint and replays an unfinished batch
+with the same lines; the replay adds a new attempt of batch ``N`` and readers
+use exactly one committed attempt per batch, so no line is lost and none is
+applied twice, and nothing already written is replaced.
 
 The log is kept merge-on-read: the current log is the base table with the
 latest version of every fed key applied (``operators.upsert``), so a version
 that arrives late never overrides a newer one. ``compact`` writes it out as a
-table. The weekly booking series is maintained as the base series plus the
+table in a fresh folder. The weekly booking series is maintained as the base series plus the
 corrections of the fed keys, so the full log is aggregated only once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +27,7 @@ from searchlens.operators.upsert import latest_versions, merge_by_key
 from searchlens.operators.weekly import with_week
 from searchlens.schema import ROW_KEY
 from searchlens.sources import feed
+from searchlens.sources.batches import read_committed, write_attempt
 
 
 def start_feed_ingest(
@@ -49,9 +53,7 @@ def start_feed_ingest(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # written unfiltered, partitioned by status (see plans.ingest.parse_feed)
-        feed.classify_lines(batch).write.mode("overwrite").partitionBy("status").parquet(
-            f"{state}/lines/batch_id={batch_id}"
-        )
+        write_attempt(feed.classify_lines(batch), f"{state}/lines", batch_id, ["status"])
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{state}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -59,12 +61,7 @@ def start_feed_ingest(
 
 
 def _lines(spark: SparkSession, state: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state}/lines")
-    except Exception as exc:  # no batch has been written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    return read_committed(spark, f"{state}/lines")
 
 
 def ingested_rows(spark: SparkSession, state: str) -> DataFrame | None:
@@ -85,9 +82,10 @@ def current_log(spark: SparkSession, base: DataFrame, state: str) -> DataFrame:
     return base if rows is None else merge_by_key(base, rows, log_is_distinct=True)
 
 
-def compact(spark: SparkSession, base: DataFrame, state: str, out: str) -> DataFrame:
-    """Write the current merged log as a table and read it back."""
-    current_log(spark, base, state).write.mode("overwrite").parquet(out)
+def compact(spark: SparkSession, base: DataFrame, state: str) -> DataFrame:
+    """Write the current merged log as a table in a new folder under the state and read it back."""
+    out = f"{state}/log/version={uuid.uuid4().hex}"
+    current_log(spark, base, state).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -102,7 +100,7 @@ def base_weekly_bookings(spark: SparkSession, base: DataFrame, state: str) -> Da
     weekly = with_week(base).groupBy("week").agg(
         F.sum(F.col("booking_bool").cast("long")).alias("bookings"), F.count(F.lit(1)).alias("rows")
     )
-    weekly.write.mode("overwrite").parquet(path)
+    weekly.write.parquet(path)
     return spark.read.parquet(path)
 
 

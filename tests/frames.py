@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference results, ignoring row order."""
+"""Comparison of Spark results with expected results, ignoring row order."""
 
 from __future__ import annotations
 

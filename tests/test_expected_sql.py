@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL returns."""
+"""Every job that has expected-result SQL returns exactly what the SQL returns."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from conftest import duck
 from frames import assert_same_rows
 from searchlens.plans import examples, ingest, log_tables, scores, series, streams
-from searchlens.plans.sql import reference_sql
+from searchlens.plans.sql import expected_sql
 
 JOBS = {
     "load_search_feed": ingest.load_search_feed,
@@ -53,7 +53,7 @@ JOBS = {
     "stream_error_counts": streams.stream_error_counts,
 }
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def test_every_sql_file_has_a_job():
@@ -61,7 +61,7 @@ def test_every_sql_file_has_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, small, name):
+def test_job_matches_expected_sql(spark, small, name):
     actual = JOBS[name](spark, small).toPandas()
     expected = duck(small).sql(SQL[name]).df()
     assert_same_rows(actual, expected)
@@ -70,7 +70,7 @@ def test_job_matches_reference_sql(spark, small, name):
 @pytest.mark.parametrize(
     "name", ["load_search_feed", "quarantine_feed_lines", "upsert_feed_into_log", "price_medians", "curve_areas_by_score"]
 )
-def test_job_matches_reference_sql_on_dirty_tables(spark, data_dir, name):
+def test_job_matches_expected_sql_on_dirty_tables(spark, data_dir, name):
     folder = f"{data_dir}/odd"
     if not os.path.isdir(folder):
         folder = f"{data_dir}/sf0.01"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import duck
 from frames import assert_same_rows
 from searchlens.plans import streams
-from searchlens.plans.sql import reference_sql
+from searchlens.plans.sql import expected_sql
 
 
 def _stage(spark, table, folder: str, parts: int, reverse: bool) -> list:
@@ -33,10 +33,10 @@ def test_feed_stream_survives_restart_and_redelivery(spark, medium, scratch):
     # a landing file delivered a second time under another name
     parts[0].write.mode("overwrite").parquet(f"{landing}/part0_retry")
     merged = streams.stream_feed_ingest(spark, medium, state=state, source=f"{landing}/*").toPandas()
-    expected = duck(medium).sql(reference_sql()["upsert_feed_into_log"]).df()
+    expected = duck(medium).sql(expected_sql()["upsert_feed_into_log"]).df()
     assert_same_rows(merged, expected)
     weekly = streams.stream_weekly_bookings(spark, medium, state=state, source=f"{landing}/*").toPandas()
-    assert_same_rows(weekly, duck(medium).sql(reference_sql()["stream_weekly_bookings"]).df())
+    assert_same_rows(weekly, duck(medium).sql(expected_sql()["stream_weekly_bookings"]).df())
 
 
 def test_log_streams_count_late_repeats_once(spark, small, scratch):
@@ -46,7 +46,7 @@ def test_log_streams_count_late_repeats_once(spark, small, scratch):
         part.write.mode("overwrite").parquet(f"{landing}/part{i}")
     # the whole log again, much later
     log.write.mode("overwrite").parquet(f"{landing}/again")
-    sql = reference_sql()
+    sql = expected_sql()
     got = streams.stream_weekly_mean_position(spark, small, state=f"{scratch}/w", source=f"{landing}/*").toPandas()
     assert_same_rows(got, duck(small).sql(sql["stream_weekly_mean_position"]).df())
     got = streams.stream_hotel_price_medians(spark, small, state=f"{scratch}/m", source=f"{landing}/*").toPandas()
