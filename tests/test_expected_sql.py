@@ -8,7 +8,7 @@ import pytest
 
 from conftest import duck
 from frames import assert_same_rows
-from searchlens.plans import examples, ingest, log_tables, scores, series, streams
+from searchlens.plans import examples, ingest, log_tables, scores, search_stats, series, streams
 from searchlens.plans.sql import expected_sql
 
 JOBS = {
@@ -51,6 +51,10 @@ JOBS = {
     "stream_weekly_mean_position": streams.stream_weekly_mean_position,
     "stream_hotel_price_medians": streams.stream_hotel_price_medians,
     "stream_error_counts": streams.stream_error_counts,
+    "click_rate_by_position": search_stats.click_rate_by_position,
+    "price_rank_in_search": search_stats.price_rank_in_search,
+    "weekly_click_rate": search_stats.weekly_click_rate,
+    "destination_demand": search_stats.destination_demand,
 }
 
 SQL = expected_sql()
@@ -68,7 +72,16 @@ def test_job_matches_expected_sql(spark, small, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["load_search_feed", "quarantine_feed_lines", "upsert_feed_into_log", "price_medians", "curve_areas_by_score"]
+    "name",
+    [
+        "load_search_feed",
+        "quarantine_feed_lines",
+        "upsert_feed_into_log",
+        "price_medians",
+        "curve_areas_by_score",
+        "price_rank_in_search",
+        "destination_demand",
+    ],
 )
 def test_job_matches_expected_sql_on_dirty_tables(spark, data_dir, name):
     folder = f"{data_dir}/odd"
