@@ -76,44 +76,51 @@ def upper_median_from_counts(
 
     ``weight`` is how many rows carry ``value``; values must be non-null.
     Returns ``keys``, ``median`` and ``n`` (the group's total weight).
+
+    Each level counts the candidates per bucket, takes running counts and the
+    group total with windows over that (bounded) bucket table, keeps the one
+    bucket holding the target rank and joins it back to the candidates, which
+    carries the rank and the count below the bucket along.
     """
     keys = list(keys)
-    totals = hist.groupBy(*keys).agg(F.sum(weight).cast("long").alias("n"))
-    state = totals.select(
-        *keys,
-        "n",
-        (F.floor(F.col("n") / 2) + 1).cast("long").alias("_rank"),
-        F.lit(0).cast("long").alias("_below"),
-    )
     cand = hist.select(*keys, value, weight)
+    have_rank = False
     for scale in scales:
-        per_bucket = cand.groupBy(*keys, value_bucket(F.col(value), scale).alias("_bucket")).agg(
-            F.sum(weight).cast("long").alias("_bn")
-        )
+        bucketed = cand.withColumn("_bucket", value_bucket(F.col(value), scale))
+        carried = ["n", "_rank", "_below"] if have_rank else []
+        per_bucket = bucketed.groupBy(*keys, "_bucket", *carried).agg(F.sum(weight).cast("long").alias("_bn"))
         running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
         per_bucket = per_bucket.withColumn("_cum", F.sum("_bn").over(running))
-        s = state.alias("s")
-        b = per_bucket.alias("b")
-        start = F.col("s._below") + F.col("b._cum") - F.col("b._bn")
-        chosen = (
-            b.join(s, _keys_equal(b, s, keys))
-            .where((start < F.col("s._rank")) & (F.col("s._rank") <= start + F.col("b._bn")))
-            .select(*[F.col(f"b.{k}").alias(k) for k in keys], "s.n", "s._rank", "b._bucket", start.alias("_below"))
+        if not have_rank:
+            total = F.sum("_bn").over(Window.partitionBy(*keys))
+            per_bucket = (
+                per_bucket.withColumn("n", total.cast("long"))
+                .withColumn("_rank", (F.floor(F.col("n") / 2) + 1).cast("long"))
+                .withColumn("_below", F.lit(0).cast("long"))
+            )
+        start = F.col("_below") + F.col("_cum") - F.col("_bn")
+        chosen = per_bucket.where((start < F.col("_rank")) & (F.col("_rank") <= start + F.col("_bn"))).select(
+            *keys, "_bucket", "n", "_rank", start.alias("_below")
         )
-        with_bucket = cand.withColumn("_bucket", value_bucket(F.col(value), scale))
-        pick = chosen.select(*keys, "_bucket")
-        cond = _keys_equal(with_bucket, pick, keys) & (with_bucket["_bucket"] == pick["_bucket"])
-        cand = with_bucket.join(pick, cond, "left_semi").drop("_bucket")
-        state = chosen.drop("_bucket")
+        b = bucketed.drop(*carried).alias("b")
+        c = chosen.alias("c")
+        cond = _keys_equal(b, c, keys) & (F.col("b._bucket") == F.col("c._bucket"))
+        cand = b.join(c, cond).select(
+            *[F.col(f"b.{k}").alias(k) for k in keys], f"b.{value}", f"b.{weight}", "c.n", "c._rank", "c._below"
+        )
+        have_rank = True
 
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = cand.withColumn("_cum", F.sum(weight).over(running)).alias("c")
-    s = state.alias("s")
-    start = F.col("s._below") + F.col("c._cum") - F.col(f"c.{weight}")
-    return (
-        ranked.join(s, _keys_equal(ranked, s, keys))
-        .where((start < F.col("s._rank")) & (F.col("s._rank") <= start + F.col(f"c.{weight}")))
-        .select(*[F.col(f"c.{k}").alias(k) for k in keys], F.col(f"c.{value}").cast("double").alias("median"), "s.n")
+    if not have_rank:
+        cand = (
+            cand.withColumn("n", F.sum(weight).over(Window.partitionBy(*keys)).cast("long"))
+            .withColumn("_rank", (F.floor(F.col("n") / 2) + 1).cast("long"))
+            .withColumn("_below", F.lit(0).cast("long"))
+        )
+    ranked = cand.withColumn("_cum", F.sum(weight).over(running))
+    start = F.col("_below") + F.col("_cum") - F.col(weight)
+    return ranked.where((start < F.col("_rank")) & (F.col("_rank") <= start + F.col(weight))).select(
+        *keys, F.col(value).cast("double").alias("median"), "n"
     )
 
 

@@ -35,6 +35,19 @@ def test_upper_median_is_exact_for_a_large_skewed_group(spark):
         assert got[k] == vals[len(vals) // 2]
 
 
+def test_upper_median_with_two_bucket_levels(spark):
+    rng = np.random.default_rng(11)
+    # made-up values with ties, negatives and a wide range
+    values = np.concatenate([np.round(rng.normal(50, 40, 3001), 1), [-2.0] * 500, rng.lognormal(8, 3, 200)])
+    df = spark.createDataFrame([(int(i % 3), float(v)) for i, v in enumerate(values)], "k long, v double")
+    got = {r.k: (r.median, r.n) for r in upper_median(df, ["k"], "v", scales=(64, 1 << 20)).collect()}
+    for k in range(3):
+        vals = np.sort(values[np.arange(len(values)) % 3 == k])
+        assert got[k] == (vals[len(vals) // 2], len(vals))
+    single = {r.k: r.median for r in upper_median(df, ["k"], "v", scales=()).collect()}
+    assert single == {k: m for k, (m, _) in got.items()}
+
+
 def test_calendar_features(spark):
     df = spark.createDataFrame(
         [(dt.datetime(2013, 4, 4, 8, 32, 15),), (dt.datetime(2012, 11, 1, 0, 0, 59),),
