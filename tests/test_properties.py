@@ -179,3 +179,41 @@ def test_saved_sweep_pipelines_score_raw_rows(spark, small, scratch):
         joined = mine.join(theirs, ["srch_id", "prop_id"])
         assert joined.count() == theirs.count() == raw_test.count()
         assert joined.where(F.col("p") != F.col("prediction")).count() == 0
+
+
+def test_approximate_medians_stay_within_rank_error(spark, medium):
+    from conftest import duck
+
+    approx = log_tables.approx_price_medians_table(spark, medium).toPandas()
+    values = duck(medium).sql(
+        """
+        WITH d AS (SELECT DISTINCT * FROM search_log)
+        SELECT 'visitor_country' AS dimension, CAST(coalesce(visitor_location_country_id, -2) AS BIGINT) AS key_value,
+               CAST(coalesce(visitor_hist_adr_usd, -2) AS DOUBLE) AS value FROM d
+        UNION ALL SELECT 'hotel_country', coalesce(prop_country_id, -2), coalesce(price_usd, -2) FROM d
+        UNION ALL SELECT 'destination', coalesce(srch_destination_id, -2), coalesce(price_usd, -2) FROM d
+        UNION ALL SELECT 'hotel', coalesce(prop_id, -2), coalesce(price_usd, -2) FROM d
+        """
+    ).df()
+    groups = {k: np.sort(g.value.to_numpy()) for k, g in values.groupby(["dimension", "key_value"])}
+    assert len(groups) == len(approx)
+    for row in approx.itertuples():
+        vals = groups[(row.dimension, row.key_value)]
+        n = len(vals)
+        assert row.n == n
+        target = n // 2 + 1
+        lo = np.searchsorted(vals, row.median, "left") + 1
+        hi = np.searchsorted(vals, row.median, "right")
+        assert lo <= hi, "the median must occur in the group"
+        nearest = min(abs(r - target) for r in (lo, hi)) if not lo <= target <= hi else 0
+        assert nearest <= 0.01 * n
+
+
+def test_approximate_roc_area_within_one_percent(spark, medium):
+    from searchlens.plans import scores
+
+    exact = {r.model_id: r.auc_roc for r in scores.curve_areas_by_score(spark, medium).collect()}
+    approx = {r.model_id: r.auc_roc for r in scores.approx_roc_area(spark, medium).collect()}
+    assert exact.keys() == approx.keys()
+    for model_id, area in exact.items():
+        assert abs(approx[model_id] - area) <= 0.01 * area, model_id
