@@ -1,4 +1,4 @@
-"""Search-log statistics: position bias, price rank within a search, demand by destination.
+"""Search-log statistics: position bias, price ranks, destination demand and price drift.
 
 All jobs read the whole log with exact repeats counted once. Aggregations by
 position, week or destination use map-side partial aggregation, so the hot
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchlens.operators import weekly
+from searchlens.operators import medians, weekly
 from searchlens.plans.log_tables import distinct_log
 from searchlens.schema import ROW_KEY
 
@@ -62,3 +62,32 @@ def destination_demand(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.col("booking_bool").cast("long")).alias("bookings"),
         F.sum("gross_bookings_usd").alias("booked_value_usd"),
     )
+
+
+def price_median_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hotel and week, the upper median of the shown price against the hotel's median over all weeks.
+
+    ``drift`` is ``week_median / hotel_median - 1`` (null unless the hotel's
+    median is positive), so hotels whose prices moved stand out. Rows without
+    a price are skipped; the no-week group is kept. Both medians come from one
+    count of ``(hotel, week, price)``: the hotel-wide counts are its sums over
+    weeks, and adaptive execution reuses that shuffle where the median steps
+    read the counts again. The exact-median operator never gathers a hot
+    hotel's rows in one task.
+    """
+    priced = weekly.with_week(distinct_log(spark, folder)).where(F.col("price_usd").isNotNull())
+    by_week = priced.groupBy("prop_id", "week", F.col("price_usd").alias("value")).agg(
+        F.count(F.lit(1)).alias("weight")
+    )
+    by_hotel = by_week.groupBy("prop_id", "value").agg(F.sum("weight").alias("weight"))
+    week_medians = medians.upper_median_from_counts(by_week, ["prop_id", "week"]).alias("w")
+    hotel_medians = medians.upper_median_from_counts(by_hotel, ["prop_id"]).alias("h")
+    hotel_median = F.col("h.median")
+    return week_medians.join(hotel_medians, F.col("w.prop_id").eqNullSafe(F.col("h.prop_id"))).select(
+        F.col("w.prop_id").alias("prop_id"),
+        F.col("w.week").alias("week"),
+        F.col("w.n").alias("rows"),
+        F.col("w.median").alias("week_median"),
+        hotel_median.alias("hotel_median"),
+        F.when(hotel_median > 0, F.col("w.median") / hotel_median - 1).alias("drift"),
+    )

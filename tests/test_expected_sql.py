@@ -55,6 +55,7 @@ JOBS = {
     "price_rank_in_search": search_stats.price_rank_in_search,
     "weekly_click_rate": search_stats.weekly_click_rate,
     "destination_demand": search_stats.destination_demand,
+    "price_median_drift": search_stats.price_median_drift,
 }
 
 SQL = expected_sql()
@@ -81,6 +82,7 @@ def test_job_matches_expected_sql(spark, small, name):
         "curve_areas_by_score",
         "price_rank_in_search",
         "destination_demand",
+        "price_median_drift",
     ],
 )
 def test_job_matches_expected_sql_on_dirty_tables(spark, data_dir, name):
