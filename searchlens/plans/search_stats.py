@@ -3,8 +3,8 @@
 All jobs read the whole log with exact repeats counted once. Aggregations by
 position, week or destination use map-side partial aggregation, so the hot
 destination (a tenth of all rows) is pre-aggregated in every task before the
-shuffle. The price rank is a window per search; a search shows at most a few
-dozen hotels, so every window partition is small.
+shuffle. Medians and price ranks are found from counts over a bounded bucket
+grid, so no search or hotel is sorted in one task, however many rows it has.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchlens.operators import medians, weekly
+from searchlens.operators import medians, ranks, weekly
 from searchlens.plans.log_tables import distinct_log
 from searchlens.schema import ROW_KEY
 
@@ -30,16 +30,39 @@ def click_rate_by_position(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_rank_in_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Each row's price rank within its search (1 = cheapest, ties share a rank) and its ratio to the search's mean price."""
+    """Each row's price rank within its search (1 = cheapest, ties share a rank) and its ratio to the search's mean price.
+
+    Rows without a price rank after every priced row of their search. The
+    rank is one plus the number of cheaper rows, counted with the bucketed
+    running counts of ``operators.ranks``, so even a search holding a large
+    share of the log is never sorted in one task; the per-search totals and
+    ranks are joined back by key, where adaptive execution splits a hot key.
+    """
     log = distinct_log(spark, folder)
-    by_price = Window.partitionBy("srch_id").orderBy(F.col("price_usd").asc_nulls_last())
-    whole = Window.partitionBy("srch_id")
-    mean = F.avg("price_usd").over(whole)
-    return log.select(
-        *ROW_KEY,
-        F.rank().over(by_price).cast("int").alias("price_rank"),
-        F.count(F.lit(1)).over(whole).alias("hotels_shown"),
-        F.when(mean > 0, F.col("price_usd") / mean).alias("price_to_search_mean"),
+    counts = (
+        log.where(F.col("price_usd").isNotNull())
+        .groupBy("srch_id", F.col("price_usd").alias("value"))
+        .agg(F.count(F.lit(1)).alias("weight"))
+    )
+    below = ranks.rows_below(counts, ["srch_id"]).alias("r")
+    per_search = log.groupBy("srch_id").agg(
+        F.count(F.lit(1)).alias("hotels_shown"),
+        F.count("price_usd").alias("_priced"),
+        F.avg("price_usd").alias("_mean"),
+    ).alias("s")
+    rows = log.select(*ROW_KEY, "price_usd").alias("l")
+    joined = rows.join(per_search, F.col("l.srch_id").eqNullSafe(F.col("s.srch_id"))).join(
+        below,
+        F.col("l.srch_id").eqNullSafe(F.col("r.srch_id")) & (F.col("l.price_usd") == F.col("r.value")),
+        "left",
+    )
+    mean = F.col("s._mean")
+    rank = F.when(F.col("l.price_usd").isNull(), F.col("s._priced") + 1).otherwise(F.col("r.below") + 1)
+    return joined.select(
+        *[F.col(f"l.{k}").alias(k) for k in ROW_KEY],
+        rank.cast("int").alias("price_rank"),
+        F.col("s.hotels_shown").alias("hotels_shown"),
+        F.when(mean > 0, F.col("l.price_usd") / mean).alias("price_to_search_mean"),
     )
 
 

@@ -48,6 +48,27 @@ def test_upper_median_with_two_bucket_levels(spark):
     assert single == {k: m for k, (m, _) in got.items()}
 
 
+def test_rows_below_matches_a_sorted_count(spark):
+    import pandas as pd
+
+    from searchlens.operators.ranks import rows_below
+
+    rng = np.random.default_rng(5)
+    # made-up groups: one hot group, ties, negatives, zero, values that share a
+    # bucket of a coarse grid, and a one-row group
+    hot = np.round(rng.lognormal(4.5, 1.0, 4000), 2)
+    values = [(0, float(v)) for v in hot] + [(0, -2.0)] * 300 + [(0, 0.0)] * 7
+    values += [(1, v) for v in (5.0, 5.0, 5.001, 5.002, -1.0, 1e6)] + [(2, 42.0)]
+    pdf = pd.DataFrame(values, columns=["k", "v"])
+    counts = spark.createDataFrame(pdf).groupBy("k", F.col("v").alias("value")).agg(F.count(F.lit(1)).alias("weight"))
+    for scale in (1 << 14, 8):
+        got = {(r.k, r.value): r.below for r in rows_below(counts, ["k"], scale=scale).collect()}
+        want = {
+            (k, v): int((pdf.loc[pdf.k == k, "v"] < v).sum()) for k, v in pdf.drop_duplicates().itertuples(index=False)
+        }
+        assert got == want
+
+
 def test_calendar_features(spark):
     df = spark.createDataFrame(
         [(dt.datetime(2013, 4, 4, 8, 32, 15),), (dt.datetime(2012, 11, 1, 0, 0, 59),),
