@@ -1,8 +1,10 @@
 """Streaming aggregates over tables read as streams.
 
 Exact repeats must count once even when they arrive far apart, so each stream
-first drops duplicates by key with Structured Streaming's state store (the
-state grows with the distinct keys; a RocksDB state store keeps it on disk).
+first drops duplicates by key with Structured Streaming's state store. That
+state grows with the distinct keys, so the streams keep it in RocksDB (local
+disk, snapshotted to the checkpoint) unless the session names another
+provider; a restarted query keeps the provider its checkpoint recorded.
 Aggregates with few groups (weeks, models) are written whole after every
 micro-batch and read from the latest batch; the per-hotel price histogram,
 which grows with the data, is written in update mode and its current state is
@@ -24,6 +26,16 @@ from searchlens.sources.batches import latest_committed, read_committed, write_a
 
 SCORE_KEY = ["model_id", "srch_id", "prop_id"]
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Spark's in-memory default provider and its RocksDB provider.
+MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    if spark.conf.get(STATE_PROVIDER, MEMORY_PROVIDER) == MEMORY_PROVIDER:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+
 
 def _stream(spark: SparkSession, source: str, max_files_per_trigger: int | None, pattern: str | None) -> DataFrame:
     batch_reader = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
@@ -37,6 +49,7 @@ def _stream(spark: SparkSession, source: str, max_files_per_trigger: int | None,
 
 
 def _start(df: DataFrame, mode: str, state: str, write, available_now: bool) -> StreamingQuery:
+    _keep_state_on_disk(df.sparkSession)
     writer = df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", f"{state}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

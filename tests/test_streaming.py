@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from conftest import duck
 from frames import assert_same_rows
 from searchlens.plans import streams
 from searchlens.plans.sql import expected_sql
+from searchlens.streaming.aggregates import ROCKSDB_PROVIDER
 
 
 def _stage(spark, table, folder: str, parts: int, reverse: bool) -> list:
@@ -49,5 +52,8 @@ def test_log_streams_count_late_repeats_once(spark, small, scratch):
     sql = expected_sql()
     got = streams.stream_weekly_mean_position(spark, small, state=f"{scratch}/w", source=f"{landing}/*").toPandas()
     assert_same_rows(got, duck(small).sql(sql["stream_weekly_mean_position"]).df())
+    # the dedupe state, which grows with the distinct keys, was kept in RocksDB
+    first_offsets = next(Path(scratch, "w").rglob("offsets/0"))
+    assert ROCKSDB_PROVIDER in first_offsets.read_text()
     got = streams.stream_hotel_price_medians(spark, small, state=f"{scratch}/m", source=f"{landing}/*").toPandas()
     assert_same_rows(got, duck(small).sql(sql["stream_hotel_price_medians"]).df())
