@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.arrow import pieces, with_columns
+from searchlens.llm.suffixes import as_keys, suffix_array
 
 #: Words that must match in a row; a shorter item must occur whole.
 WINDOW = 13
@@ -56,11 +57,6 @@ class Block:
     items: list[list[str]]
 
 
-def _as_keys(rows: np.ndarray) -> np.ndarray:
-    """Rows of word numbers as byte strings that sort like the rows."""
-    return np.ascontiguousarray(rows.astype(">u4")).view(f"S{4 * WINDOW}").ravel()
-
-
 def make_block(items: list[tuple[str, list[bytes]]]) -> Block:
     vocabulary: dict[bytes, int] = {}
     found: dict[tuple[int, ...], set[str]] = {}
@@ -73,7 +69,7 @@ def make_block(items: list[tuple[str, list[bytes]]]) -> Block:
     for i, window in enumerate(found):
         rows[i, : len(window)] = ends[i, : len(window)] = window
     length = np.array([len(w) for w in found], dtype=np.int64)
-    return Block(vocabulary, _as_keys(rows), _as_keys(ends), length, [sorted(x) for x in found.values()])
+    return Block(vocabulary, as_keys(rows), as_keys(ends), length, [sorted(x) for x in found.values()])
 
 
 def blocks_of(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> Iterator[Block]:
@@ -91,24 +87,6 @@ def blocks_of(benchmark: DataFrame, item: str = "item_id", text: str = "text") -
         yield make_block(held)
 
 
-def suffix_array(numbers: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places sorted by the up to ``WINDOW`` known words from there on, and those words as keys.
-
-    Words that no item holds have number 0 and end a suffix. Suffixes under
-    ``shortest`` words can't match and are left out.
-    """
-    n = len(numbers)
-    stops = np.where(numbers == 0, np.arange(n), n)
-    known = np.minimum.accumulate(stops[::-1])[::-1] - np.arange(n)
-    places = np.flatnonzero(known >= shortest)
-    padded = np.concatenate([numbers, np.zeros(WINDOW, dtype=numbers.dtype)])
-    rows = padded[places[:, None] + np.arange(WINDOW)]
-    rows[np.arange(WINDOW) >= known[places][:, None]] = 0
-    keys = _as_keys(rows)
-    order = np.argsort(keys, kind="stable")
-    return places[order], keys[order]
-
-
 def search(block: Block, docs: list[list[bytes]]) -> tuple[list[list[dict]], list[list[str]]]:
     """For each document, its matches and the items that they come from."""
     get = block.vocabulary.get
@@ -116,7 +94,7 @@ def search(block: Block, docs: list[list[bytes]]) -> tuple[list[list[dict]], lis
     numbers = np.zeros(ends[-1], dtype=np.uint32)
     for words, end in zip(docs, ends, strict=True):
         numbers[end - 1 - len(words) : end - 1] = [get(w, 0) for w in words]
-    places, keys = suffix_array(numbers, int(block.length.min()))
+    places, keys = suffix_array(numbers, int(block.length.min()), WINDOW)
     left, right = np.searchsorted(keys, block.first, "left"), np.searchsorted(keys, block.last, "right")
     matches: list[list[dict]] = [[] for _ in docs]
     items: list[set[str]] = [set() for _ in docs]

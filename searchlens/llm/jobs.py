@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.llm import chat, contamination, mixing, quality, sharding, simhash
+from searchlens.llm import chat, chunks, contamination, language, mixing, pages, quality, sharding, simhash, surrogates
 from searchlens.llm.tables import read_table, written
 from searchlens.llm.words import count_words
 
@@ -37,7 +39,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     sized = written(
         docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), draw.alias("draw")), "mix-sizes"
     )
-    mixed = mixing.repetitions(sized, mixing.plan_mix(sized, MIX_WEIGHTS))
+    mixed = mixing.repetitions(sized, mixing.plan_mix(sized, MIX_WEIGHTS), F.col("draw"))
     return mixed.select(
         "doc_id",
         "size",
@@ -102,3 +104,32 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(prints).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that never saw a fifth of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = docs.select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language.fit_languages(docs.where(~F.col("held_out") & F.col("doc_id").isNotNull()))
+    return language.predict(docs.drop("lang"), model, keep=["doc_id", "held_out"])
+
+
+def replace_personal_data(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """All documents with surrogates for personal data and secrets.
+
+    Runs with the same key give the same surrogates; without a key, a new one
+    is drawn, so that surrogates of different runs can't be matched.
+    """
+    docs = read_table(spark, folder, "documents")
+    return surrogates.replace_entities(docs, key or secrets.token_bytes(32))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, each long passage kept only where it stands first."""
+    return chunks.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_text(read_table(spark, folder, "pages"))

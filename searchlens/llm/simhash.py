@@ -161,7 +161,11 @@ def link_fingerprints(fingerprints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Add ``component_id``, the smallest key that near-duplicate links reach, to rows with a fingerprint."""
+    """Add groups to rows with a fingerprint.
+
+    ``component_id`` is the smallest key that near-duplicate links reach, and
+    ``component`` the smallest fingerprint of the group.
+    """
     distinct = written(docs.groupBy("fingerprint").agg(F.min(key).alias("_least")), "fingerprints")
     linked = link_fingerprints(distinct)
     named = distinct.join(linked, distinct["fingerprint"] == linked["node"], "left").select(
@@ -169,4 +173,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     )
     named = written(named, "named")
     ids = named.groupBy("_component").agg(F.min("_least").alias("component_id"))
-    return docs.drop("component_id").join(named.join(ids, "_component").select("fingerprint", "component_id"), "fingerprint")
+    groups = named.join(ids, "_component").select("fingerprint", "component_id", F.col("_component").alias("component"))
+    return docs.drop("component_id", "component").join(groups, "fingerprint")
+
+
+def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest key, null keys first."""
+    columns = docs.columns
+    named = docs.withColumns({"_id": F.coalesce(F.col(key).cast("string"), F.lit("")), "_hash": F.xxhash64(text)})
+    prints = written(add_fingerprints(named, shingle, text, keep=[key, "_id", "_hash"]), "document-prints")
+    first = F.min(F.struct(key, "_id", "_hash"))
+    kept = near_duplicates(prints, key).groupBy("component").agg(first.alias("first")).select("first._id", "first._hash")
+    return named.join(kept, ["_id", "_hash"]).dropDuplicates(["_id", "_hash"]).select(*columns)
