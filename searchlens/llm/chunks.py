@@ -112,7 +112,8 @@ def repeated_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
         .where(F.col("first") < F.col("last"))
         .select("digest", "first")
     )
-    later = chunks.join(first, "digest").where(F.col(key) > F.col("first"))
+    # Written, so that the join deals out both sides itself and can split a frequent digest.
+    later = chunks.join(written(first, "first-owners"), "digest").where(F.col(key) > F.col("first"))
     # Neighbouring places minus their rank are equal, which names each run.
     in_order = Window.partitionBy(key, "_hash").orderBy("place")
     runs = (
