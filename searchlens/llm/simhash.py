@@ -34,6 +34,8 @@ from searchlens.llm.tables import written
 
 SEED = 42
 MAX_BITS = 4
+#: Hashes whose bits are counted at once.
+BLOCK = 1 << 14
 #: Widths of the segments around the ring: one more than the bits that may differ.
 SEGMENTS = (13, 13, 13, 13, 12)
 
@@ -51,16 +53,13 @@ def shingle_hashes(text: bytes, length: int) -> list[int]:
     return [xxh64_intdigest(joined[a:b], SEED) for a, b in zip(starts, (ends[length - 1 :] - 1).tolist(), strict=True)]
 
 
-def majority_bits(hashes: list[list[int]]) -> np.ndarray:
-    """For each list, the 64 bits that are set in over half of its hashes."""
-    counts = np.array([len(h) for h in hashes])
-    ones = np.zeros((len(hashes), 64), dtype=np.int64)
-    if counts.sum():
-        flat = np.fromiter((x for h in hashes for x in h), dtype=np.uint64, count=counts.sum())
-        bits = np.unpackbits(flat.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        full = counts > 0
-        ones[full] = np.add.reduceat(bits, (np.cumsum(counts) - counts)[full], axis=0, dtype=np.int64)
-    return np.packbits(2 * ones > counts[:, None], axis=1, bitorder="little").view(np.int64).ravel()
+def majority_bits(hashes: list[int]) -> int:
+    """The 64 bits that are set in over half of the hashes, as a signed number."""
+    ones = np.zeros(64, dtype=np.int64)
+    for i in range(0, len(hashes), BLOCK):
+        block = np.array(hashes[i : i + BLOCK], dtype=np.uint64)
+        ones += np.unpackbits(block.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.int64)[0])
 
 
 def add_fingerprints(docs: DataFrame, shingle: int = 4, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -69,7 +68,7 @@ def add_fingerprints(docs: DataFrame, shingle: int = 4, text: str = "text", keep
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in pieces(batches, text):
-            prints = majority_bits([shingle_hashes(t, shingle) for t in texts])
+            prints = [majority_bits(shingle_hashes(t, shingle)) for t in texts]
             yield with_columns(batch, kept, {"fingerprint": pa.array(prints, pa.int64())})
 
     schema = T.StructType([*[docs.schema[c] for c in kept], T.StructField("fingerprint", T.LongType())])
