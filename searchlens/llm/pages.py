@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.suffixes import suffix_array
+from searchlens.llm.tables import written
 
 #: Html of one part of a host.
 PART_BYTES = 4_000_000
@@ -118,11 +119,8 @@ def blocks_of(html: str) -> list[tuple[str, bool, bool]]:
     return parser.found
 
 
-def repeated_share(streams: list[list[str]]) -> list[float]:
-    """For each (page's) block of words, the share covered by runs that other pages have too.
-
-    ``streams`` holds (page, words) pairs.
-    """
+def repeated_share(streams: list[tuple[int, list[str]]]) -> list[float]:
+    """For each (page, words), the share of the words in runs that other pages have too."""
     numbers: dict[str, int] = {}
     flat, page_of = [], []
     for page, words in streams:
@@ -167,7 +165,9 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", keep: t
     size = F.sum(F.octet_length(F.coalesce(F.col(html), F.lit(""))))
     large = named.groupBy("_host").agg(size.alias("_size")).where(F.col("_size") > PART_BYTES)
     parts = F.ceil(F.coalesce(F.col("_size"), F.lit(1)) / PART_BYTES)
-    dealt = named.join(large, "_host", "left").withColumn("_part", F.pmod(F.xxhash64(*keep), parts)).drop("_size")
+    dealt = named.join(written(large, "large-hosts"), "_host", "left")
+    # One key of host and part, so that the parts of a host are dealt out apart.
+    dealt = dealt.withColumn("_part", F.concat_ws(" ", "_host", F.pmod(F.xxhash64(*keep), parts).cast("long")))
 
     def run(table: pa.Table) -> pa.Table:
         texts = main_texts([x or "" for x in table[html].to_pylist()])
@@ -175,4 +175,4 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", keep: t
         return table.select(list(keep)).append_column("text", pa.array(texts, pa.string())).append_column("n_chars", lengths)
 
     schema = ", ".join(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in keep) + ", text string, n_chars long"
-    return dealt.groupBy("_host", "_part").applyInArrow(run, schema)
+    return dealt.drop("_host", "_size").groupBy("_part").applyInArrow(run, schema)
