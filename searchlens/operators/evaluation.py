@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from searchlens.operators.medians import value_bucket
 
 EXACT_CURVE_SCALE = 1 << 16
-APPROX_CURVE_SCALE = 1 << 12
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
@@ -147,34 +146,26 @@ def curve_areas(
     return _finish(points.select(group, "_P", "_N", roc.alias("_roc"), pr.alias("_pr")), group)
 
 
-def approx_curve_areas(
-    scores: DataFrame,
-    rank: str = "score",
-    label: str = "label",
-    group: str = "model_id",
-    scale: int = APPROX_CURVE_SCALE,
+def approx_roc_areas(
+    scores: DataFrame, rank: str = "score", label: str = "label", group: str = "model_id", points: int = 1000
 ) -> DataFrame:
-    """ROC and PR areas with scores grouped on a logarithmic grid.
+    """ROC area per model from quantile sketches of its positives and negatives.
 
-    Scores in one grid cell (a relative width of ``1/scale``) count as tied,
-    so the curve has at most a bounded number of points per model and needs
-    one small window per model. Pairs split by less than a cell are the only
-    source of error.
+    Both classes are replaced by ``points`` evenly spaced quantiles, which are
+    real scores, so ties stay ties. The error is about ``1/points`` whatever the
+    range of the scores.
     """
-    y = F.col(label).cast("int")
-    buckets = scores.groupBy(group, value_bucket(F.col(rank).cast("double"), scale).alias("_b")).agg(
-        F.count_if(y == 1).alias("_pos"), F.count_if(y != 1).alias("_neg")
-    )
-    running = Window.partitionBy(group).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(group)
-    points = buckets.select(
-        group,
-        "_pos",
-        "_neg",
-        F.sum("_pos").over(running).alias("_tp"),
-        F.sum("_neg").over(running).alias("_fp"),
-        F.sum("_pos").over(whole).alias("_P"),
-        F.sum("_neg").over(whole).alias("_N"),
+    score, positive = F.col(rank).cast("double"), F.col(label).cast("int") == 1
+    sketch = {1: F.when(positive, score), 0: F.when(~positive, score)}
+    sketches = scores.groupBy(group).agg(
+        *[F.count(v).alias(f"_n{y}") for y, v in sketch.items()],
+        *[F.kll_sketch_agg_double(v, F.lit(4 * points)).alias(f"_s{y}") for y, v in sketch.items()],
     )
-    roc, pr = _point_areas(F.col("_tp"), F.col("_fp"), F.col("_pos"), F.col("_neg"), F.col("_P"), F.col("_N"))
-    return _finish(points.select(group, "_P", "_N", roc.alias("_roc"), pr.alias("_pr")), group)
+    ranks = F.array(*[F.lit((i + 0.5) / points) for i in range(points)])
+    drawn = [
+        sketches.where(F.col(f"_n{y}") > 0).select(
+            group, F.lit(y).alias(label), F.explode(F.kll_sketch_get_quantile_double(f"_s{y}", ranks)).alias(rank)
+        )
+        for y in sketch
+    ]
+    return curve_areas(drawn[0].unionByName(drawn[1]), rank, label, group).select(group, "auc_roc")

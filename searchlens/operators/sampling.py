@@ -24,8 +24,8 @@ SEARCH_HOLDOUT_SALT = "search-holdout"
 FOLD_SALT = "fold"
 NEGATIVE_SALT = "negatives"
 
-# Shares are resolved to 1/10000.
-_RESOLUTION = 10000
+# Number of values that the 32-bit row hash can take.
+_HASHES = 2.0**32
 
 
 def hash_bucket(salt: str, seed: int, keys: Sequence[str] = ROW_KEY) -> Column:
@@ -36,7 +36,7 @@ def hash_bucket(salt: str, seed: int, keys: Sequence[str] = ROW_KEY) -> Column:
 
 def share_below(salt: str, seed: int, share: float, keys: Sequence[str] = ROW_KEY) -> Column:
     """True for about ``share`` of the keys."""
-    return (hash_bucket(salt, seed, keys) % _RESOLUTION) < int(round(share * _RESOLUTION))
+    return hash_bucket(salt, seed, keys) < F.lit(share * _HASHES)
 
 
 def holdout_column(seed: int = DEFAULT_SEED, test_share: float = 0.2, by_search: bool = False) -> Column:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators.upsert import merge_by_key
 from searchlens.plans.log_tables import distinct_log
+from searchlens.schema import LOG_COLUMNS
 from searchlens.session import shared_folder
 from searchlens.sources import feed
+from searchlens.sources.batches import latest_committed, write_attempt
 from searchlens.sources.tables import read_feed_lines
 
 
@@ -39,10 +43,10 @@ def quarantine_feed_lines(spark: SparkSession, folder: str, out: str | None = No
 def upsert_feed_into_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The search log with the latest valid feed version of each row applied, written as a table.
 
-    The merge is deterministic, so a rerun after a stop rewrites the same table.
+    Every run parses and merges in folders of its own and then records a
+    commit, so a run that was stopped leaves nothing that the next one reads.
     """
     base = out or shared_folder(spark, "merged_log")
-    rows, _ = parse_feed(spark, read_feed_lines(spark, folder), f"{base}/feed")
-    merged = merge_by_key(distinct_log(spark, folder), rows, log_is_distinct=True)
-    merged.write.parquet(f"{base}/log")
-    return spark.read.parquet(f"{base}/log")
+    rows, _ = parse_feed(spark, read_feed_lines(spark, folder), f"{base}/feed/run={uuid.uuid4().hex}")
+    write_attempt(merge_by_key(distinct_log(spark, folder), rows, log_is_distinct=True), f"{base}/log", 0)
+    return latest_committed(spark, f"{base}/log").select(*LOG_COLUMNS)

@@ -210,8 +210,10 @@ class Setting:
             est = models.gradient_boosted_trees(self.num_trees, self.learning_rate, self.max_depth, self.max_bins)
         elif self.algo == "decision_tree":
             est = models.decision_tree(self.max_depth, self.max_bins)
-        else:
+        elif self.algo == "logistic_regression":
             est = models.logistic_regression()
+        else:
+            raise ValueError(f"unknown algorithm: {self.algo}")
         return est.setFeaturesCol(features_col)
 
 

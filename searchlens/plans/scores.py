@@ -41,10 +41,8 @@ def curve_areas_by_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_roc_area(spark: SparkSession, folder: str) -> DataFrame:
-    """ROC area by score with nearby scores grouped."""
-    return evaluation.approx_curve_areas(distinct_model_scores(spark, folder), rank="score").select(
-        "model_id", "auc_roc"
-    )
+    """ROC area by score from quantile sketches."""
+    return evaluation.approx_roc_areas(distinct_model_scores(spark, folder), rank="score")
 
 
 def export_predictions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -2,6 +2,6 @@
 WITH d AS (SELECT DISTINCT srch_id, prop_id, booking_bool FROM search_log)
 SELECT srch_id, prop_id
 FROM d
-WHERE ('0x' || substr(md5('holdout:42:' || srch_id || ':' || prop_id), 1, 8))::BIGINT % 10000 >= 2000
+WHERE ('0x' || substr(md5('holdout:42:' || srch_id || ':' || prop_id), 1, 8))::BIGINT >= 0.2 * 4294967296
   AND booking_bool = 0
-  AND ('0x' || substr(md5('negatives:42:' || srch_id || ':' || prop_id), 1, 8))::BIGINT % 10000 < 300
+  AND ('0x' || substr(md5('negatives:42:' || srch_id || ':' || prop_id), 1, 8))::BIGINT < 0.03 * 4294967296

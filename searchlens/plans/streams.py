@@ -18,42 +18,41 @@ from searchlens.session import shared_folder
 from searchlens.streaming import aggregates, feed
 
 
-def _source(folder: str, table: str, source: str | None) -> dict:
-    if source:
-        return {"source": source, "pattern": None}
-    return {"source": folder, "pattern": f"{table}.parquet"}
+def _source(folder: str, table: str, source: str | None) -> str:
+    """The landing folder, or the table's own path as a glob, which takes a single file and a folder of part files alike."""
+    return source or f"{folder.rstrip('/')}/{table}.parque[t]"
 
 
 def stream_feed_ingest(spark: SparkSession, folder: str, state: str | None = None, source: str | None = None) -> DataFrame:
     """Ingest the feed lines as a stream and return the merged log, written as a table."""
     state = state or shared_folder(spark, "feed_stream")
-    feed.start_feed_ingest(spark, state=state, **_source(folder, "feed_lines", source)).awaitTermination()
+    feed.start_feed_ingest(spark, state=state, source=_source(folder, "feed_lines", source)).awaitTermination()
     return feed.compact(spark, distinct_log(spark, folder), state)
 
 
 def stream_weekly_bookings(spark: SparkSession, folder: str, state: str | None = None, source: str | None = None) -> DataFrame:
     """Weekly bookings of the log kept current while feed lines stream in."""
     state = state or shared_folder(spark, "feed_stream")
-    feed.start_feed_ingest(spark, state=state, **_source(folder, "feed_lines", source)).awaitTermination()
+    feed.start_feed_ingest(spark, state=state, source=_source(folder, "feed_lines", source)).awaitTermination()
     return feed.current_weekly_bookings(spark, distinct_log(spark, folder), state)
 
 
 def stream_weekly_mean_position(spark: SparkSession, folder: str, state: str | None = None, source: str | None = None) -> DataFrame:
     """Weekly mean position over the search log read as a stream."""
     state = state or shared_folder(spark, "position_stream")
-    aggregates.start_weekly_mean_position(spark, state=state, **_source(folder, "search_log", source)).awaitTermination()
+    aggregates.start_weekly_mean_position(spark, state=state, source=_source(folder, "search_log", source)).awaitTermination()
     return aggregates.weekly_mean_position(spark, state)
 
 
 def stream_hotel_price_medians(spark: SparkSession, folder: str, state: str | None = None, source: str | None = None) -> DataFrame:
     """Each hotel's exact upper-median price over the search log read as a stream."""
     state = state or shared_folder(spark, "hotel_median_stream")
-    aggregates.start_hotel_price_histogram(spark, state=state, **_source(folder, "search_log", source)).awaitTermination()
+    aggregates.start_hotel_price_histogram(spark, state=state, source=_source(folder, "search_log", source)).awaitTermination()
     return aggregates.hotel_price_medians(spark, state)
 
 
 def stream_error_counts(spark: SparkSession, folder: str, state: str | None = None, source: str | None = None) -> DataFrame:
     """Per-model error counts while held-out scores are appended as a stream."""
     state = state or shared_folder(spark, "error_stream")
-    aggregates.start_error_counts(spark, state=state, **_source(folder, "model_scores", source)).awaitTermination()
+    aggregates.start_error_counts(spark, state=state, source=_source(folder, "model_scores", source)).awaitTermination()
     return aggregates.error_counts(spark, state)

@@ -82,7 +82,3 @@ def target_column(target: str) -> str:
         return TARGETS[target]
     except KeyError:
         raise ValueError(f"unknown target {target!r}; expected one of {sorted(TARGETS)}") from None
-
-
-def is_integral(name: str) -> bool:
-    return isinstance(LOG_TYPES[name], (T.IntegerType, T.LongType))

@@ -20,13 +20,3 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     name = "-".join([*parts, uuid.uuid4().hex[:12]]) if parts else uuid.uuid4().hex
     return f"{base.rstrip('/')}/{name}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the configured checkpoint folder with the context and return it."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return base

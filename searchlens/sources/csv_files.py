@@ -1,11 +1,9 @@
 """Reading comma-separated search-log files by position.
 
-The files have no quoting and write ``NULL`` for a missing value. Files may
-be concatenations of exports, so a header line can appear anywhere; every
-line equal to the header is dropped, not only the first (``header=True``
-would keep the repeats). Fields are read as text and then typed with the
-same rules as the landing-file parser, so a field that is not a value of its
-column's type becomes null instead of failing the job.
+The files have no quoting and write ``NULL`` for a missing value. They are read
+as lines and go through the landing-file parser, so headers may stand anywhere,
+and a line with missing, extra or unreadable fields is set aside with the reason
+instead of being cut, padded or blanked.
 """
 
 from __future__ import annotations
@@ -15,22 +13,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from searchlens.schema import LOG_COLUMNS, LOG_TYPES, UNLABELED_COLUMNS
-from searchlens.sources.feed import parse_field, strip_space
+from searchlens.session import shared_folder
+from searchlens.sources.feed import classify_lines
 
 
-def read_log_csv(spark: SparkSession, path: str, labeled: bool = True) -> DataFrame:
-    """Typed rows of log files: 54 columns, or the 50 of unlabeled files with ``labeled=False``."""
+def read_log_csv(
+    spark: SparkSession, path: str, labeled: bool = True, out: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of log files, and the rejected lines as (file_name, reason, bad_column, line).
+
+    Labeled files have 54 columns, unlabeled ones 50. The parsed lines are
+    written to the new folder ``out`` and read back, so each is parsed once.
+    """
     columns = LOG_COLUMNS if labeled else UNLABELED_COLUMNS
-    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    raw = spark.read.schema(text_schema).option("header", False).option("mode", "PERMISSIVE").csv(path)
-    trimmed = raw.select(*[strip_space(F.col(c)).alias(c) for c in columns])
-    is_header = F.lit(True)
-    for c in columns:
-        is_header = is_header & (F.col(c) == F.lit(c))
-    rows = trimmed.where(~F.coalesce(is_header, F.lit(False)))
-    return rows.select(
-        *[F.when(F.col(c) != "NULL", parse_field(F.col(c), LOG_TYPES[c])).cast(LOG_TYPES[c]).alias(c) for c in columns]
-    )
+    out = out or shared_folder(spark, "log_files")
+    lines = spark.read.text(path).select(F.col("value").alias("line"), F.input_file_name().alias("file_name"))
+    classify_lines(lines, columns).write.partitionBy("status").parquet(out)
+    parsed = spark.read.parquet(out)
+    rejected = parsed.where("status = 'rejected'").select("file_name", "reason", "bad_column", "line")
+    return parsed.where("status = 'valid'").select(*columns), rejected
 
 
 def write_log_csv(df: DataFrame, path: str, header: bool = True) -> None:

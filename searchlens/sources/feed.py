@@ -22,8 +22,6 @@ from pyspark.sql import types as T
 
 from searchlens.schema import LOG_COLUMNS, LOG_TYPES
 
-HEADER_LINE = ",".join(LOG_COLUMNS)
-
 _SPACE = r"^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -59,12 +57,12 @@ def parse_field(field: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"no parser for {data_type}")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, columns: list[str] = LOG_COLUMNS) -> DataFrame:
     """Classify and parse every landing-file line.
 
     Returns the input columns plus ``status`` (``empty``, ``header``,
     ``valid`` or ``rejected``), ``reason`` (``field_count`` or ``bad_value``
-    for rejected lines), ``bad_column`` and the 54 typed log columns (null
+    for rejected lines), ``bad_column`` and the typed ``columns`` (null
     unless the line is valid).
 
     The work is staged in three projections (split, parse each field, classify
@@ -83,7 +81,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.size(fields).alias("_size"),
         *[
             expr
-            for i, name in enumerate(LOG_COLUMNS)
+            for i, name in enumerate(columns)
             for expr in (
                 (F.try_element_at(fields, F.lit(i + 1)) == F.lit("NULL")).alias(f"_null_{i}"),
                 parse_field(F.try_element_at(fields, F.lit(i + 1)), LOG_TYPES[name]).alias(f"_value_{i}"),
@@ -93,14 +91,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     bad_column = F.coalesce(
         *[
             F.when(~(F.col(f"_null_{i}") | F.col(f"_value_{i}").isNotNull()), F.lit(name))
-            for i, name in enumerate(LOG_COLUMNS)
+            for i, name in enumerate(columns)
         ]
     )
     checked = parsed.select("*", bad_column.alias("_bad"))
-    field_count_ok = F.col("_size") == len(LOG_COLUMNS)
+    field_count_ok = F.col("_size") == len(columns)
     status = (
         F.when(F.col("_text") == "", "empty")
-        .when(F.col("_text") == HEADER_LINE, "header")
+        .when(F.col("_text") == ",".join(columns), "header")
         .when(field_count_ok & F.col("_bad").isNull(), "valid")
         .otherwise("rejected")
     )
@@ -112,7 +110,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(reason == "bad_value", F.col("_bad")).alias("bad_column"),
         *[
             F.when((status == "valid") & ~F.col(f"_null_{i}"), F.col(f"_value_{i}")).cast(LOG_TYPES[name]).alias(name)
-            for i, name in enumerate(LOG_COLUMNS)
+            for i, name in enumerate(columns)
         ],
     )
 

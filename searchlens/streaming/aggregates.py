@@ -37,12 +37,8 @@ def _keep_state_on_disk(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
 
 
-def _stream(spark: SparkSession, source: str, max_files_per_trigger: int | None, pattern: str | None) -> DataFrame:
-    batch_reader = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
-    schema = batch_reader.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
+def _stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -71,10 +67,9 @@ def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
 
 def start_weekly_mean_position(
     spark: SparkSession, source: str, state: str, max_files_per_trigger: int | None = None, available_now: bool = True,
-    pattern: str | None = None,
 ) -> StreamingQuery:
     """Stream weekly position sums and counts over distinct search-log rows."""
-    rows = _stream(spark, source, max_files_per_trigger, pattern).dropDuplicates(ROW_KEY)
+    rows = _stream(spark, source, max_files_per_trigger).dropDuplicates(ROW_KEY)
     weekly = rows.withColumn("week", anchored_week(search_date(F.col("date_time")))).groupBy("week").agg(
         F.sum(F.col("position").cast("double")).alias("position_sum"), F.count(F.lit(1)).alias("rows")
     )
@@ -90,10 +85,9 @@ def weekly_mean_position(spark: SparkSession, state: str) -> DataFrame:
 
 def start_hotel_price_histogram(
     spark: SparkSession, source: str, state: str, max_files_per_trigger: int | None = None, available_now: bool = True,
-    pattern: str | None = None,
 ) -> StreamingQuery:
     """Stream the count of distinct rows per (hotel, shown price); missing prices count as -2."""
-    rows = _stream(spark, source, max_files_per_trigger, pattern).dropDuplicates(ROW_KEY)
+    rows = _stream(spark, source, max_files_per_trigger).dropDuplicates(ROW_KEY)
     hist = rows.groupBy(
         F.col("prop_id"), F.coalesce(F.col("price_usd").cast("double"), F.lit(-2.0)).alias("value")
     ).agg(F.count(F.lit(1)).alias("weight"))
@@ -111,10 +105,9 @@ def hotel_price_medians(spark: SparkSession, state: str) -> DataFrame:
 
 def start_error_counts(
     spark: SparkSession, source: str, state: str, max_files_per_trigger: int | None = None, available_now: bool = True,
-    pattern: str | None = None,
 ) -> StreamingQuery:
     """Stream per-model row and error counts over distinct scored rows."""
-    scores = _stream(spark, source, max_files_per_trigger, pattern).dropDuplicates(SCORE_KEY)
+    scores = _stream(spark, source, max_files_per_trigger).dropDuplicates(SCORE_KEY)
     wrong = predicted_class(F.col("prediction")) != F.col("label").cast("int")
     counts = scores.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.when(wrong, 1).otherwise(0)).cast("long").alias("error_count")

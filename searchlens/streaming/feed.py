@@ -27,7 +27,7 @@ from searchlens.operators.upsert import latest_versions, merge_by_key
 from searchlens.operators.weekly import with_week
 from searchlens.schema import ROW_KEY
 from searchlens.sources import feed
-from searchlens.sources.batches import read_committed, write_attempt
+from searchlens.sources.batches import latest_committed, read_committed, write_attempt
 
 
 def start_feed_ingest(
@@ -36,17 +36,10 @@ def start_feed_ingest(
     state: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    pattern: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream over the Parquet feed-line files in the folder ``source``.
-
-    ``pattern`` restricts the stream to file names matching a glob.
-    """
-    reader = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
-    schema = reader.parquet(source).schema
+    """Start the ingest stream over the Parquet feed-line files at ``source``, a folder or a glob."""
+    schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(source).select(*[f.name for f in schema.fields])
@@ -92,16 +85,14 @@ def compact(spark: SparkSession, base: DataFrame, state: str) -> DataFrame:
 def base_weekly_bookings(spark: SparkSession, base: DataFrame, state: str) -> DataFrame:
     """Bookings and rows per week of the base log, written once under the state folder."""
     path = f"{state}/base_weekly_bookings"
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-    weekly = with_week(base).groupBy("week").agg(
-        F.sum(F.col("booking_bool").cast("long")).alias("bookings"), F.count(F.lit(1)).alias("rows")
-    )
-    weekly.write.parquet(path)
-    return spark.read.parquet(path)
+    saved = latest_committed(spark, path)
+    if saved is None:
+        weekly = with_week(base).groupBy("week").agg(
+            F.sum(F.col("booking_bool").cast("long")).alias("bookings"), F.count(F.lit(1)).alias("rows")
+        )
+        write_attempt(weekly, path, 0)
+        saved = latest_committed(spark, path)
+    return saved
 
 
 def current_weekly_bookings(spark: SparkSession, base: DataFrame, state: str) -> DataFrame:

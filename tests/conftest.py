@@ -46,7 +46,7 @@ def spark() -> SparkSession:
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="searchlens-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="searchlens-tests-"))
     yield session
 
 

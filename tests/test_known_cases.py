@@ -183,9 +183,9 @@ def test_error_and_curve_areas(spark):
     df = _scores(spark, pairs)
     summary = evaluation.error_summary(df).first()
     assert summary.error_count == 3 and summary.error_pct == pytest.approx(30.0)
-    for areas in (evaluation.curve_areas(df, "prediction"), evaluation.approx_curve_areas(df, "prediction")):
-        a = areas.first()
-        assert a.auc_roc == pytest.approx(17 / 24) and a.auc_pr == pytest.approx(0.575)
+    a = evaluation.curve_areas(df, "prediction").first()
+    assert a.auc_roc == pytest.approx(17 / 24) and a.auc_pr == pytest.approx(0.575)
+    assert evaluation.approx_roc_areas(df, "prediction").first().auc_roc == pytest.approx(17 / 24, rel=0.01)
     flat = evaluation.curve_areas(_scores(spark, [(0, 1)] * 4 + [(0, 0)] * 6), "prediction").first()
     assert flat.auc_roc == pytest.approx(0.5) and flat.auc_pr == pytest.approx(0.4)
     no_pos = evaluation.curve_areas(_scores(spark, [(0.3, 0), (0.7, 0)]), "score").first()
@@ -203,10 +203,16 @@ def test_curve_area_matches_pair_counting(spark):
     pos, neg = s[y == 1], s[y == 0]
     wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
     assert got == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-9)
-    approx = evaluation.approx_curve_areas(df, "score").first().auc_roc
+    approx = evaluation.approx_roc_areas(df, "score").first().auc_roc
     assert abs(approx - got) <= 0.01 * got
 
 
+def test_approximate_area_of_tiny_and_crowded_scores(spark):
+    for low, step in ((0.0, 1e-7), (0.5, 1e-9)):
+        perfect = _scores(spark, [(low + i * step, i >= 700) for i in range(1000)])
+        assert evaluation.approx_roc_areas(perfect, "score").first().auc_roc == pytest.approx(1.0, rel=0.01)
+
+
 def test_minimum_error_keeps_ties(spark):
     summary = spark.createDataFrame([("a", 10, 3, 30.0), ("b", 10, 3, 30.0), ("c", 10, 5, 50.0)],
                                     "model_id string, rows long, error_count long, error_pct double")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import duck
 from frames import assert_same_rows
 from searchlens.plans import streams
+from searchlens.plans.ingest import upsert_feed_into_log
 from searchlens.plans.sql import expected_sql
 from searchlens.streaming.aggregates import ROCKSDB_PROVIDER
 
@@ -57,3 +58,17 @@ def test_log_streams_count_late_repeats_once(spark, small, scratch):
     assert ROCKSDB_PROVIDER in first_offsets.read_text()
     got = streams.stream_hotel_price_medians(spark, small, state=f"{scratch}/m", source=f"{landing}/*").toPandas()
     assert_same_rows(got, duck(small).sql(sql["stream_hotel_price_medians"]).df())
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, small, scratch):
+    for table in ("search_log", "feed_lines", "model_scores"):
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (streams.stream_weekly_mean_position, streams.stream_error_counts, streams.stream_weekly_bookings):
+        assert_same_rows(job(spark, scratch).toPandas(), job(spark, small).toPandas())
+
+
+def test_merge_runs_again_in_the_same_folder(spark, small, scratch):
+    first = upsert_feed_into_log(spark, small, out=f"{scratch}/merged").toPandas()
+    # A run that was stopped while it wrote: rows without a commit.
+    spark.read.parquet(f"{small}/search_log.parquet").write.parquet(f"{scratch}/merged/log/data/batch_id=0/attempt=stopped")
+    assert_same_rows(upsert_feed_into_log(spark, small, out=f"{scratch}/merged").toPandas(), first)
