@@ -12,6 +12,7 @@ from frames import assert_same_rows
 from searchlens.operators import features, models, sampling
 from searchlens.operators.upsert import merge_by_key
 from searchlens.plans import examples, ingest, log_tables, modeling
+from searchlens.schema import LOG_COLUMNS
 from searchlens.sources import feed
 from searchlens.sources.tables import read_feed_lines
 
@@ -59,7 +60,7 @@ def test_feed_lines_are_each_accounted_once(spark, data_dir, scratch):
 
 
 def test_feed_parser_on_made_up_lines(spark):
-    good = feed.HEADER_LINE.count(",") + 1
+    good = ",".join(LOG_COLUMNS).count(",") + 1
     assert good == 54
     fields = ["1", "2013-01-02 03:04:05"] + ["NULL"] * 52
     # made-up landing lines: a valid row, a padded copy with CR, a bad timestamp, a short line, a header
@@ -68,7 +69,7 @@ def test_feed_parser_on_made_up_lines(spark):
         ("f", 2, " " + ", ".join(fields) + "\r"),
         ("f", 3, ",".join(["1", "2013-01-02 03:04:60"] + ["NULL"] * 52)),
         ("f", 4, "1,2,3"),
-        ("f", 5, feed.HEADER_LINE + "\r"),
+        ("f", 5, ",".join(LOG_COLUMNS) + "\r"),
         ("f", 6, "   "),
         ("f", 7, ",".join(["1", "2013-01-02 03:04:05", "n/a"] + ["NULL"] * 51)),
         ("f", 8, ",".join(["1", "2013-01-02 03:04:05"] + ["NULL"] * 13 + ["1e999"] + ["NULL"] * 38)),
