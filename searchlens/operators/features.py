@@ -136,7 +136,7 @@ def engineered_features(
     return rows.select(*ROW_KEY, *label, _as_array(feats).alias("features"))
 
 
-def pending_features(pending: DataFrame, log: DataFrame) -> DataFrame:
+def pending_features(pending: DataFrame, log: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """Engineered features (58, no position) of rows still to be scored.
 
     Nulls of the pending rows become -2 first, as in the job. Medians are the
@@ -144,7 +144,7 @@ def pending_features(pending: DataFrame, log: DataFrame) -> DataFrame:
     log never saw takes its dimension's median over all of the log.
     """
     filled_log = fill_missing(log, MISSING)
-    table = price_medians(filled_log, fill=None)
+    table = medians if medians is not None else price_medians(filled_log, fill=None)
     fallback = overall_price_medians(filled_log, fill=None)
     rows = attach_medians(fill_missing(pending, MISSING), table, fallback=fallback)
     feats = engineered_feature_columns(corrected=False, include_position=False)

@@ -195,6 +195,16 @@ def overall_price_medians(
     return upper_median(stacked, ["dimension"], "value", scales)
 
 
+def with_valueless_keys(medians: DataFrame, log: DataFrame) -> DataFrame:
+    """Lookup tables that also list, with a null median, the keys of ``log`` that have no value.
+
+    Tables of non-null values lack those keys; listing them tells them apart
+    from keys that the log never saw.
+    """
+    keys = ["dimension", "key_value"]
+    return stack_price_values(log).select(*keys).distinct().join(medians, keys, "left")
+
+
 def attach_medians(
     rows: DataFrame,
     medians: DataFrame,
@@ -219,7 +229,7 @@ def attach_medians(
         table = medians.where(F.col("dimension") == dim).select(
             F.col("key_value").alias(f"_k_{dim}"), F.col("median").alias(col_name)
         )
-        out = out.join(table, F.col(key).cast("long") == F.col(f"_k_{dim}"), "left").drop(f"_k_{dim}")
+        out = out.join(table, F.col(key).cast("long") == F.col(f"_k_{dim}"), "left")
     if fallback is not None:
         # One row holding the four fallback medians (fallback has one row per
         # dimension), joined on a constant key: a bounded broadcast.
@@ -232,8 +242,10 @@ def attach_medians(
         )
         out = out.withColumn("_fb_key", F.lit(1)).join(F.broadcast(fb), "_fb_key", "left").drop("_fb_key")
         for dim in dims:
-            out = out.withColumn(names[dim], F.coalesce(F.col(names[dim]), F.col(f"_fb_{dim}"))).drop(f"_fb_{dim}")
-    return out
+            unseen = F.col(f"_k_{dim}").isNull()
+            out = out.withColumn(names[dim], F.when(unseen, F.col(f"_fb_{dim}")).otherwise(F.col(names[dim])))
+        out = out.drop(*[f"_fb_{dim}" for dim in dims])
+    return out.drop(*[f"_k_{dim}" for dim, _, _ in wanted])
 
 
 def mean_by_key(df: DataFrame, key: str, value: str) -> DataFrame:

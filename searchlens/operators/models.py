@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, keyword_only
-from pyspark.ml import Estimator, Model
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -24,11 +24,13 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.schema import BASELINE_FEATURE_COLUMNS
@@ -149,146 +151,32 @@ class LeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, Def
         )
 
 
-# --- logistic regression by Newton steps -----------------------------------------------
-
-
-def logistic_sums(df: DataFrame, features_col: str, label_col: str, w: np.ndarray, scale: np.ndarray):
-    """Mean log loss, gradient and Hessian at ``w`` (scaled coordinates), in one distributed pass."""
-    dims = len(w)
-
-    def per_partition(batches):
-        grad = np.zeros(dims)
-        hess = np.zeros((dims, dims))
-        loss = 0.0
-        rows = 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.vstack(pdf["x"].to_numpy()).astype(float) * scale
-            y = pdf["y"].to_numpy(dtype=float)
-            z = x @ w
-            p = 0.5 * (1.0 + np.tanh(0.5 * z))
-            loss += float(np.sum(np.logaddexp(0.0, z) - y * z))
-            grad += x.T @ (p - y)
-            hess += (x * (p * (1.0 - p))[:, None]).T @ x
-            rows += len(pdf)
-        yield pd.DataFrame({"v": [np.concatenate([[loss, float(rows)], grad, hess.ravel()])]})
-
-    arr = df.select(vector_to_array(F.col(features_col)).alias("x"), F.col(label_col).cast("double").alias("y"))
-    parts = arr.mapInPandas(per_partition, "v array<double>")
-    total = parts.agg(F.aggregate(
-        F.collect_list("v"),
-        F.array_repeat(F.lit(0.0), 2 + dims + dims * dims),
-        lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b),
-    ).alias("v")).first()["v"]
-    v = np.asarray(total, dtype=float)
-    rows = max(v[1], 1.0)
-    return v[0] / rows, v[2:2 + dims] / rows, v[2 + dims:].reshape(dims, dims) / rows
-
-
-def column_rms(df: DataFrame, features_col: str, dims: int) -> np.ndarray:
-    """Root mean square of every feature; scaling by it conditions the Newton system."""
-    arr = df.select(vector_to_array(F.col(features_col)).alias("x"))
-    row = arr.agg(*[F.avg(F.col("x")[i] * F.col("x")[i]).alias(f"m{i}") for i in range(dims)]).first()
-    return np.sqrt(np.array([row[f"m{i}"] or 0.0 for i in range(dims)], dtype=float))
-
-
-class LogisticNewtonModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
-    """``P(y=1) = sigmoid(w . x)``; the class is 1 when that is at least 0.5."""
-
-    coefficients = Param(Params._dummy(), "coefficients", "weights, one per feature", TypeConverters.toListFloat)
-    probabilityCol = Param(Params._dummy(), "probabilityCol", "column of [P(0), P(1)]", TypeConverters.toString)
-
-    @keyword_only
-    def __init__(self, coefficients=None, featuresCol="features", predictionCol="prediction", probabilityCol="probability"):
-        super().__init__()
-        self._setDefault(probabilityCol="probability")
-        self._set(**self._input_kwargs)
-
-    def getCoefficients(self) -> list[float]:
-        return self.getOrDefault(self.coefficients)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        w = F.array(*[F.lit(float(v)) for v in self.getCoefficients()])
-        x = vector_to_array(F.col(self.getFeaturesCol()))
-        margin = F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-        p = 1.0 / (1.0 + F.exp(-margin))
-        return df.withColumn(self.getOrDefault(self.probabilityCol), array_to_vector(F.array(1.0 - p, p))).withColumn(
-            self.getPredictionCol(), F.when(p >= 0.5, 1.0).otherwise(0.0)
-        )
+# --- estimators with the jobs' settings --------------------------------------------
 
 
-class LogisticNewton(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Unpenalized logistic regression without intercept, fitted by damped Newton steps.
+def logistic_regression(features_col: str = "features", max_iter: int = 20, tol: float = 1e-8) -> Pipeline:
+    """Unpenalized logistic regression without intercept.
 
-    Each step is one pass over the rows that sums the gradient and the
-    features x features Hessian; the step itself is solved locally.
-    With few features this converges in tens of passes to a vanishing
-    gradient, where first-order solvers need hundreds.
+    Iteratively reweighted least squares reaches a vanishing gradient within 20
+    passes whatever the scale of the features. When a few examples can be told
+    apart perfectly no finite weights are best, and further passes would only
+    let them grow without bound. ``probability`` is the chance of class 1 and
+    ``prediction`` the class, 1 from a probability of 0.5.
     """
-
-    maxIter = Param(Params._dummy(), "maxIter", "maximum Newton steps", TypeConverters.toInt)
-    tol = Param(Params._dummy(), "tol", "stop when the largest gradient entry is below this", TypeConverters.toFloat)
-
-    @keyword_only
-    def __init__(self, featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=100, tol=1e-10):
-        super().__init__()
-        self._setDefault(maxIter=100, tol=1e-10)
-        self._set(**self._input_kwargs)
-
-    def setFeaturesCol(self, value: str):
-        return self._set(featuresCol=value)
-
-    def setLabelCol(self, value: str):
-        return self._set(labelCol=value)
-
-    def _fit(self, df: DataFrame) -> LogisticNewtonModel:
-        # Every step reads the rows again: keep them cached for the fit, as
-        # Spark's own iterative estimators do.
-        cached = not df.storageLevel.useMemory and not df.storageLevel.useDisk
-        if cached:
-            df = df.select(self.getFeaturesCol(), self.getLabelCol()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return self._newton(df)
-        finally:
-            if cached:
-                df.unpersist()
-
-    def _newton(self, df: DataFrame) -> LogisticNewtonModel:
-        fcol, lcol = self.getFeaturesCol(), self.getLabelCol()
-        first = df.select(F.size(vector_to_array(F.col(fcol)))).first()
-        dims = int(first[0]) if first else 0
-        rms = column_rms(df, fcol, dims)
-        scale = np.where(rms > 0, 1.0 / np.where(rms > 0, rms, 1.0), 0.0)
-        w = np.zeros(dims)
-        loss, grad, hess = logistic_sums(df, fcol, lcol, w, scale)
-        for _ in range(self.getOrDefault(self.maxIter)):
-            if np.max(np.abs(grad)) < self.getOrDefault(self.tol):
-                break
-            step = np.linalg.lstsq(hess + 1e-12 * np.eye(dims), grad, rcond=None)[0]
-            t = 1.0
-            while True:
-                cand = w - t * step
-                new_loss, new_grad, new_hess = logistic_sums(df, fcol, lcol, cand, scale)
-                if new_loss <= loss + 1e-4 * t * float(grad @ (-step)) or t < 1e-6:
-                    break
-                t *= 0.5
-            if loss - new_loss < 1e-15 and t < 1e-6:
-                break
-            w, loss, grad, hess = cand, new_loss, new_grad, new_hess
-        return LogisticNewtonModel(
-            coefficients=[float(v) for v in w * scale],
-            featuresCol=fcol,
-            predictionCol=self.getPredictionCol(),
-        )
-
-
-# --- estimators with the jobs' settings --------------------------------------------
-
-
-def logistic_regression(max_iter: int = 100, tol: float = 1e-8) -> LogisticNewton:
-    """Unpenalized logistic regression without intercept."""
-    return LogisticNewton(maxIter=max_iter, tol=tol)
+    return Pipeline(
+        stages=[
+            GeneralizedLinearRegression(
+                family="binomial",
+                link="logit",
+                fitIntercept=False,
+                maxIter=max_iter,
+                tol=tol,
+                featuresCol=features_col,
+                predictionCol="probability",
+            ),
+            SQLTransformer(statement="SELECT *, CAST(probability >= 0.5 AS DOUBLE) AS prediction FROM __THIS__"),
+        ]
+    )
 
 
 def decision_tree(max_depth: int = 15, max_bins: int = 32, seed: int = DEFAULT_SEED) -> DecisionTreeClassifier:
@@ -341,9 +229,13 @@ def baseline_preparation(fill: float = 0.0) -> list:
     ]
 
 
-def positive_probability(df: DataFrame, column: str = "probability") -> DataFrame:
-    """Replace a probability vector by the probability of class 1."""
-    return df.withColumn(column, vector_to_array(F.col(column))[1])
+def model_score(scored: DataFrame) -> Column:
+    """Real-valued output of scored rows: the probability of class 1, or a regression's raw value."""
+    if "probability" not in scored.columns:
+        return F.col("prediction").cast("double")
+    if isinstance(scored.schema["probability"].dataType, VectorUDT):
+        return vector_to_array("probability")[1]
+    return F.col("probability")
 
 
 # --- tree structure ------------------------------------------------------------------

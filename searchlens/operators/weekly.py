@@ -9,7 +9,7 @@ so the few week groups never gather raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.calendar import anchored_week, search_date
@@ -64,19 +64,29 @@ def price_gap(log: DataFrame, dimension: str, medians: DataFrame | None = None)
     )
 
 
-def series_table(log: DataFrame) -> DataFrame:
-    """All five weekly series as ``series, week, value`` rows."""
-    filled = fill_missing(log, -2.0)
-    medians = price_medians(filled, fill=None)
-    parts = {
-        "mean_position": mean_position(log),
-        "bookings": bookings(log),
-        "country_price_gap": price_gap(log, "hotel_country", medians),
-        "hotel_price_gap": price_gap(log, "hotel", medians),
-        "booking_rate": booking_rate(log),
-    }
-    out = None
-    for name in SERIES_NAMES:
-        part = parts[name].select(F.lit(name).alias("series"), "week", F.col("value").cast("double").alias("value"))
-        out = part if out is None else out.unionByName(part)
-    return out
+def series_table(log: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+    """All five weekly series as ``series, week, value`` rows, from one aggregation by week."""
+    table = medians if medians is not None else price_medians(log)
+    filled = fill_missing(log, -2.0, ["price_usd", "prop_id", "prop_country_id"])
+    rows = with_week(attach_medians(filled, table, dimensions=["hotel", "hotel_country"]))
+    p = F.col("price_usd")
+
+    def gap(dimension: str) -> Column:
+        return F.avg(F.when(p != 0, p - F.col(MEDIAN_COLUMNS[dimension]) / p))
+
+    by_week = rows.groupBy("week").agg(
+        F.avg(F.col("position").cast("double")).alias("mean_position"),
+        F.sum(F.col("booking_bool").cast("long")).cast("double").alias("bookings"),
+        gap("hotel_country").alias("country_price_gap"),
+        gap("hotel").alias("hotel_price_gap"),
+        F.avg(F.col("booking_bool").cast("double")).alias("booking_rate"),
+        F.count_if(p != 0).alias("_priced"),
+    )
+    entries = [F.struct(F.lit(name).alias("series"), "week", F.col(name).alias("value")) for name in SERIES_NAMES]
+    has_week = F.col("week").isNotNull()
+    priced = ~F.col("series").endswith("price_gap") | (has_week & (F.col("_priced") > 0))
+    return (
+        by_week.select("_priced", F.inline(F.array(*entries)))
+        .where(priced & ((F.col("series") != "bookings") | has_week))
+        .drop("_priced")
+    )

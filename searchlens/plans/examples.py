@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import features, sampling
-from searchlens.plans.log_tables import distinct_log
+from searchlens.plans.log_tables import distinct_log, written_medians
 from searchlens.sources.tables import read_pending_searches
 from searchlens.operators.cleaning import dedupe_rows
 from searchlens.schema import ROW_KEY, target_column
@@ -19,18 +19,22 @@ def baseline_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 def engineered_examples(spark: SparkSession, folder: str, target: str = "booking") -> DataFrame:
     """The sweep's 59 engineered features, as written, with the chosen label."""
-    return features.engineered_features(distinct_log(spark, folder), target=target)
+    log = distinct_log(spark, folder)
+    return features.engineered_features(log, target=target, medians=written_medians(spark, log))
 
 
 def engineered_examples_corrected(spark: SparkSession, folder: str, target: str = "booking") -> DataFrame:
     """The 58 engineered features with the evident intent of each formula."""
-    return features.engineered_features(distinct_log(spark, folder), target=target, corrected=True)
+    log = distinct_log(spark, folder)
+    medians = written_medians(spark, log, fill=None)
+    return features.engineered_features(log, target=target, corrected=True, medians=medians)
 
 
 def pending_search_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features of the pending searches, encoded with the labeled log's medians."""
     pending = dedupe_rows(read_pending_searches(spark, folder))
-    return features.pending_features(pending, distinct_log(spark, folder))
+    log = distinct_log(spark, folder)
+    return features.pending_features(pending, log, written_medians(spark, log))
 
 
 def holdout_split(spark: SparkSession, folder: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:

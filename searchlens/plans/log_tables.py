@@ -101,9 +101,20 @@ def mean_price_by_hotel(spark: SparkSession, folder: str) -> DataFrame:
     return mean_by_key(distinct_log(spark, folder), "prop_id", "price_usd").withColumnRenamed("mean", "mean_price")
 
 
+def written_medians(spark: SparkSession, log: DataFrame, fill: float | None = -2.0) -> DataFrame:
+    """The four lookup tables of ``log``, written once with a folder each and read back.
+
+    The joins that follow then know each table's size: small tables are
+    broadcast and the log stays where it is, large ones are shuffled.
+    """
+    path = shared_folder(spark, "price_medians")
+    price_medians(log, fill=fill).write.partitionBy("dimension").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _with_job_medians(spark: SparkSession, folder: str) -> DataFrame:
-    filled = fill_missing(distinct_log(spark, folder), -2.0)
-    return attach_medians(filled, price_medians(filled, fill=None))
+    log = distinct_log(spark, folder)
+    return attach_medians(fill_missing(log, -2.0), written_medians(spark, log))
 
 
 def attach_price_medians(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +155,7 @@ def median_price_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def median_price_gaps_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Relative price-to-median gaps with medians over non-null values."""
     log = distinct_log(spark, folder)
-    return _gaps(attach_medians(log, price_medians(log, fill=None)), corrected=True)
+    return _gaps(attach_medians(log, written_medians(spark, log, fill=None)), corrected=True)
 
 
 def country_median_gaps(spark: SparkSession, folder: str) -> DataFrame:

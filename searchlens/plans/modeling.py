@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -25,7 +26,8 @@ from pyspark.sql import types as T
 from searchlens.operators import evaluation, features, models, sampling, transforms
 from searchlens.operators.cleaning import dedupe_rows
 from searchlens.operators.encoder import MedianEncoder, MedianEncoderModel
-from searchlens.plans.log_tables import distinct_log
+from searchlens.plans.examples import engineered_examples
+from searchlens.plans.log_tables import distinct_log, written_medians
 from searchlens.schema import ROW_KEY
 from searchlens.session import shared_folder
 from searchlens.sources.sinks import append_prediction_lines, append_table
@@ -48,6 +50,12 @@ def _save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _save_by(df: DataFrame, column: str, path: str) -> DataFrame:
+    """As ``_save``, with a folder per value of ``column``: reading one value skips the others."""
+    df.write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # --- prepared sets -------------------------------------------------------------------
 
 
@@ -57,10 +65,15 @@ def prepared_sets(
     run_folder: str,
     target: str = "booking",
     seed: int = sampling.DEFAULT_SEED,
+    corrected: bool = False,
+    medians: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Balanced training rows and test rows of the engineered features, written once."""
-    examples = features.engineered_features(distinct_log(spark, folder), target=target)
-    tagged = _save(sampling.train_and_test(examples, seed), f"{run_folder}/examples")
+    log = distinct_log(spark, folder)
+    if medians is None:
+        medians = written_medians(spark, log, fill=None if corrected else features.MISSING)
+    examples = features.engineered_features(log, target=target, corrected=corrected, medians=medians)
+    tagged = _save_by(sampling.train_and_test(examples, seed), "split", f"{run_folder}/examples")
     train = tagged.where(F.col("split") == "train").drop("split")
     test = tagged.where(F.col("split") == "test").drop("split")
     return train, test
@@ -73,7 +86,10 @@ def _vectors(df: DataFrame) -> DataFrame:
 def written_examples(spark: SparkSession, folder: str, name: str, baseline: bool = False) -> DataFrame:
     """Engineered (or baseline) examples written once, for jobs that read them more than once."""
     log = distinct_log(spark, folder)
-    built = features.baseline_features(log) if baseline else features.engineered_features(log)
+    if baseline:
+        built = features.baseline_features(log)
+    else:
+        built = features.engineered_features(log, medians=written_medians(spark, log))
     return _save(built, shared_folder(spark, name))
 
 
@@ -84,7 +100,7 @@ def logistic_regression_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of the unpenalized logistic regression without intercept, over all examples."""
     examples = _vectors(written_examples(spark, folder, "logistic_examples"))
     model = models.logistic_regression().fit(examples)
-    weights = model.getCoefficients()
+    weights = [float(w) for w in model.stages[0].coefficients]
     return spark.createDataFrame(list(enumerate(weights)), "feature int, weight double")
 
 
@@ -166,7 +182,7 @@ def batch_predict(spark: SparkSession, folder: str, model: str = "decision_tree"
 
 
 def normalize_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return transforms.normalize_rows(features.engineered_features(distinct_log(spark, folder)))
+    return transforms.normalize_rows(engineered_examples(spark, folder))
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,8 +195,8 @@ def pca_project(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
 
 def transform_train_test(spark: SparkSession, folder: str) -> DataFrame:
     """Standard scaling fitted on the balanced training rows, applied to training and test rows."""
-    examples = features.engineered_features(distinct_log(spark, folder))
-    tagged = _save(sampling.train_and_test(examples), shared_folder(spark, "transform_train_test"))
+    examples = engineered_examples(spark, folder)
+    tagged = _save_by(sampling.train_and_test(examples), "split", shared_folder(spark, "transform_train_test"))
     train = tagged.where(F.col("split") == "train")
     return transforms.standard_scale(tagged, fit_on=train).select(*ROW_KEY, "label", "features", "split")
 
@@ -199,9 +215,13 @@ class Setting:
     @property
     def model_id(self) -> str:
         short = {"random_forest": "rf", "gradient_boosted_trees": "gbt", "decision_tree": "dt"}
-        if self.algo == "logistic_regression":
-            return "sweep_logistic"
-        return f"sweep_{short[self.algo]}_d{self.max_depth}_b{self.max_bins}"
+        if self.algo in short:
+            return f"sweep_{short[self.algo]}_d{self.max_depth}_b{self.max_bins}"
+        return {"logistic_regression": "sweep_logistic", "naive_bayes": "sweep_bayes"}[self.algo]
+
+    @property
+    def is_tree(self) -> bool:
+        return self.max_depth is not None
 
     def estimator(self, features_col: str):
         if self.algo == "random_forest":
@@ -211,19 +231,41 @@ class Setting:
         elif self.algo == "decision_tree":
             est = models.decision_tree(self.max_depth, self.max_bins)
         elif self.algo == "logistic_regression":
-            est = models.logistic_regression()
+            return models.logistic_regression(features_col)
+        elif self.algo == "naive_bayes":
+            return Pipeline(stages=models.naive_bayes_stages(features_col))
         else:
             raise ValueError(f"unknown algorithm: {self.algo}")
         return est.setFeaturesCol(features_col)
 
 
-def sweep_grid(num_trees: int = 25, max_depth: int = 15, learning_rate: float = 0.5, bins=SWEEP_BINS) -> list[Setting]:
-    """Forest, boosting and tree at every bin count, plus one logistic regression (22 fits)."""
-    grid = [Setting("random_forest", b, num_trees, max_depth) for b in bins]
-    grid += [Setting("gradient_boosted_trees", b, num_trees, max_depth, learning_rate) for b in bins]
-    grid += [Setting("decision_tree", b, None, max_depth) for b in bins]
-    grid.append(Setting("logistic_regression"))
-    return grid
+SWEEP_ALGORITHMS = ("random_forest", "gradient_boosted_trees", "decision_tree", "logistic_regression")
+
+
+def sweep_grid(
+    num_trees: int = 25,
+    max_depth: int = 15,
+    learning_rate: float = 0.5,
+    bins=SWEEP_BINS,
+    algorithms: Sequence[str] = SWEEP_ALGORITHMS,
+) -> list[Setting]:
+    """Tree models at every bin count and the others once: 22 fits by default.
+
+    ``algorithms`` may also name ``naive_bayes``; unknown names are rejected.
+    """
+    settings = {
+        "random_forest": [Setting("random_forest", b, num_trees, max_depth) for b in bins],
+        "gradient_boosted_trees": [
+            Setting("gradient_boosted_trees", b, num_trees, max_depth, learning_rate) for b in bins
+        ],
+        "decision_tree": [Setting("decision_tree", b, None, max_depth) for b in bins],
+        "logistic_regression": [Setting("logistic_regression")],
+        "naive_bayes": [Setting("naive_bayes")],
+    }
+    unknown = set(algorithms) - set(settings)
+    if unknown:
+        raise ValueError(f"unknown algorithms {sorted(unknown)}; expected some of {sorted(settings)}")
+    return [setting for name in algorithms for setting in settings[name]]
 
 
 RUN_LOG_SCHEMA = T.StructType(
@@ -261,8 +303,8 @@ def run_sweep(
 
     Fits run ``parallelism`` at a time from separate threads: each fit is a
     sequence of small distributed jobs, so running several keeps the cluster
-    busy. ``fit_seconds`` times one fit; ``elapsed_seconds`` runs from the
-    start of the job. With ``preparation`` (fitted stages turning raw log rows
+    busy. ``fit_seconds`` times one fit, waiting for the fits beside it included;
+    ``elapsed_seconds`` runs from the start of the job. With ``preparation`` (fitted stages turning raw log rows
     into ``features``), each fit is also saved as a whole pipeline under
     ``pipelines/`` that scores raw rows.
     """
@@ -303,7 +345,7 @@ def run_sweep(
                 PipelineModel(stages=[*prep_stages, model]).write().save(
                     f"{run_folder}/pipelines/{setting.model_id}"
                 )
-            if setting.algo != "logistic_regression":
+            if setting.is_tree:
                 nodes = models.tree_nodes(spark, path, setting.model_id, feature_names)
                 nodes.drop("model_id").write.parquet(
                     f"{run_folder}/tree_nodes/model_id={setting.model_id}"
@@ -373,35 +415,47 @@ def model_sweep(
     folder: str,
     target: str = "booking",
     transform: str = "PCA",
+    corrected: bool = False,
+    grid: list[Setting] | None = None,
     run_folder: str | None = None,
     run_log: str | None = None,
 ) -> DataFrame:
-    """End to end: features, split and balance, a transform fitted on training rows, 22 fits.
+    """End to end: features, split and balance, a transform fitted on training rows, one fit per setting.
 
     Models, tree nodes and the run log go under the run folder; the run-log
     rows are also appended to ``run_log`` (a table shared by runs).
     """
     started = time.time()
     run = run_folder or shared_folder(spark, f"{target}_sweep")
-    train, test = prepared_sets(spark, folder, run, target=target)
-    MedianEncoder().fit(distinct_log(spark, folder)).write().save(f"{run}/models/median_encoder")
+    encoder = MedianEncoder(corrected=corrected).fit(distinct_log(spark, folder))
+    encoder.write().save(f"{run}/models/median_encoder")
     encoder = MedianEncoderModel.load(f"{run}/models/median_encoder")
+    train, test = prepared_sets(spark, folder, run, target, corrected=corrected, medians=encoder.medians)
     log = run_sweep(
-        spark, train, test, run, target, transform=transform, started=started,
-        feature_names=features.engineered_feature_names(), preparation=[encoder],
+        spark, train, test, run, target, transform=transform, grid=grid, started=started,
+        feature_names=features.engineered_feature_names(include_position=not corrected), preparation=[encoder],
     )
     append_table(log, run_log or f"{run}/run_log")
     return log
 
 
-def booking_model_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """The sweep predicting bookings, on 30 principal components."""
-    return model_sweep(spark, folder, target="booking")
+def booking_model_sweep(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The sweep predicting bookings, on 30 principal components; ``options`` are those of ``model_sweep``."""
+    return model_sweep(spark, folder, target="booking", **options)
+
 
+def click_model_sweep(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The sweep predicting clicks, on 30 principal components; ``options`` are those of ``model_sweep``."""
+    return model_sweep(spark, folder, target="click", **options)
 
-def click_model_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """The sweep predicting clicks, on 30 principal components."""
-    return model_sweep(spark, folder, target="click")
+
+def booking_model_sweep_corrected(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The booking sweep on the 58 corrected features.
+
+    They need no position, so the pipelines saved under ``pipelines/`` of the
+    run folder also score pending searches.
+    """
+    return model_sweep(spark, folder, target="booking", corrected=True, **options)
 
 
 def export_tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,7 +488,7 @@ def fold_table(spark: SparkSession, folder: str, run_folder: str, seed: int = sa
     """Distinct log rows with their fold and booking label, written once to the run folder."""
     rows = distinct_log(spark, folder).withColumn("fold", sampling.fold_column(seed))
     rows = rows.withColumn("label", F.col("booking_bool").cast("double"))
-    return _save(rows, f"{run_folder}/folds")
+    return _save_by(rows, "fold", f"{run_folder}/folds")
 
 
 def fit_comparison_models(
@@ -511,21 +565,21 @@ def model_save_load_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_pending_searches(
-    spark: SparkSession, folder: str, model_id: str = "cmp_logistic_f1", run_folder: str | None = None
+    spark: SparkSession, folder: str, model_id: str = "cmp_logistic_f1", model_path: str | None = None
 ) -> DataFrame:
-    """Score every distinct pending row with a saved comparison model, loaded back.
+    """Score every distinct pending row with a saved booking model, loaded back.
 
-    The saved pipeline carries its own preparation (nulls as 0, the 46 raw
-    columns), so it scores pending rows as they are. Without ``run_folder``
-    the comparison models are fitted and saved first.
+    ``model_path`` names a saved pipeline that prepares raw rows itself: a
+    comparison model, or one of the corrected sweep's. Without it the
+    comparison models are fitted and saved first, and ``model_id`` is loaded.
     """
-    if run_folder is None:
-        run_folder = shared_folder(spark, "pending_scoring")
-        fit_comparison_models(spark, folder, run_folder)
-    model = PipelineModel.load(f"{run_folder}/models/{model_id}")
+    if model_path is None:
+        run = shared_folder(spark, "comparison_models")
+        fit_comparison_models(spark, folder, run)
+        model_path = f"{run}/models/{model_id}"
+    model = PipelineModel.load(model_path)
     pending = dedupe_rows(read_pending_searches(spark, folder))
     scored = model.transform(pending).select(
         F.lit(model_id).alias("model_id"), *ROW_KEY, F.col("prediction").cast("double").alias("prediction")
     )
-    return _save(scored, f"{run_folder}/scored_{model_id}")
-
+    return _save(scored, shared_folder(spark, "scored_pending"))

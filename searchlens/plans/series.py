@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.calendar import week_label
 from searchlens.operators import weekly
-from searchlens.plans.log_tables import distinct_log
+from searchlens.plans.log_tables import distinct_log, written_medians
 from searchlens.session import shared_folder
 from searchlens.sources.sinks import append_series_lines
 
@@ -29,17 +29,20 @@ def weekly_booking_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_country_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly mean of ``p - mC / p`` over rows with a week and a price."""
-    return weekly.price_gap(distinct_log(spark, folder), "hotel_country")
+    log = distinct_log(spark, folder)
+    return weekly.price_gap(log, "hotel_country", written_medians(spark, log))
 
 
 def weekly_hotel_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly mean of ``p - mH / p`` over rows with a week and a price."""
-    return weekly.price_gap(distinct_log(spark, folder), "hotel")
+    log = distinct_log(spark, folder)
+    return weekly.price_gap(log, "hotel", written_medians(spark, log))
 
 
 def weekly_series_table(spark: SparkSession, folder: str) -> DataFrame:
     """The five weekly series side by side in one long table."""
-    return weekly.series_table(distinct_log(spark, folder))
+    log = distinct_log(spark, folder)
+    return weekly.series_table(log, written_medians(spark, log))
 
 
 def weekly_position_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

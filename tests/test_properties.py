@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows
-from searchlens.operators import features, models, sampling
+from searchlens.operators import features, models, sampling, transforms
 from searchlens.operators.upsert import merge_by_key
 from searchlens.plans import examples, ingest, log_tables, modeling
 from searchlens.schema import LOG_COLUMNS
@@ -112,15 +112,24 @@ def test_least_squares_is_min_norm(spark, small):
     assert got[0] == pytest.approx(got[-1], rel=1e-6)
 
 
-def test_logistic_regression_reaches_zero_gradient(spark, small):
-    weights = modeling.logistic_regression_weights(spark, small).orderBy("feature").toPandas().weight.to_numpy()
-    ex = features.engineered_features(log_tables.distinct_log(spark, small)).toPandas()
-    x = np.vstack(ex.features.to_numpy())
-    y = ex.label.to_numpy()
+@pytest.mark.parametrize("layout", ["engineered", "baseline", "components"])
+def test_logistic_regression_reaches_zero_gradient(spark, medium, layout):
+    log = log_tables.distinct_log(spark, medium)
+    if layout == "baseline":
+        ex = features.baseline_features(log)
+    else:
+        ex = features.engineered_features(log)
+    if layout == "components":
+        ex = transforms.pca_project(sampling.balanced_training_set(ex).cache())
+    ex = ex.select("features", "label").cache()
+    model = models.logistic_regression().fit(features.to_vector(ex))
+    weights = model.stages[0].coefficients.toArray()
+    rows = ex.toPandas()
+    x, y = np.vstack(rows.features.to_numpy()), rows.label.to_numpy()
+    scale = np.sqrt((x**2).mean(axis=0))
     p = 0.5 * (1 + np.tanh(0.5 * (x @ weights)))
     grad = x.T @ (p - y) / len(y)
-    assert len(weights) == 59
-    assert np.abs(grad).max() <= 1e-5 * max(1.0, np.abs(x).max())
+    assert np.abs(grad / np.where(scale > 0, scale, 1)).max() <= 1e-8
 
 
 def test_naive_bayes_closed_form(spark, small):
