@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml import Estimator, Model, Pipeline, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -24,10 +24,10 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
+from pyspark.ml.param.shared import HasFeaturesCol, HasInputCol, HasLabelCol, HasOutputCol, HasPredictionCol
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -207,28 +207,45 @@ def gradient_boosted_trees(
     )
 
 
+class NonNegative(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Raises negative features to 0: scaled values of new rows may lie below the range seen in training."""
+
+    @keyword_only
+    def __init__(self, inputCol="features", outputCol="non_negative"):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        raised = F.transform(vector_to_array(self.getInputCol()), lambda v: F.greatest(v, F.lit(0.0)))
+        return df.withColumn(self.getOutputCol(), array_to_vector(raised))
+
+
 def naive_bayes_stages(features_col: str = "features") -> list:
     """Min-max scaling to [0, 1] (0.5 for constant features), then multinomial Bayes, smoothing 1."""
     return [
         MinMaxScaler(inputCol=features_col, outputCol="_scaled"),
-        NaiveBayes(smoothing=1.0, modelType="multinomial", featuresCol="_scaled"),
+        NonNegative(inputCol="_scaled", outputCol="_non_negative"),
+        NaiveBayes(smoothing=1.0, modelType="multinomial", featuresCol="_non_negative"),
     ]
 
 
 # --- preparation of raw rows --------------------------------------------------------
 
 
-def baseline_preparation(fill: float = 0.0) -> list:
-    """Stages turning raw log rows into the 46 baseline features (nulls as ``fill``)."""
-    exprs = ", ".join(
-        f"coalesce(CAST({c} AS DOUBLE), CAST({fill!r} AS DOUBLE)) AS _f_{c}" for c in BASELINE_FEATURE_COLUMNS
-    )
+def raw_preparation(columns: list[str], fill: float = 0.0) -> list:
+    """Stages turning raw rows into a feature vector of ``columns`` (nulls as ``fill``)."""
+    exprs = ", ".join(f"coalesce(CAST({c} AS DOUBLE), CAST({fill!r} AS DOUBLE)) AS _f_{c}" for c in columns)
     return [
         SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"_f_{c}" for c in BASELINE_FEATURE_COLUMNS], outputCol="features"),
+        VectorAssembler(inputCols=[f"_f_{c}" for c in columns], outputCol="features"),
     ]
 
 
+def baseline_preparation(fill: float = 0.0) -> list:
+    """Stages turning raw log rows into the 46 baseline features (nulls as ``fill``)."""
+    return raw_preparation(BASELINE_FEATURE_COLUMNS, fill)
+
+
 def model_score(scored: DataFrame) -> Column:
     """Real-valued output of scored rows: the probability of class 1, or a regression's raw value."""
     if "probability" not in scored.columns:

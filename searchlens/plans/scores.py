@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import evaluation
+from searchlens.operators.ordering import pair_wins
+from searchlens.plans.log_tables import distinct_log
+from searchlens.schema import ROW_KEY
 from searchlens.session import shared_folder
 from searchlens.sources.sinks import append_prediction_lines
 from searchlens.sources.tables import read_model_scores
@@ -56,3 +59,27 @@ def export_predictions(spark: SparkSession, folder: str, out: str | None = None)
     )
     append_prediction_lines(rows, out or shared_folder(spark, "export_predictions"))
     return rows
+
+
+def search_order_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each model puts a booked hotel above an unbooked one of the same search.
+
+    ``shown_share`` is the same for the order in which the site showed them.
+    Models without such pairs have counts of 0 and null shares.
+    """
+    scores = distinct_model_scores(spark, folder)
+    shown = distinct_log(spark, folder).select(*ROW_KEY, (-F.col("position")).alias("shown_order"))
+    rows = scores.join(shown, ROW_KEY)
+    search = ["model_id", "srch_id"]
+    by_model = pair_wins(rows, search, "score").join(
+        pair_wins(rows, search, "shown_order").select(*search, F.col("wins").alias("shown_wins")), search
+    )
+    shares = by_model.groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.sum("pairs").alias("pairs"),
+        (F.sum("wins") / F.sum("pairs")).alias("model_share"),
+        (F.sum("shown_wins") / F.sum("pairs")).alias("shown_share"),
+    )
+    return (
+        scores.select("model_id").distinct().join(shares, "model_id", "left").fillna(0, ["searches", "pairs"])
+    )

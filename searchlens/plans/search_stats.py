@@ -9,12 +9,18 @@ grid, so no search or hotel is sorted in one task, however many rows it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import medians, ranks, weekly
-from searchlens.plans.log_tables import distinct_log
-from searchlens.schema import ROW_KEY
+from searchlens.operators.cleaning import dedupe_rows
+from searchlens.operators.correlation import volume_correlation
+from searchlens.operators.drift import column_drift
+from searchlens.plans.log_tables import distinct_log, written_medians
+from searchlens.schema import ROW_KEY, UNLABELED_COLUMNS
+from searchlens.sources.tables import read_pending_searches
+
+ID_COLUMNS = ["site_id", "visitor_location_country_id", "prop_country_id", "prop_id", "srch_destination_id"]
 
 
 def click_rate_by_position(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,3 +120,31 @@ def price_median_drift(spark: SparkSession, folder: str) -> DataFrame:
         hotel_median.alias("hotel_median"),
         F.when(hotel_median > 0, F.col("w.median") / hotel_median - 1).alias("drift"),
     )
+
+
+def destination_series_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How each weekly series moves with every destination's number of searches a week."""
+    log = distinct_log(spark, folder)
+    volumes = (
+        weekly.with_week(log)
+        .select("srch_destination_id", "week", "srch_id")
+        .distinct()
+        .groupBy("srch_destination_id", "week")
+        .agg(F.count(F.lit(1)).alias("volume"))
+    )
+    series = weekly.series_table(log, written_medians(spark, log))
+    return volume_correlation(series, volumes, "srch_destination_id")
+
+
+def pending_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each raw column of the pending searches has moved from the labeled log.
+
+    Shows whether saved models and medians still fit the searches they score.
+    """
+    columns = [c for c in UNLABELED_COLUMNS if c not in ("srch_id", "date_time")]
+    pending = dedupe_rows(read_pending_searches(spark, folder))
+    return (
+        column_drift(distinct_log(spark, folder), pending, columns, ID_COLUMNS)
+        .withColumnRenamed("old_null_share", "log_null_share")
+        .withColumnRenamed("new_null_share", "pending_null_share")
+    )

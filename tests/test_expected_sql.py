@@ -56,6 +56,9 @@ JOBS = {
     "weekly_click_rate": search_stats.weekly_click_rate,
     "destination_demand": search_stats.destination_demand,
     "price_median_drift": search_stats.price_median_drift,
+    "destination_series_correlation": search_stats.destination_series_correlation,
+    "pending_feature_drift": search_stats.pending_feature_drift,
+    "search_order_quality": scores.search_order_quality,
 }
 
 SQL = expected_sql()
@@ -83,6 +86,8 @@ def test_job_matches_expected_sql(spark, small, name):
         "price_rank_in_search",
         "destination_demand",
         "price_median_drift",
+        "pending_feature_drift",
+        "search_order_quality",
     ],
 )
 def test_job_matches_expected_sql_on_dirty_tables(spark, data_dir, name):
