@@ -3,9 +3,10 @@
 A gear hash rolls over the text, and a word ends a chunk where the hash is the
 smallest of its neighbourhood. Boundaries so depend on the nearby words alone:
 an insertion shifts no boundary further on, and equal passages fall into equal
-chunks wherever they stand. Chunks are compared by digest. The first chunk of a
-digest stays; later ones go if they lie in a run of at least ``MIN_WORDS`` words
-that are all repeated.
+chunks wherever they stand. Chunks that follow each other and together hold at
+least ``MIN_WORDS`` words form a passage. Passages are compared by digest: the
+first one stays, and a later one goes, as one earlier document holds all of it in
+the same order. Shorter runs of words recur in any language and are left alone.
 
 With these settings every passage of over 50 words is found, and none under
 ``MIN_WORDS`` is touched; in between it depends on where its chunks end.
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
@@ -37,6 +38,8 @@ MIN_WORDS = 32
 
 #: One random 64-bit number per byte value drives the rolling hash.
 GEAR = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
+#: An odd number whose powers tell the places of chunks in a passage apart.
+STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[list(b" \t\n\x0b\f\r")] = True
 
@@ -72,62 +75,65 @@ def cut(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return stops, np.diff(last, prepend=-1)
 
 
-def _digests(text: bytes, stops: np.ndarray) -> list[int]:
+def _digests(text: bytes, stops: np.ndarray) -> np.ndarray:
     """Digest of each chunk's words, white space aside."""
     starts = [0, *stops[:-1].tolist()]
     found = [xxh3_64_intdigest(b" ".join(text[a:b].split())) for a, b in zip(starts, stops.tolist(), strict=True)]
-    return np.array(found, dtype=np.uint64).view(np.int64)
+    return np.array(found, dtype=np.uint64)
 
 
-def chunk_table(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
-    """(columns, digest, place, words), one row per chunk."""
+def passages(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digest, first chunk and end of the shortest passages from each chunk on and up to each chunk.
+
+    Both are needed to cover a repeated run of chunks from its first to its last.
+    """
+    stops, words = cut(text)
+    total = np.append(0, np.cumsum(words))
+    if total[-1] < MIN_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
+    onward = np.searchsorted(total, total + MIN_WORDS)
+    first = np.flatnonzero(onward < len(total))
+    end = np.flatnonzero(total >= MIN_WORDS)
+    back = np.searchsorted(total, total[end] - MIN_WORDS, side="right") - 1
+    other = onward[back] != end
+    first, end = np.append(first, back[other]), np.append(onward[first], end[other])
+    # Digests weighted by powers of an odd number: the sum tells the order, and dividing by the first power the place.
+    power = np.cumprod(np.full(len(stops), STEP, np.uint64))
+    rolled = np.append(np.uint64(0), np.cumsum(_digests(text, stops) * power, dtype=np.uint64))
+    inverse = np.cumprod(np.full(len(stops), pow(int(STEP), -1, 2**64), np.uint64))
+    return ((rolled[end] - rolled[first]) * inverse[first]).view(np.int64), first.astype(np.int32), end.astype(np.int32)
+
+
+def passage_table(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
+    """(columns, digest, start, stop), one row per passage; start and stop count chunks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in pieces(batches, text):
-            cuts = [cut(t) for t in texts]
-            sizes = [len(stops) for stops, _ in cuts]
-            if not sum(sizes):
-                continue
-            row = pa.array(np.repeat(np.arange(len(texts)), sizes))
-            keys = batch.select(columns).take(row)
-            new = {
-                "digest": pa.array(np.concatenate([_digests(t, c[0]) for t, c in zip(texts, cuts, strict=True) if len(c[0])])),
-                "place": pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])),
-                "words": pa.array(np.concatenate([words for _, words in cuts]).astype(np.int32)),
-            }
-            yield with_columns(keys, columns, new)
-
-    fields = [T.StructField("digest", T.LongType()), T.StructField("place", T.IntegerType())]
-    schema = T.StructType([*[docs.schema[c] for c in columns], *fields, T.StructField("words", T.IntegerType())])
+            found = [passages(t) for t in texts]
+            row = pa.array(np.repeat(np.arange(len(texts)), [len(digests) for digests, _, _ in found]))
+            new = {c: pa.array(np.concatenate(x)) for c, x in zip(("digest", "start", "stop"), zip(*found, strict=True), strict=True)}
+            yield with_columns(batch.select(columns).take(row), columns, new)
+
+    fields = [T.StructField("digest", T.LongType()), T.StructField("start", T.IntegerType())]
+    schema = T.StructType([*[docs.schema[c] for c in columns], *fields, T.StructField("stop", T.IntegerType())])
     return docs.select(*columns, text).mapInArrow(run, schema)
 
 
-def repeated_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(_id, _text, _drop, _words, _sources) for documents with repeated passages; ``_drop`` lists chunk places."""
+def repeated_passages(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(_id, _text, _drop, _sources) for documents with repeated passages; ``_drop`` lists their first chunks and ends."""
     named = docs.where(F.col(text).isNotNull() & F.col(key).isNotNull())
-    chunks = written(chunk_table(named, [key, "_hash"], text), "chunks")
+    # Computed for both uses, as the table would take more disk than the texts.
+    found = passage_table(named, [key, "_hash"], text)
     first = (
-        chunks.groupBy("digest")
+        found.groupBy("digest")
         .agg(F.min(key).alias("first"), F.max(key).alias("last"))
         .where(F.col("first") < F.col("last"))
         .select("digest", "first")
     )
     # Written, so that the join deals out both sides itself and can split a frequent digest.
-    later = chunks.join(written(first, "first-owners"), "digest").where(F.col(key) > F.col("first"))
-    # Neighbouring places minus their rank are equal, which names each run.
-    in_order = Window.partitionBy(key, "_hash").orderBy("place")
-    runs = (
-        later.groupBy(key, "_hash", "place")
-        .agg(F.max("words").alias("words"), F.min("first").alias("first"))
-        .withColumn("run", F.col("place") - F.row_number().over(in_order))
-        .groupBy(key, "_hash", "run")
-        .agg(F.sum("words").alias("words"), F.collect_list("place").alias("places"), F.max("first").alias("source"))
-        .where(F.col("words") >= MIN_WORDS)
-    )
-    return runs.groupBy(F.col(key).alias("_id"), F.col("_hash").alias("_text")).agg(
-        F.sort_array(F.flatten(F.collect_list("places"))).alias("_drop"),
-        F.sum("words").alias("_words"),
-        F.array_sort(F.collect_set("source")).alias("_sources"),
+    later = found.join(written(first, "first-owners"), "digest").where(F.col(key) > F.col("first"))
+    return later.groupBy(F.col(key).alias("_id"), F.col("_hash").alias("_text")).agg(
+        F.collect_set(F.struct("start", "stop")).alias("_drop"), F.array_sort(F.collect_set("first")).alias("_sources")
     )
 
 
@@ -136,25 +142,30 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     docs = docs.drop("n_removed", "repeats_of")
     columns = docs.columns
     hashed = docs.withColumn("_hash", F.hash(text))
-    found = written(repeated_chunks(hashed, key, text), "repeats")
+    found = written(repeated_passages(hashed, key, text), "repeats")
     same = (hashed[key] == found["_id"]) & (hashed["_hash"] == found["_text"])
-    marked = hashed.join(found, same, "left").select(*columns, "_drop", "_words", "_sources")
+    marked = hashed.join(found, same, "left").select(*columns, "_drop", "_sources", F.lit(0).cast("long").alias("n_removed"))
     names = marked.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in pieces(batches, text):
-            kept = []
+            kept, removed = [], []
             for body, drop in zip(texts, batch.column("_drop").to_pylist(), strict=True):
-                stops, _ = cut(body)
-                spans, gone = zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True), set(drop)
-                kept.append(b"".join(body[a:b] for i, (a, b) in enumerate(spans) if i not in gone) if len(stops) else body)
+                stops, words = cut(body)
+                gone = np.zeros(len(stops), dtype=bool)
+                for passage in drop:
+                    gone[passage["start"] : passage["stop"]] = True
+                spans = zip([0, *stops[:-1].tolist()], stops.tolist(), gone.tolist(), strict=True)
+                kept.append(b"".join(body[a:b] for a, b, out in spans if not out))
+                removed.append(int(words[gone].sum()))
             now = {c: batch.column(c) for c in names} | {text: pa.array(kept, pa.binary()).cast(pa.string())}
+            now["n_removed"] = pa.array(removed, pa.int64())
             yield with_columns(batch, [], now)
 
     is_marked = F.col("_drop").isNotNull() & F.col(text).isNotNull()
     changed = marked.where(is_marked).mapInArrow(run, marked.schema)
     return changed.union(marked.where(~is_marked)).select(
         *columns,
-        F.coalesce("_words", F.lit(0)).cast("long").alias("n_removed"),
+        "n_removed",
         F.coalesce("_sources", F.array().cast(T.ArrayType(docs.schema[key].dataType))).alias("repeats_of"),
     )

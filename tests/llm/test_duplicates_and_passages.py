@@ -80,6 +80,26 @@ def test_long_passages_stay_only_where_they_stand_first(documents):
     assert all(r.text == texts[r.doc_id] for r in found if not r.n_removed)
 
 
+def test_text_stays_whose_short_runs_stand_in_different_documents(documents):
+    text = words(200, "own")
+    rows = [(i, " ".join(text[i * 6 : i * 6 + 28])) for i in range(33)] + [(90, " ".join(text))]
+    assert all(r.n_removed == 0 for r in chunks.remove_repeats(documents(rows)).collect())
+
+
+def test_passages_cover_all_chunks_of_a_repeated_run():
+    passage = words(300, "passage")
+    other = " ".join(passage).encode()
+    known = set(chunks._digests(other, chunks.cut(other)[0]).tolist())
+    for i in range(40):
+        text = " ".join(words(40, i) + passage[i * 6 : i * 6 + 60] + words(40, -i - 1)).encode()
+        stops, sizes = chunks.cut(text)
+        shared = [k for k, d in enumerate(chunks._digests(text, stops).tolist()) if d in known]
+        assert sizes[shared].sum() >= chunks.MIN_WORDS
+        digests = set(chunks.passages(other)[0].tolist())
+        found = [range(a, b) for d, a, b in zip(*(x.tolist() for x in chunks.passages(text)), strict=True) if d in digests]
+        assert sorted({k for run in found for k in run}) == shared
+
+
 def test_benchmark_hits_equal_a_plain_search(documents, spark):
     items = [(1, "Alpha, beta! gamma"), (2, " ".join(words(30, "item"))), (3, None), (4, "..."), (2, " ".join(words(30, "item")))]
     long = words(30, "item")
