@@ -49,23 +49,35 @@ SYLLABLES = {
     "cyrillic": "бел вол гор дан кор лин мар нов пет рос сол тар".split(),
 }
 
-#: A quick sign that a text may hold an entity; texts without it are not searched.
-CLUE = r"[0-9@]|\b(?:" + "|".join(t for group in TITLES.values() for t in group) + r")\b"
-
 _TITLE = "|".join(t for group in TITLES.values() for t in group)
+#: What stands before a secret, in any case.
+_SECRET = r"(?i:token|secret|password|passwd|api[_-]?key|key)[\"']?\s*[=:]"
+
+#: A quick sign that a text may hold an entity; texts without it are not searched.
+CLUE = rf"[0-9@]|(?<!\w)(?:{_TITLE})(?!\w)|{_SECRET}"
+
+#: Phone numbers in short groups, with a country code, or with a leading zero. Other
+#: digits in one piece may be any number, unless a word before them tells.
+_PHONE = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,3}"
+    r"|\+\d{9,15}"
+    r"|\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?|\d{1,5}[ ./-])?\d{5,11}"
+    r"|(?<![.,])(?:0\d{1,5}[ /-]?|\(0\d{1,5}\)[ /-]?)\d{4,9}"
+)
 _ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?:token|secret|password|passwd|api[_-]?key|key)[\"']?\s*[=:]\s*[\"']?(?P<secret>[\w+/.=-]{8,})"
+    rf"|{_SECRET}\s*[\"']?(?P<secret>[\w+/.=-]{{8,}})"
     r"|(?<!\w)(?P<hex>[0-9a-fA-F]{32,128})(?!\w)"
     r"|(?<![\w.])(?P<ip>(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3})(?![\w]|\.\d)"
     r"|(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
-    r"|(?<!\w)(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,3})(?!\w)"
+    rf"|(?<!\w)(?P<phone>{_PHONE})(?!\w)"
+    r"|\b(?i:tel|telefon|phone|call|mobile|fax)\b\W{1,3}(?P<line>\d{9,12})(?!\w)"
     rf"|\b(?P<title>{_TITLE})\b\.?\s+(?P<name>[^\W\d_a-z]\w+(?:[ -][^\W\d_a-z]\w+){{0,2}})"
 )
 
 
 def _phone_like(text: str) -> bool:
-    return 9 <= sum(c.isdigit() for c in text) <= 15 and (text[0] in "+(" or len(re.findall(r"\d+", text)) >= 3)
+    return 9 <= sum(c.isdigit() for c in text) <= 15 and (text[0] in "+(0" or len(re.findall(r"\d+", text)) >= 3)
 
 
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str, str]]:
@@ -81,10 +93,10 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str, str, str]]:
             continue
         kind = m.lastgroup
         start, end, value = m.start(kind), m.end(kind), m[kind]
-        if kind == "phone":
-            if not _phone_like(value):
+        if kind in ("phone", "line"):
+            if kind == "phone" and not _phone_like(value):
                 continue
-            value = re.sub(r"\D", "", value)[-10:]
+            kind, value = "phone", re.sub(r"\D", "", value)[-10:]
         elif kind == "card":
             value = re.sub(r"\D", "", value)
         elif kind == "email":
@@ -146,6 +158,8 @@ def surrogate(key: bytes, kind: str, entity: str, gender: str, attempt: int) ->
     if kind == "card":
         digits = entity[0] + _same_shape(entity[1:-1], draw)
         return digits + (_check_digit(digits) if _check_digit(entity[:-1]) == entity[-1] else str(draw.below(10)))
+    if kind == "phone" and entity[0] == "0":
+        return "0" + _same_shape(entity[1:], draw)
     return _same_shape(entity, draw)
 
 

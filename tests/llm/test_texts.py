@@ -86,6 +86,24 @@ def test_surrogates_keep_kind_distinctness_and_coreference(documents):
     assert surrogates._check_digit(card[:-1]) == card[-1]
 
 
+def test_secrets_and_phones_are_found_in_any_spelling(documents):
+    # All secrets and numbers are made up for the test.
+    secrets = {
+        "password: correcthorsebattery": "correcthorsebattery",
+        "PASSWORD=correcthorse": "correcthorse",
+        "export API_KEY='abcdefghij'": "abcdefghij",
+        "reach me at +15551234567 now": "5551234567",
+        "Berlin 030 1234567": "1234567",
+        "+49 151 12345678": "12345678",
+        "Call 5551234567": "5551234567",
+    }
+    found = surrogates.replace_entities(documents(enumerate(secrets)), b"key").collect()
+    assert [r.doc_id for r in found if r.n_replaced != 1] == []
+    assert all(list(secrets.values())[r.doc_id] not in r.text for r in found)
+    for plain in ("in 1999 2000", "3.0123456789", "id 1700000000", "on 01.02.2020"):
+        assert list(surrogates.find_entities(plain)) == []
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     names = [("given", f"name{i}", "f") for i in range(60)]
     found = surrogates.assign_surrogates(spark.createDataFrame(names, "kind string, entity string, gender string"), b"k").collect()
