@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -80,8 +81,32 @@ def _phone_like(text: str) -> bool:
     return 9 <= sum(c.isdigit() for c in text) <= 15 and (text[0] in "+(0" or len(re.findall(r"\d+", text)) >= 3)
 
 
-def find_entities(text: str) -> Iterator[tuple[int, int, str, str, str]]:
-    """(start, end, kind, entity, gender); equal entities are equal whatever their spelling."""
+def find_entities(text: str) -> list[tuple[int, int, str, str, str]]:
+    """(start, end, kind, entity, gender) in order; equal entities are equal whatever their spelling.
+
+    Names are told by a form of address; all other mentions of them in the text count too.
+    """
+    found = list(_marked_entities(text))
+    names: dict[str, tuple[str, str, str]] = {}
+    for start, end, kind, entity, gender in found:
+        if kind in ("given", "surname"):
+            for spelling in (text[start:end], text[start:end].title(), entity.upper()):
+                names.setdefault(spelling, (kind, entity, gender))
+    if not names:
+        return found
+    longest_first = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
+    starts = [e[0] for e in found]
+    further = []
+    # The s of a genitive may follow.
+    for m in re.finditer(rf"(?<!\w)(?:{longest_first})(?=s?(?!\w))", text):
+        i = bisect_right(starts, m.start())
+        if (i == 0 or found[i - 1][1] <= m.start()) and (i == len(found) or m.end() <= starts[i]):
+            further.append((m.start(), m.end(), *names[m[0]]))
+    return sorted(found + further)
+
+
+def _marked_entities(text: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Entities that their form or the words before them tell."""
     for m in _ENTITY.finditer(text):
         if m["title"]:
             gender = next(g for g, titles in TITLES.items() if m["title"] in titles)

@@ -104,6 +104,21 @@ def test_secrets_and_phones_are_found_in_any_spelling(documents):
         assert list(surrogates.find_entities(plain)) == []
 
 
+def test_later_mentions_of_a_name_are_the_same_person():
+    # The person is made up for the test.
+    text = "Kohls dog barks. Mrs Anna Kohl called (kohl@mail.test). Kohl said ANNA KOHL and Kohlrabi."
+    found = [(text[a:b], kind, entity) for a, b, kind, entity, _ in surrogates.find_entities(text)]
+    assert found == [
+        ("Kohl", "surname", "kohl"),
+        ("Anna", "given", "anna"),
+        ("Kohl", "surname", "kohl"),
+        ("kohl@mail.test", "email", "kohl@mail.test"),
+        ("Kohl", "surname", "kohl"),
+        ("ANNA", "given", "anna"),
+        ("KOHL", "surname", "kohl"),
+    ]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     names = [("given", f"name{i}", "f") for i in range(60)]
     found = surrogates.assign_surrogates(spark.createDataFrame(names, "kind string, entity string, gender string"), b"k").collect()
