@@ -36,7 +36,7 @@ REPEATED_WORDS = 6
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never read.
-SILENT = set("head script style noscript template svg iframe object select option button textarea canvas audio video math".split())
+SILENT = set("head title script style noscript template svg iframe object select option button textarea canvas audio video math".split())
 #: Elements and marks (role, class and id) of what surrounds an article.
 AROUND = set("nav aside footer form dialog menu".split())
 MARKS = set(
@@ -46,6 +46,10 @@ MARKS = set(
     "login search complementary contentinfo toolbar skip".split()
 )
 PAGE_HEADER = {"header", "masthead"}
+#: Marks that a wrapper of the whole page may have too, as the name of its layout.
+LAYOUT = set("sidebar menu nav navbar header footer banner toolbar".split())
+#: Elements that leave the head of a page open.
+IN_HEAD = set("base link meta noscript script style template title".split())
 BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul".split()
@@ -62,6 +66,10 @@ def _marks(attributes: dict[str, str | None]) -> set[str]:
     return found
 
 
+#: Stands for True where only a form or the name of a layout marks what is around an article.
+WRAPPED = 2
+
+
 class Blocks(HTMLParser):
     """Collects (text, in article, marked as surrounding) for each block of a page."""
 
@@ -83,6 +91,8 @@ class Blocks(HTMLParser):
                 self.handle_endtag("p")
         elif tag in ("br", "td", "th"):
             self.text.append(" ")
+        if tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self.handle_endtag("head")
         if tag in VOID:
             return
         if tag == "li" and self.open[-1][0] == "li":
@@ -91,11 +101,16 @@ class Blocks(HTMLParser):
         attributes = dict(attrs)
         marks = _marks(attributes)
         if tag in ("article", "main"):
+            if around == WRAPPED and not article:
+                article, around = WRAPPED, False
             around = around or bool(marks & {"comment", "comments", "related", "sponsored"})
             article = article or not around
         elif tag not in ("html", "body"):
-            around = around or tag in AROUND or bool(marks & MARKS)
-            around = around or (not article and bool(({tag} | marks) & PAGE_HEADER))
+            own = tag in AROUND or bool(marks & MARKS) or (not article and bool(({tag} | marks) & PAGE_HEADER))
+            if own and (tag == "form" or tag not in AROUND | PAGE_HEADER) and not marks & (MARKS | PAGE_HEADER) - LAYOUT:
+                around = around or WRAPPED
+            elif own:
+                around = True
         self.open.append((tag, article, around, silent or tag in SILENT or "hidden" in attributes))
 
     def handle_endtag(self, tag: str) -> None:
@@ -116,7 +131,9 @@ def blocks_of(html: str) -> list[tuple[str, bool, bool]]:
     parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.found
+    # An article in such a wrapper is the page's own, unless another one stands outside.
+    outside = any(article == 1 and not around for _, article, around in parser.found)
+    return [(b, bool(article), bool(around) or (outside and article == WRAPPED)) for b, article, around in parser.found]
 
 
 def repeated_share(streams: list[tuple[int, list[str]]]) -> list[float]:

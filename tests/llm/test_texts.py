@@ -128,6 +128,20 @@ def test_colliding_surrogates_are_drawn_again(spark):
 ARTICLE = "<article><h1>Title &amp; more</h1><p>First <b>line<br>two<p>Second\n  one</p><div class='comments'>Nice!</div></article>"
 
 
+def test_articles_are_found_in_open_heads_forms_and_layouts():
+    article = "<article><p>The whole story</p><form>Vote</form></article>"
+    wrappers = [
+        "<html><head><title>T</title><meta charset=utf-8><body>{}</body></html>",
+        "<head><title>T</title>{}",
+        "<title>T</title><body><form action=/>{}</form></body>",
+        "<body><div class='right-sidebar'>{}</div></body>",
+    ]
+    for wrapper in wrappers:
+        assert pages.main_texts([wrapper.format(article)]) == ["The whole story"]
+    beside = "<div class='sidebar'><article>Another story</article></div><aside><article>Third</article></aside>"
+    assert pages.main_texts([article + beside]) == ["The whole story"]
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     menu = "<nav><a href=/>Home</a></nav><div class='top-ad'>Buy</div><form>Mail <input></form><footer>&copy; us</footer>"
     shell = "<html><head><title>T</title><script>var t='</p>';</script></head><body>{}</body></html>"
