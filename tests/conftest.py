@@ -9,11 +9,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
-
-TABLES = ["search_log", "pending_searches", "feed_lines", "model_scores"]
+from pyspark.sql import functions as F
 
 
 @pytest.fixture(scope="session")
@@ -55,9 +53,13 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="searchlens-test-")
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the project tables of ``folder`` registered as views."""
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
+@pytest.fixture(scope="session")
+def repeated(spark, small) -> str:
+    """The small tables with a fifth of the rows loaded again, in another order and in several files."""
+    folder = tempfile.mkdtemp(prefix="searchlens-repeated-")
+    for name in ("search_log", "pending_searches", "model_scores", "feed_lines"):
+        table = spark.read.parquet(f"{small}/{name}.parquet")
+        if name != "feed_lines":
+            table = table.union(table.where(F.pmod(F.hash(*table.columns), F.lit(5)) == 0))
+        table.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder

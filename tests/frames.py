@@ -1,10 +1,15 @@
-"""Comparison of Spark results with expected results, ignoring row order."""
+"""Expected results from DuckDB, and their comparison with Spark results, ignoring row order."""
 
 from __future__ import annotations
 
+import os
+
+import duckdb
 import numpy as np
 import pandas as pd
 
+TABLES = ["search_log", "pending_searches", "feed_lines", "model_scores"]
+
 
 def _normalize(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
@@ -34,3 +39,12 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rtol: float =
         else:
             ok = x.astype(str) == y.astype(str)
         assert ok.all(), f"column {c}: {int((~ok).sum())} rows differ"
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the project tables of ``folder`` registered as views."""
+    con = duckdb.connect()
+    for t in TABLES:
+        path = f"{folder}/{t}.parquet"
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
+    return con

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
-from conftest import duck
-from frames import assert_same_rows
+from frames import assert_same_rows, duck
 from searchlens.plans import examples, ingest, log_tables, scores, search_stats, series, streams
 from searchlens.plans.sql import expected_sql
 
@@ -90,10 +87,7 @@ def test_job_matches_expected_sql(spark, small, name):
         "search_order_quality",
     ],
 )
-def test_job_matches_expected_sql_on_dirty_tables(spark, data_dir, name):
-    folder = f"{data_dir}/odd"
-    if not os.path.isdir(folder):
-        folder = f"{data_dir}/sf0.01"
-    actual = JOBS[name](spark, folder).toPandas()
-    expected = duck(folder).sql(SQL[name]).df()
+def test_job_matches_expected_sql_on_repeated_rows(spark, repeated, name):
+    actual = JOBS[name](spark, repeated).toPandas()
+    expected = duck(repeated).sql(SQL[name]).df()
     assert_same_rows(actual, expected)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from frames import assert_same_rows
+from frames import assert_same_rows, duck
 from searchlens.operators import features, models, sampling, transforms
 from searchlens.operators.upsert import merge_by_key
 from searchlens.plans import examples, ingest, log_tables, modeling
@@ -192,8 +192,6 @@ def test_saved_sweep_pipelines_score_raw_rows(spark, small, scratch):
 
 
 def test_approximate_medians_stay_within_rank_error(spark, medium):
-    from conftest import duck
-
     approx = log_tables.approx_price_medians_table(spark, medium).toPandas()
     values = duck(medium).sql(
         """

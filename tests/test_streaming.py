@@ -6,8 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from conftest import duck
-from frames import assert_same_rows
+from frames import assert_same_rows, duck
 from searchlens.plans import streams
 from searchlens.plans.ingest import upsert_feed_into_log
 from searchlens.plans.sql import expected_sql
