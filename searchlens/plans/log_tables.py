@@ -20,7 +20,7 @@ from searchlens.operators.medians import (
     price_medians,
 )
 from searchlens.session import shared_folder
-from searchlens.sources.tables import read_search_log
+from searchlens.sources.tables import read_search_log, write_table
 from searchlens.schema import ROW_KEY
 
 
@@ -29,13 +29,6 @@ def distinct_log(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_rows(read_search_log(spark, folder))
 
 
-def write_table(spark: SparkSession, df: DataFrame, name: str, out: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (a fresh shared folder unless ``out``, which must not exist yet) and read it back."""
-    path = out or shared_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def dedupe_search_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the log without exact repeats as a table: one row per search and hotel."""
     return write_table(spark, distinct_log(spark, folder), "dedupe_search_log", out)

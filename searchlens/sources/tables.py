@@ -1,4 +1,4 @@
-"""Readers for the search-log tables stored as Parquet.
+"""Readers for the search-log tables stored as Parquet, and the writer of derived tables.
 
 Each reader takes the folder that holds the tables and selects the documented
 columns, so that column pruning and filters reach the Parquet scan.
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.schema import LOG_COLUMNS, LOG_TYPES, UNLABELED_COLUMNS
+from searchlens.session import shared_folder
 
 MODEL_SCORE_COLUMNS = ["model_id", "srch_id", "prop_id", "score", "prediction", "label"]
 FEED_LINE_COLUMNS = ["file_name", "line_no", "received_at", "line"]
@@ -41,3 +42,10 @@ def read_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of the comma-separated landing files."""
     return spark.read.parquet(table_path(folder, "feed_lines")).select(*FEED_LINE_COLUMNS)
+
+
+def write_table(spark: SparkSession, df: DataFrame, name: str, out: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet (a fresh shared folder unless ``out``, which must not exist yet) and read it back."""
+    path = out or shared_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

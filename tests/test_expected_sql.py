@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_same_rows, duck
-from searchlens.plans import examples, ingest, log_tables, scores, search_stats, series, streams
+from searchlens.plans import examples, history, ingest, log_tables, scores, search_stats, series, streams
 from searchlens.plans.sql import expected_sql
 
 JOBS = {
@@ -56,6 +56,7 @@ JOBS = {
     "destination_series_correlation": search_stats.destination_series_correlation,
     "pending_feature_drift": search_stats.pending_feature_drift,
     "search_order_quality": scores.search_order_quality,
+    "hotel_history_features": history.hotel_history_features,
 }
 
 SQL = expected_sql()
@@ -85,6 +86,7 @@ def test_job_matches_expected_sql(spark, small, name):
         "price_median_drift",
         "pending_feature_drift",
         "search_order_quality",
+        "hotel_history_features",
     ],
 )
 def test_job_matches_expected_sql_on_repeated_rows(spark, repeated, name):
