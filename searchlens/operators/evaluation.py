@@ -12,11 +12,13 @@ areas are trapezoids. A model with no positive label gets 0 for both areas,
 one with no negative label 1.
 
 The running counts behind the points are computed without putting a model's
-rows in one task: rows are counted per ``(model, value)``, values are
-bucketed on a fine logarithmic grid, running counts are taken over the
-buckets of a model (a bounded set), and within a bucket over its few values.
+rows in one task: rows are counted per ``(model, value)``, and the distinct
+values are dealt out in order into cells of about equal size. Spark draws the
+cell borders from the values themselves, so scores that all lie close together
+are spread as well as others. Running counts are taken over the cells of a
+model, as many as there are partitions, and within a cell over its values.
 Since each point's predecessor is the point minus its own counts, no ``lag``
-across buckets is needed.
+across cells is needed.
 """
 
 from __future__ import annotations
@@ -24,9 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlens.operators.medians import value_bucket
-
-EXACT_CURVE_SCALE = 1 << 16
+from searchlens.sources.tables import write_table
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
@@ -112,28 +112,32 @@ def _counts(scores: DataFrame, rank: str, label: str, group: str) -> DataFrame:
     )
 
 
-def curve_areas(
-    scores: DataFrame,
-    rank: str = "score",
-    label: str = "label",
-    group: str = "model_id",
-    scale: int = EXACT_CURVE_SCALE,
-) -> DataFrame:
+def in_cells(points: DataFrame, group: str, value: str = "_v") -> DataFrame:
+    """The points with ``_cell``, written once: within a group, a higher cell holds smaller values only.
+
+    ``points`` has one row per group and value. There are up to
+    ``spark.sql.shuffle.partitions`` cells, fewer where these would be small.
+    """
+    dealt = points.repartitionByRange(group, F.desc(value)).withColumn("_cell", F.spark_partition_id())
+    return write_table(points.sparkSession, dealt, "curve_points")
+
+
+def curve_areas(scores: DataFrame, rank: str = "score", label: str = "label", group: str = "model_id") -> DataFrame:
     """Exact ROC and precision-recall areas per model, ranking by ``rank``."""
-    pts = _counts(scores, rank, label, group).withColumn("_b", value_bucket(F.col("_v"), scale))
-    buckets = pts.groupBy(group, "_b").agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn"))
-    over_buckets = Window.partitionBy(group).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, 0)
+    pts = in_cells(_counts(scores, rank, label, group), group)
+    cells = pts.groupBy(group, "_cell").agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn"))
+    over_cells = Window.partitionBy(group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(group)
-    buckets = buckets.select(
+    cells = cells.select(
         group,
-        "_b",
-        (F.sum("_bp").over(over_buckets) - F.col("_bp")).alias("_tp0"),
-        (F.sum("_bn").over(over_buckets) - F.col("_bn")).alias("_fp0"),
+        "_cell",
+        (F.sum("_bp").over(over_cells) - F.col("_bp")).alias("_tp0"),
+        (F.sum("_bn").over(over_cells) - F.col("_bn")).alias("_fp0"),
         F.sum("_bp").over(whole).alias("_P"),
         F.sum("_bn").over(whole).alias("_N"),
     )
-    within = Window.partitionBy(group, "_b").orderBy(F.desc("_v")).rowsBetween(Window.unboundedPreceding, 0)
-    points = pts.join(buckets, [group, "_b"]).select(
+    within = Window.partitionBy(group, "_cell").orderBy(F.desc("_v")).rowsBetween(Window.unboundedPreceding, 0)
+    points = pts.join(cells, [group, "_cell"]).select(
         group,
         "_pos",
         "_neg",

@@ -33,6 +33,14 @@ from searchlens.session import shared_folder
 from searchlens.sources.sinks import append_prediction_lines, append_table
 from searchlens.sources.tables import read_pending_searches
 
+# How run logs name the algorithms.
+ALGORITHM_NAMES = {
+    "random_forest": "RF",
+    "gradient_boosted_trees": "GBT",
+    "decision_tree": "DT",
+    "logistic_regression": "Logs",
+    "naive_bayes": "NB",
+}
 SWEEP_BINS = (30, 35, 40, 45, 50, 55, 60)
 NODE_COLUMNS = [
     "model_id", "tree_id", "node_id", "left_id", "right_id", "feature", "threshold", "prediction", "impurity", "gain",
@@ -219,6 +227,11 @@ class Setting:
             return f"sweep_{short[self.algo]}_d{self.max_depth}_b{self.max_bins}"
         return {"logistic_regression": "sweep_logistic", "naive_bayes": "sweep_bayes"}[self.algo]
 
+    @property
+    def short_name(self) -> str:
+        """The algorithm's name in run logs."""
+        return ALGORITHM_NAMES[self.algo]
+
     @property
     def is_tree(self) -> bool:
         return self.max_depth is not None
@@ -294,18 +307,19 @@ def run_sweep(
     transform: str = "none",
     grid: list[Setting] | None = None,
     started: float | None = None,
-    parallelism: int = 2,
+    parallelism: int = 1,
     save_models: bool = True,
     feature_names: list[str] | None = None,
     preparation: list | None = None,
 ) -> DataFrame:
     """Fit every setting on ``train``, score ``test`` and return one run-log row per fit.
 
-    Fits run ``parallelism`` at a time from separate threads: each fit is a
-    sequence of small distributed jobs, so running several keeps the cluster
-    busy. ``fit_seconds`` times one fit, waiting for the fits beside it included;
-    ``elapsed_seconds`` runs from the start of the job. With ``preparation`` (fitted stages turning raw log rows
-    into ``features``), each fit is also saved as a whole pipeline under
+    ``fit_seconds`` times one fit and ``elapsed_seconds`` runs from the start
+    of the job. Fits run one after another, so that each is timed alone. Where
+    the times don't matter, ``parallelism`` fits at once, from separate
+    threads, keep the cluster busy: each is a sequence of small distributed
+    jobs. With ``preparation`` (fitted stages turning raw log rows into
+    ``features``), each fit is also saved as a whole pipeline under
     ``pipelines/`` that scores raw rows.
     """
     started = started if started is not None else time.time()
@@ -353,7 +367,7 @@ def run_sweep(
         return (
             run_id,
             target,
-            setting.algo,
+            setting.short_name,
             transform,
             setting.num_trees,
             setting.max_depth,
@@ -402,11 +416,14 @@ def run_sweep(
     return _save(log, f"{run_folder}/run_log_{run_id}")
 
 
-def grid_sweep(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+def grid_sweep(
+    spark: SparkSession, folder: str, run_folder: str | None = None, grid: list[Setting] | None = None
+) -> DataFrame:
     """Every setting of the sweep grid on one split, untransformed features, one row per fit."""
     run = run_folder or shared_folder(spark, "grid_sweep")
     train, test = prepared_sets(spark, folder, run)
-    log = run_sweep(spark, train, test, run, "booking", feature_names=features.engineered_feature_names())
+    names = features.engineered_feature_names()
+    log = run_sweep(spark, train, test, run, "booking", grid=grid, feature_names=names, parallelism=2)
     return log.drop("fit_seconds", "elapsed_seconds")
 
 
@@ -462,7 +479,8 @@ def export_tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """Splits and leaves of every tree model fitted by the booking sweep."""
     run = shared_folder(spark, "tree_sweep")
     train, test = prepared_sets(spark, folder, run)
-    run_sweep(spark, train, test, run, "booking", feature_names=features.engineered_feature_names())
+    names = features.engineered_feature_names()
+    run_sweep(spark, train, test, run, "booking", feature_names=names, parallelism=2)
     return spark.read.parquet(f"{run}/tree_nodes").select(*NODE_COLUMNS)
 
 
