@@ -7,7 +7,21 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.llm import chat, chunks, contamination, language, mixing, pages, quality, sharding, simhash, surrogates
+from searchlens.llm import (
+    chat,
+    chunks,
+    contamination,
+    language,
+    mixing,
+    pages,
+    prefixes,
+    quality,
+    retrieval,
+    rtree,
+    sharding,
+    simhash,
+    surrogates,
+)
 from searchlens.llm.tables import read_table, written
 from searchlens.llm.words import count_words
 
@@ -133,3 +147,32 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_text(read_table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the greatest inner product for every fiftieth one, found exactly among all."""
+    rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = retrieval.top_products(rows, rows.where(F.col("id") % 50 == 0), k=5)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def mine_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and its five best matches of the same label."""
+    rows = embeddings.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    return rtree.hard_negatives(rows, rows.where(F.col("id") % 100 == 0))
+
+
+def shared_beginnings(turns: DataFrame) -> DataFrame:
+    """The tree of first turns that conversations share, and the words saved by storing each node once."""
+    conversations = written(prefixes.sequences(turns), "turn-sequences")
+    nodes = prefixes.prefix_tree(conversations).join(prefixes.member_digests(conversations), "ended", "left")
+    return nodes.select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("members_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
