@@ -39,3 +39,26 @@ def merge_by_key(log: DataFrame, updates: DataFrame, log_is_distinct: bool = Fal
     base = log if log_is_distinct else dedupe_rows(log)
     kept = base.join(winners.select(*ROW_KEY), ROW_KEY, "left_anti").select(*LOG_COLUMNS)
     return kept.unionByName(winners.select(*LOG_COLUMNS))
+
+
+def with_versions(log: DataFrame) -> DataFrame:
+    """The log with empty version columns: every feed row is newer."""
+    stamps = {"received_at": "timestamp_ntz", "file_name": "string", "line_no": "long"}
+    return log.select(*LOG_COLUMNS, *[F.lit(None).cast(stamps[c]).alias(c) for c in VERSION_COLUMNS])
+
+
+def changed_rows(log: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of a log with versions that the updates are about, and the latest version of each of their keys.
+
+    An update older than the logged version leaves the row as it is.
+    """
+    columns = LOG_COLUMNS + VERSION_COLUMNS
+    old = log.join(updates.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi").select(*columns)
+    return old, latest_versions(old.unionByName(updates.select(*columns)))
+
+
+def merge_versions(log: DataFrame, updates: DataFrame) -> DataFrame:
+    """A log with versions (one row per key) after the updates, whatever order they arrive in."""
+    _, latest = changed_rows(log, updates)
+    kept = log.join(updates.select(*ROW_KEY).distinct(), ROW_KEY, "left_anti")
+    return kept.select(*latest.columns).unionByName(latest)

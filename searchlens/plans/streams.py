@@ -27,7 +27,7 @@ def stream_feed_ingest(spark: SparkSession, folder: str, state: str | None = Non
     """Ingest the feed lines as a stream and return the merged log, written as a table."""
     state = state or shared_folder(spark, "feed_stream")
     feed.start_feed_ingest(spark, state=state, source=_source(folder, "feed_lines", source)).awaitTermination()
-    return feed.compact(spark, distinct_log(spark, folder), state)
+    return feed.current_log(spark, distinct_log(spark, folder), state)
 
 
 def stream_weekly_bookings(spark: SparkSession, folder: str, state: str | None = None, source: str | None = None) -> DataFrame:

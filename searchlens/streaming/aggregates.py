@@ -7,8 +7,9 @@ disk, snapshotted to the checkpoint) unless the session names another
 provider; a restarted query keeps the provider its checkpoint recorded.
 Aggregates with few groups (weeks, models) are written whole after every
 micro-batch and read from the latest batch; the per-hotel price histogram,
-which grows with the data, is written in update mode and its current state is
-the latest count of each (hotel, price). Batch outputs go through
+which grows with the data, is written in update mode. Its current state is the
+latest count of each (hotel, price), saved as a snapshot whenever it is asked
+for, so earlier updates are not read again. Batch outputs go through
 ``sources.batches``, so a replayed batch adds an attempt and replaces nothing.
 """
 
@@ -22,7 +23,7 @@ from searchlens.functions.calendar import anchored_week, search_date
 from searchlens.operators.evaluation import predicted_class
 from searchlens.operators.medians import upper_median_from_counts
 from searchlens.schema import ROW_KEY
-from searchlens.sources.batches import latest_committed, read_committed, write_attempt
+from searchlens.sources.batches import latest_committed, next_snapshot, write_attempt
 
 SCORE_KEY = ["model_id", "srch_id", "prop_id"]
 
@@ -96,10 +97,15 @@ def start_hotel_price_histogram(
 
 def hotel_price_medians(spark: SparkSession, state: str) -> DataFrame:
     """Current exact upper median and row count per hotel from the streamed histogram."""
-    table = read_committed(spark, f"{state}/histogram")
-    if table is None:
+
+    def apply(counts: DataFrame | None, updates: DataFrame) -> DataFrame:
+        if counts is not None:
+            updates = updates.unionByName(counts.withColumn("batch_id", F.lit(-1)))
+        return updates.groupBy("prop_id", "value").agg(F.max_by("weight", "batch_id").alias("weight"))
+
+    current = next_snapshot(spark, f"{state}/histogram", f"{state}/histogram_now", None, apply)
+    if current is None:
         raise RuntimeError(f"no micro-batch has been committed under {state}/histogram")
-    current = table.groupBy("prop_id", "value").agg(F.max_by("weight", "batch_id").alias("weight"))
     return upper_median_from_counts(current, ["prop_id"], "value", "weight").select("prop_id", "median", "n")
 
 

@@ -8,26 +8,24 @@ with the same lines; the replay adds a new attempt of batch ``N`` and readers
 use exactly one committed attempt per batch, so no line is lost and none is
 applied twice, and nothing already written is replaced.
 
-The log is kept merge-on-read: the current log is the base table with the
-latest version of every fed key applied (``operators.upsert``), so a version
-that arrives late never overrides a newer one. ``compact`` writes it out as a
-table in a fresh folder. The weekly booking series is maintained as the base series plus the
-corrections of the fed keys, so the full log is aggregated only once.
+The merged log is a snapshot with the version of each row, so a version that
+arrives late never overrides a newer one. The next snapshot is made from the
+last one and the lines since then; the table that the stream started from is
+read once. The weekly booking series is saved with each snapshot and corrected
+by the rows that newer lines change, so the whole log is not aggregated again.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from searchlens.operators.upsert import latest_versions, merge_by_key
+from searchlens.operators.upsert import changed_rows, merge_versions, with_versions
 from searchlens.operators.weekly import with_week
-from searchlens.schema import ROW_KEY
+from searchlens.schema import LOG_COLUMNS
 from searchlens.sources import feed
-from searchlens.sources.batches import latest_committed, read_committed, write_attempt
+from searchlens.sources.batches import last_batch, latest_committed, next_snapshot, read_committed, write_attempt
 
 
 def start_feed_ingest(
@@ -53,62 +51,51 @@ def start_feed_ingest(
     return writer.start()
 
 
-def _lines(spark: SparkSession, state: str) -> DataFrame | None:
-    return read_committed(spark, f"{state}/lines")
-
-
-def ingested_rows(spark: SparkSession, state: str) -> DataFrame | None:
-    """Valid feed rows of every batch written so far."""
-    lines = _lines(spark, state)
+def ingested_rows(spark: SparkSession, state: str, after: int = -1) -> DataFrame | None:
+    """Valid feed rows of every batch later than ``after``."""
+    lines = read_committed(spark, f"{state}/lines", after)
     return None if lines is None else feed.valid_rows(lines)
 
 
 def ingested_quarantine(spark: SparkSession, state: str) -> DataFrame | None:
     """Rejected lines of every batch written so far."""
-    lines = _lines(spark, state)
+    lines = read_committed(spark, f"{state}/lines")
     return None if lines is None else feed.quarantine(lines)
 
 
-def current_log(spark: SparkSession, base: DataFrame, state: str) -> DataFrame:
-    """The base log (one row per key) with the latest fed version of each key applied."""
-    rows = ingested_rows(spark, state)
-    return base if rows is None else merge_by_key(base, rows, log_is_distinct=True)
+def current_log(spark: SparkSession, start: DataFrame, state: str) -> DataFrame:
+    """The log after all lines so far: ``start`` (one row per key) with the latest fed version of each key."""
 
+    def apply(log: DataFrame, lines: DataFrame) -> DataFrame:
+        return merge_versions(log, feed.valid_rows(lines))
 
-def compact(spark: SparkSession, base: DataFrame, state: str) -> DataFrame:
-    """Write the current merged log as a table in a new folder under the state and read it back."""
-    out = f"{state}/log/version={uuid.uuid4().hex}"
-    current_log(spark, base, state).write.parquet(out)
-    return spark.read.parquet(out)
+    log = next_snapshot(spark, f"{state}/lines", f"{state}/log", with_versions(start), apply)
+    covered = last_batch(spark, f"{state}/log")
+    if last_batch(spark, f"{state}/log_weeks") < covered:
+        write_attempt(_weekly_totals(log), f"{state}/log_weeks", covered)
+    return log.select(*LOG_COLUMNS)
 
 
-def base_weekly_bookings(spark: SparkSession, base: DataFrame, state: str) -> DataFrame:
-    """Bookings and rows per week of the base log, written once under the state folder."""
-    path = f"{state}/base_weekly_bookings"
-    saved = latest_committed(spark, path)
-    if saved is None:
-        weekly = with_week(base).groupBy("week").agg(
-            F.sum(F.col("booking_bool").cast("long")).alias("bookings"), F.count(F.lit(1)).alias("rows")
-        )
-        write_attempt(weekly, path, 0)
-        saved = latest_committed(spark, path)
-    return saved
+def _weekly_totals(log: DataFrame, sign: int = 1) -> DataFrame:
+    """Bookings and rows per week, negative for rows that go."""
+    return with_week(log).groupBy("week").agg(
+        (sign * F.sum(F.col("booking_bool").cast("long"))).alias("bookings"), (sign * F.count(F.lit(1))).alias("rows")
+    )
 
 
-def current_weekly_bookings(spark: SparkSession, base: DataFrame, state: str) -> DataFrame:
-    """Weekly bookings of the merged log: base series minus replaced rows plus their new versions."""
-    totals = base_weekly_bookings(spark, base, state)
-    rows = ingested_rows(spark, state)
+def current_weekly_bookings(spark: SparkSession, start: DataFrame, state: str) -> DataFrame:
+    """Weekly bookings of the log after all lines so far: those of the last snapshot, corrected by newer lines."""
+    covered = last_batch(spark, f"{state}/log_weeks")
+    if covered < 0:
+        log = with_versions(start)
+        totals = _weekly_totals(log)
+    else:
+        log = read_committed(spark, f"{state}/log", after=covered - 1).where(F.col("batch_id") == covered)
+        totals = latest_committed(spark, f"{state}/log_weeks")
+    rows = ingested_rows(spark, state, after=covered)
     if rows is not None:
-        winners = latest_versions(rows)
-        replaced = base.join(winners.select(*ROW_KEY), ROW_KEY, "left_semi")
-        added = with_week(winners).select(
-            "week", F.col("booking_bool").cast("long").alias("bookings"), F.lit(1).cast("long").alias("rows")
-        )
-        removed = with_week(replaced).select(
-            "week", (-F.col("booking_bool").cast("long")).alias("bookings"), F.lit(-1).cast("long").alias("rows")
-        )
-        totals = totals.unionByName(added).unionByName(removed)
+        old, latest = changed_rows(log, rows)
+        totals = totals.unionByName(_weekly_totals(latest)).unionByName(_weekly_totals(old, -1))
     summed = totals.groupBy("week").agg(F.sum("bookings").alias("value"), F.sum("rows").alias("rows"))
     return summed.where(F.col("week").isNotNull() & (F.col("rows") > 0)).select(
         "week", F.col("value").cast("long").alias("value")

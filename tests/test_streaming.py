@@ -42,6 +42,34 @@ def test_feed_stream_survives_restart_and_redelivery(spark, medium, scratch):
     assert_same_rows(weekly, duck(medium).sql(expected_sql()["stream_weekly_bookings"]).df())
 
 
+def test_next_run_starts_from_the_last_snapshot(spark, small, scratch):
+    lines = spark.read.parquet(f"{small}/feed_lines.parquet")
+    landing, state, empty = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/empty"
+    # The newest lines first, so that the second run brings versions that must not win.
+    received = F.unix_seconds(F.col("received_at").cast("timestamp"))
+    newer = received > lines.select(F.median(received)).first()[0]
+    lines.where(newer).write.parquet(f"{landing}/first")
+    streams.stream_feed_ingest(spark, small, state=state, source=f"{landing}/*")
+    # From now on the table that the stream started from has no rows.
+    spark.read.parquet(f"{small}/search_log.parquet").limit(0).write.parquet(f"{empty}/search_log.parquet")
+    lines.where(~newer).write.parquet(f"{landing}/second")
+    sql = expected_sql()
+    weekly = streams.stream_weekly_bookings(spark, empty, state=state, source=f"{landing}/*").toPandas()
+    assert_same_rows(weekly, duck(small).sql(sql["stream_weekly_bookings"]).df())
+    merged = streams.stream_feed_ingest(spark, empty, state=state, source=f"{landing}/*").toPandas()
+    assert_same_rows(merged, duck(small).sql(sql["upsert_feed_into_log"]).df())
+    weekly = streams.stream_weekly_bookings(spark, empty, state=state, source=f"{landing}/*").toPandas()
+    assert_same_rows(weekly, duck(small).sql(sql["stream_weekly_bookings"]).df())
+
+
+def test_hotel_medians_go_on_from_saved_counts(spark, small, scratch):
+    log = spark.read.parquet(f"{small}/search_log.parquet")
+    for i, part in enumerate(_stage(spark, log, scratch, 2, reverse=False)):
+        part.write.parquet(f"{scratch}/log/part{i}")
+        got = streams.stream_hotel_price_medians(spark, small, state=f"{scratch}/m", source=f"{scratch}/log/*").toPandas()
+    assert_same_rows(got, duck(small).sql(expected_sql()["stream_hotel_price_medians"]).df())
+
+
 def test_log_streams_count_late_repeats_once(spark, small, scratch):
     log = spark.read.parquet(f"{small}/search_log.parquet")
     landing = f"{scratch}/log"
