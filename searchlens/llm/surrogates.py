@@ -3,7 +3,7 @@
 Each distinct entity gets one surrogate, drawn with a secret key, so all its
 mentions stay recognisably the same person, phone or account. Surrogates keep
 the script, case, length and punctuation of what they replace; given names keep
-their gender, card numbers their check digit. A surrogate that equals another
+their gender, card and account numbers their check digits. A surrogate that equals another
 one, or any entity that really occurs, is drawn again, so different entities
 stay different over the whole corpus.
 
@@ -50,12 +50,23 @@ SYLLABLES = {
     "cyrillic": "бел вол гор дан кор лин мар нов пет рос сол тар".split(),
 }
 
+#: Words after which people say their own name.
+INTRODUCTIONS = ["my name is", "mein Name ist", "ich heiße", "je m'appelle", "mon nom est", "me llamo", "mi nombre es", "меня зовут"]
+#: Words that start a sentence and are not names: a title may end the sentence before.
+SENTENCE_STARTS = set(
+    "he she it they we you the this that these those there then but and so when if as in on at his her their my our "
+    "what who how why where after before also however yes no not er sie es wir ihr ich der die das dann aber und wenn "
+    "il elle ils elles nous vous je un une mais et quand él ella ellos ellas nosotros yo pero cuando "
+    "он она они мы вы но когда это".split()
+)
+
 _TITLE = "|".join(t for group in TITLES.values() for t in group)
+_INTRODUCTION = "|".join(INTRODUCTIONS)
 #: What stands before a secret, in any case.
 _SECRET = r"(?i:token|secret|password|passwd|api[_-]?key|key)[\"']?\s*[=:]"
 
 #: A quick sign that a text may hold an entity; texts without it are not searched.
-CLUE = rf"[0-9@]|(?<!\w)(?:{_TITLE})(?!\w)|{_SECRET}"
+CLUE = rf"[0-9@]|(?<!\w)(?:{_TITLE})(?!\w)|{_SECRET}|(?iu:{_INTRODUCTION})"
 
 #: Phone numbers in short groups, with a country code, or with a leading zero. Other
 #: digits in one piece may be any number, unless a word before them tells.
@@ -66,14 +77,15 @@ _PHONE = (
     r"|(?<![.,])(?:0\d{1,5}[ /-]?|\(0\d{1,5}\)[ /-]?)\d{4,9}"
 )
 _ENTITY = re.compile(
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"(?<![\w.+-])(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     rf"|{_SECRET}\s*[\"']?(?P<secret>[\w+/.=-]{{8,}})"
     r"|(?<!\w)(?P<hex>[0-9a-fA-F]{32,128})(?!\w)"
     r"|(?<![\w.])(?P<ip>(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3})(?![\w]|\.\d)"
+    r"|(?<!\w)(?P<account>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
     rf"|(?<!\w)(?P<phone>{_PHONE})(?!\w)"
     r"|\b(?i:tel|telefon|phone|call|mobile|fax)\b\W{1,3}(?P<line>\d{9,12})(?!\w)"
-    rf"|\b(?P<title>{_TITLE})\b\.?\s+(?P<name>[^\W\d_a-z]\w+(?:[ -][^\W\d_a-z]\w+){{0,2}})"
+    rf"|\b(?:(?P<title>{_TITLE})\b\.?|(?i:{_INTRODUCTION}))\s+(?P<name>[^\W\d_a-z]\w+(?:[ -][^\W\d_a-z]\w+){{0,2}})"
 )
 
 
@@ -84,7 +96,7 @@ def _phone_like(text: str) -> bool:
 def find_entities(text: str) -> list[tuple[int, int, str, str, str]]:
     """(start, end, kind, entity, gender) in order; equal entities are equal whatever their spelling.
 
-    Names are told by a form of address; all other mentions of them in the text count too.
+    Names are told by a form of address or an introduction; all other mentions of them in the text count too.
     """
     found = list(_marked_entities(text))
     names: dict[str, tuple[str, str, str]] = {}
@@ -108,11 +120,12 @@ def find_entities(text: str) -> list[tuple[int, int, str, str, str]]:
 def _marked_entities(text: str) -> Iterator[tuple[int, int, str, str, str]]:
     """Entities that their form or the words before them tell."""
     for m in _ENTITY.finditer(text):
-        if m["title"]:
-            gender = next(g for g, titles in TITLES.items() if m["title"] in titles)
+        if m["name"]:
+            gender = next((g for g, titles in TITLES.items() if m["title"] in titles), "")
             words = list(re.finditer(r"[^\s-]+", m["name"]))
+            words = words[: next((i for i, w in enumerate(words) if w[0].lower() in SENTENCE_STARTS), None)]
             for i, word in enumerate(words):
-                kind = "surname" if i == len(words) - 1 else "given"
+                kind = "surname" if i == len(words) - 1 and (i or m["title"]) else "given"
                 at = m.start("name") + word.start()
                 yield at, at + len(word[0]), kind, word[0].lower(), gender if kind == "given" else ""
             continue
@@ -124,6 +137,10 @@ def _marked_entities(text: str) -> Iterator[tuple[int, int, str, str, str]]:
             kind, value = "phone", re.sub(r"\D", "", value)[-10:]
         elif kind == "card":
             value = re.sub(r"\D", "", value)
+        elif kind == "account":
+            value = value.replace(" ", "")
+            if _account_check(value[:2], value[4:]) != value[2:4]:
+                continue
         elif kind == "email":
             value = value.lower()
         elif kind == "hex":
@@ -166,6 +183,11 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _account_check(country: str, number: str) -> str:
+    """The two check digits of an international bank account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in f'{number}{country}00')) % 97:02d}"
+
+
 def surrogate(key: bytes, kind: str, entity: str, gender: str, attempt: int) -> str:
     """The replacement that the key gives an entity; further attempts give others."""
     draw = Draw(key, kind, entity, str(attempt))
@@ -183,6 +205,9 @@ def surrogate(key: bytes, kind: str, entity: str, gender: str, attempt: int) ->
     if kind == "card":
         digits = entity[0] + _same_shape(entity[1:-1], draw)
         return digits + (_check_digit(digits) if _check_digit(entity[:-1]) == entity[-1] else str(draw.below(10)))
+    if kind == "account":
+        number = _same_shape(entity[4:], draw)
+        return entity[:2] + _account_check(entity[:2], number) + number
     if kind == "phone" and entity[0] == "0":
         return "0" + _same_shape(entity[1:], draw)
     return _same_shape(entity, draw)
@@ -195,6 +220,9 @@ def _fit(kind: str, original: str, new: str) -> str:
         for c in reversed(original):
             out.append(digits.pop() if c.isdigit() and digits else c)
         return "".join(reversed(out))
+    if kind == "account":
+        signs = iter(new)
+        return "".join(c if c == " " else next(signs) for c in original)
     if kind in ("given", "surname"):
         return new.upper() if original.isupper() and len(original) > 1 else new.title()
     return new

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -119,6 +120,32 @@ def test_later_mentions_of_a_name_are_the_same_person():
     ]
 
 
+def test_a_title_may_end_a_sentence():
+    text = "I went to see the Dr. He said I should rest. He was kind."
+    assert surrogates.find_entities(text) == []
+    named = "We met Mrs Anna Kohl. She left. Dr. Weber. They waited for Weber."
+    assert [named[a:b] for a, b, *_ in surrogates.find_entities(named)] == ["Anna", "Kohl", "Weber", "Weber"]
+
+
+def test_introduced_names_and_accounts(documents):
+    # The person and the account are made up for the test; the account number is a public example.
+    texts = ["Hello, my name is John Smith. Yours, John", "Pay to GB82 WEST 1234 5698 7654 32 today", "Part AB12 3456 7890 1234 fits"]
+    new = [r.text for r in sorted(surrogates.replace_entities(documents(enumerate(texts)), b"key").collect())]
+    given = new[0].split()[4]
+    assert "John" not in new[0] and "Smith" not in new[0] and new[0].endswith(f"Yours, {given}")
+    account = new[1].removeprefix("Pay to ").removesuffix(" today")
+    assert account != texts[1][7:-6] and [len(x) for x in account.split()] == [4, 4, 4, 4, 4, 2]
+    found = [e for e in surrogates.find_entities(new[1]) if e[2] == "account"]
+    assert len(found) == 1 and found[0][3].startswith("GB")
+
+
+def test_long_texts_without_spaces_take_linear_time():
+    start = time.process_time()
+    for text in ("a" * 1_000_000, "a.b-" * 250_000, "A1" * 500_000, "7" * 1_000_000, "Dr" * 500_000):
+        assert surrogates.find_entities(text) == []
+    assert time.process_time() - start < 10
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     names = [("given", f"name{i}", "f") for i in range(60)]
     found = surrogates.assign_surrogates(spark.createDataFrame(names, "kind string, entity string, gender string"), b"k").collect()
