@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from searchlens.llm import mixing, quality, sharding
@@ -67,6 +68,17 @@ def test_mix_fills_targets_and_caps_small_sources(documents):
     assert sorted(map(str, found)) == sorted(map(str, mix(documents(rows))))
 
 
+def test_sources_of_few_documents_come_near_their_targets(documents):
+    sizes = {"a": [700, 650, 400, 190, 90, 60, 30, 8], "b": [600, 500, 260, 130, 60, 33, 16, 8, 4, 2], "c": [3000, 10, 9]}
+    rows = [(100 * k + i, "w " * n, None, source) for k, (source, ns) in enumerate(sizes.items()) for i, n in enumerate(ns)]
+    found = mix(documents(rows + rows[2:3]))
+    for source in "ab":
+        mine = [r for r in found if r.source == source]
+        taken = sum(r.repeats * len(r.text.split()) for r in mine)
+        assert taken == pytest.approx(mine[0].target, rel=0.03)
+        assert max(r.repeats for r in mine) <= 2
+
+
 def test_mix_of_nothing_is_empty(documents):
     assert mix(documents([])) == []
 
