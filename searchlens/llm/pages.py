@@ -19,6 +19,7 @@ page; an empty table gives no rows.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -36,7 +37,7 @@ REPEATED_WORDS = 6
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never read.
-SILENT = set("head title script style noscript template svg iframe object select option button textarea canvas audio video math".split())
+SILENT = set("head title script style noscript template svg iframe object select option button textarea canvas audio video".split())
 #: Elements and marks (role, class and id) of what surrounds an article.
 AROUND = set("nav aside footer form dialog menu".split())
 MARKS = set(
@@ -78,6 +79,7 @@ class Blocks(HTMLParser):
         self.found: list[tuple[str, bool, bool]] = []
         self.text: list[str] = []
         self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        self.names: Counter[str] = Counter()  # of the open elements
 
     def flush(self) -> None:
         if words := " ".join("".join(self.text).split()):
@@ -87,16 +89,15 @@ class Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
-            if any(x[0] == "p" for x in self.open):
-                self.handle_endtag("p")
+            self.close_last("p")
         elif tag in ("br", "td", "th"):
             self.text.append(" ")
         if tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
-            self.handle_endtag("head")
+            self.close_last("head")
         if tag in VOID:
             return
         if tag == "li" and self.open[-1][0] == "li":
-            self.open.pop()
+            self.close_last("li")
         _, article, around, silent = self.open[-1]
         attributes = dict(attrs)
         marks = _marks(attributes)
@@ -112,13 +113,19 @@ class Blocks(HTMLParser):
             elif own:
                 around = True
         self.open.append((tag, article, around, silent or tag in SILENT or "hidden" in attributes))
+        self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
+        self.close_last(tag)
+
+    def close_last(self, tag: str) -> None:
+        """Close the innermost element of this name, if any is open, and those inside it."""
+        while self.names[tag]:
+            name = self.open.pop()[0]
+            self.names[name] -= 1
+            if name == tag:
                 break
 
     def handle_data(self, data: str) -> None:
@@ -128,6 +135,10 @@ class Blocks(HTMLParser):
 
 def blocks_of(html: str) -> list[tuple[str, bool, bool]]:
     parser = Blocks()
+    # A tag that never ends is not text; the parser would read on to the end for each of them.
+    complete = html.rfind(">") + 1
+    if unfinished := re.compile("<[a-zA-Z/!?]").search(html, complete):
+        html = html[: unfinished.start()]
     parser.feed(html)
     parser.close()
     parser.flush()

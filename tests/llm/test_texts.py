@@ -169,6 +169,14 @@ def test_articles_are_found_in_open_heads_forms_and_layouts():
     assert pages.main_texts([article + beside]) == ["The whole story"]
 
 
+def test_odd_markup_takes_linear_time():
+    start = time.process_time()
+    deep = "<div>" * 50_000 + "inside" + "</div></b>" * 50_000
+    assert pages.main_texts([deep, "<p>text " + "<a " * 200_000, "<p>a < b"]) == ["inside", "text", "a < b"]
+    assert time.process_time() - start < 20
+    assert pages.main_texts(["<article><p>The formula <math><mi>x</mi></math> holds</article>"]) == ["The formula x holds"]
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     menu = "<nav><a href=/>Home</a></nav><div class='top-ad'>Buy</div><form>Mail <input></form><footer>&copy; us</footer>"
     shell = "<html><head><title>T</title><script>var t='</p>';</script></head><body>{}</body></html>"
