@@ -1,39 +1,52 @@
 """The main text of web pages, told from boilerplate by suffix arrays per host.
 
-The pages of a host are read together. Their text outside articles is joined
-into one stream of words; in its suffix array, word runs that occur on several
-pages stand next to each other. Blocks that such runs cover are boilerplate,
-what is left is unique to its page. Markup is checked last: blocks marked as
-menu, advert, form and the like go even where they are unique, and a page with
-an article element is that article. Text inside an article is never taken for
-boilerplate, as articles are syndicated and quote licences.
+The pages of a host are read together. Their text is joined into one stream of
+words; in its suffix array, word runs that occur on several pages stand next to
+each other. What these runs cover is boilerplate, what is left is unique to its
+page. Markup is checked last: blocks marked as menu, advert, form and the like
+go even where they are unique, and a page with an article element is that
+article.
 
-A host is read in parts of bounded size, so a large host is spread over many
-tasks; what a site repeats it repeats in every part.
+How common a run must be depends on where it stands. Outside articles, a tenth
+of the host's pages is enough. Articles quote licences and each other, so text
+in them is a site's notice only if at least half of the pages have it; an
+article that would lose most of its words is a copy of others and stays whole.
+
+A large host is read in parts of bounded size. A run that is common on a host
+is common in one of its parts at least, so each part names its own common runs,
+which are then counted over all pages. The result does not depend on the parts.
 
 Defined cases: null and empty html give an empty text; pages without a url form
-a host of their own; repeated rows are kept and, outside articles, count as one
-page; an empty table gives no rows.
+a host of their own; repeated rows are kept, and pages of equal text count as
+one; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh64_intdigest
 
+from searchlens.llm.arrow import pieces, with_columns
 from searchlens.llm.suffixes import suffix_array
 from searchlens.llm.tables import written
 
-#: Html of one part of a host.
-PART_BYTES = 4_000_000
+#: Text of one part of a host.
+PART_BYTES = 2_000_000
 #: Words in a row that must occur on several pages to be boilerplate.
 REPEATED_WORDS = 6
+#: Share and least number of a host's pages that have a run of boilerplate, outside articles and in them.
+OUTSIDE_SHARE, OUTSIDE_PAGES = 0.1, 2
+ARTICLE_SHARE, ARTICLE_PAGES = 0.5, 5
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never read.
@@ -147,60 +160,133 @@ def blocks_of(html: str) -> list[tuple[str, bool, bool]]:
     return [(b, bool(article), bool(around) or (outside and article == WRAPPED)) for b, article, around in parser.found]
 
 
-def repeated_share(streams: list[tuple[int, list[str]]]) -> list[float]:
-    """For each (page, words), the share of the words in runs that other pages have too."""
-    numbers: dict[str, int] = {}
-    flat, page_of = [], []
-    for page, words in streams:
-        flat += [numbers.setdefault(w, len(numbers) + 1) for w in words] + [0]
-        page_of += [page] * (len(words) + 1)
-    if not flat:
-        return []
-    places, keys = suffix_array(np.array(flat, dtype=np.uint32), REPEATED_WORDS, REPEATED_WORDS)
-    covered = np.zeros(len(flat) + 1, dtype=np.int64)
-    if len(places):
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        pages = np.array(page_of)[places]
-        shared = np.minimum.reduceat(pages, starts) < np.maximum.reduceat(pages, starts)
-        hit = places[np.repeat(shared, np.diff(np.append(starts, len(places))))]
-        np.add.at(covered, hit, 1)
-        np.add.at(covered, hit + REPEATED_WORDS, -1)
-    inside = np.append(0, np.cumsum(np.cumsum(covered) > 0))
-    ends = np.cumsum([len(words) + 1 for _, words in streams])
-    return [(inside[e - 1] - inside[e - 1 - len(w)]) / max(1, len(w)) for e, (_, w) in zip(ends, streams, strict=True)]
-
-
-def main_texts(pages: list[str]) -> list[str]:
-    """The main text of each of a host's pages."""
-    parsed = [blocks_of(p) for p in pages]
-    # Equal pages share a number, so that a copy does not make its page boilerplate.
-    number = {html: i for i, html in enumerate(pages)}
-    outside = [(i, k) for i, blocks in enumerate(parsed) for k, (_, article, _) in enumerate(blocks) if not article]
-    shares = repeated_share([(number[pages[i]], parsed[i][k][0].split()) for i, k in outside])
-    boilerplate = {at for at, share in zip(outside, shares, strict=True) if share >= 0.5}
-    texts = []
-    for i, blocks in enumerate(parsed):
-        kept = [(b, article) for k, (b, article, around) in enumerate(blocks) if (i, k) not in boilerplate and not around]
-        has_article = any(article for _, article in kept)
-        texts.append("\n\n".join(b for b, article in kept if article or not has_article))
-    return texts
-
-
-def extract_text(pages: DataFrame, url: str = "url", html: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
+def run_hashes(words: list[str]) -> np.ndarray:
+    """A hash of the ``REPEATED_WORDS`` words from each place on, where so many follow."""
+    hashes = np.array([xxh64_intdigest(w) for w in words], dtype=np.uint64)
+    found = np.zeros(max(0, len(words) - REPEATED_WORDS + 1), dtype=np.uint64)
+    for i in range(REPEATED_WORDS if len(found) else 0):
+        found = found * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + len(found)]
+    return found.view(np.int64)
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a page's lines; a line feed of its own stands between two lines."""
+    return text.replace("\n", " \n ").split(" ")
+
+
+def common_runs(texts: list[str], least: float) -> np.ndarray:
+    """Hashes of the runs that at least so many of the texts have."""
+    numbers = {"\n": 0}
+    words = [w for text in texts for w in [*words_of(text), "\n"]]
+    flat = np.array([numbers.setdefault(w, len(numbers)) for w in words], dtype=np.uint32)
+    page_of = np.repeat(np.arange(len(texts)), [len(words_of(t)) + 1 for t in texts])
+    places, keys = suffix_array(flat, REPEATED_WORDS, REPEATED_WORDS)
+    if not len(places):
+        return np.zeros(0, dtype=np.int64)
+    # Equal runs stand together, in the order of their pages.
+    new_run = np.append(True, keys[1:] != keys[:-1])
+    new_page = new_run | np.append(True, np.diff(page_of[places]) != 0)
+    starts = np.flatnonzero(new_run)
+    common = starts[np.add.reduceat(new_page.astype(np.int64), starts) >= least]
+    return run_hashes(words)[places[common]]
+
+
+def main_text(blocks: list[tuple[str, bool, bool]], outside: np.ndarray | None = None, inside: np.ndarray | None = None) -> str:
+    """The main text of a page, given its host's common runs outside articles and in them."""
+    boilerplate = [False] * len(blocks)
+    if outside is not None and len(outside) and blocks:
+        lengths = np.array([b.count(" ") + 1 for b, *_ in blocks])
+        starts = np.append(0, np.cumsum(lengths + 1)[:-1])
+        runs = run_hashes(words_of("\n".join(b for b, *_ in blocks)))
+        in_article = np.array([article for _, article, _ in blocks])
+        repeated = np.zeros(len(blocks), dtype=bool)
+        for known, where in ((outside, ~in_article), (inside, in_article)):
+            hits = np.isin(runs, known)
+            if hits.any():
+                covered = np.append(np.convolve(hits, np.ones(REPEATED_WORDS)) > 0, False)
+                repeated |= where & (2 * np.add.reduceat(covered, starts, dtype=np.int64) >= lengths)
+        if 2 * lengths[repeated & in_article].sum() > lengths[in_article].sum():
+            repeated &= ~in_article
+        boilerplate = repeated.tolist()
+    kept = [(b, article) for (b, article, around), gone in zip(blocks, boilerplate, strict=True) if not gone and not around]
+    has_article = any(article for _, article in kept)
+    return "\n\n".join(b for b, article in kept if article or not has_article)
+
+
+BLOCK = pa.struct([("text", pa.string()), ("article", pa.bool_()), ("around", pa.bool_())])
+
+
+def _add_blocks(pages: DataFrame, html: str, keep: list[str]) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in pieces(batches, html):
+            found = [[dict(zip(("text", "article", "around"), b, strict=True)) for b in blocks_of(t.decode())] for t in texts]
+            yield with_columns(batch, keep, {"_blocks": pa.array(found, pa.list_(BLOCK))})
+
+    blocks = T.StructField("_blocks", from_arrow_type(pa.list_(BLOCK)))
+    return pages.select(*dict.fromkeys([*keep, html])).mapInArrow(run, T.StructType([*[pages.schema[c] for c in keep], blocks]))
+
+
+def _runs_of_hosts(parsed: DataFrame, part_bytes: int) -> DataFrame:
+    """(_host, _outside, _inside): hashes of each host's common runs.
+
+    A host has few of them: at most ten times the words of an average page.
+    """
+    text = F.array_join(F.col("_blocks.text"), "\n").alias("_text")
+    texts = written(parsed.select("_host", text).where("_text <> ''").distinct(), "host-texts")
+    sizes = texts.groupBy("_host").agg(F.count("*").alias("_pages"), F.sum(F.octet_length("_text")).alias("_bytes"))
+    sizes = written(sizes.where(F.col("_pages") >= OUTSIDE_PAGES), "host-sizes")
+    parts = F.ceil(F.col("_bytes") / part_bytes)
+    # One key of host and part, so that the parts of a host are dealt out apart.
+    dealt = texts.join(sizes, "_host").select(
+        "_host", "_text", (parts == 1).alias("_whole"), F.concat_ws(" ", "_host", F.pmod(F.xxhash64("_text"), parts)).alias("_part")
+    )
+
+    def name_common(table: pa.Table) -> pa.Table:
+        least = max(OUTSIDE_SHARE * table.num_rows, OUTSIDE_PAGES if table["_whole"][0].as_py() else 1)
+        runs = common_runs(table["_text"].to_pylist(), least)
+        return pa.table({"_host": pa.array([table["_host"][0].as_py()] * len(runs), pa.string()), "run": pa.array(runs)})
+
+    named = dealt.groupBy("_part").applyInArrow(name_common, "_host string, run long")
+    known = written(named.groupBy("_host").agg(F.collect_set("run").alias("_known")), "named-runs")
+
+    def find_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for host, text, runs in zip(*batch.columns, strict=True):
+                found = np.intersect1d(run_hashes(words_of(text.as_py())), runs.values.to_numpy())
+                yield pa.record_batch({"_host": pa.array([host.as_py()] * len(found), pa.string()), "run": pa.array(found)})
+
+    found = texts.join(known, "_host").select("_host", "_text", "_known").mapInArrow(find_known, "_host string, run long")
+    counted = found.groupBy("_host", "run").count().join(sizes, "_host")
+
+    def common(share: float, least: int) -> Column:
+        return F.collect_list(F.when(F.col("count") >= F.greatest(share * F.col("_pages"), F.lit(least)), F.col("run")))
+
+    return counted.groupBy("_host").agg(
+        common(OUTSIDE_SHARE, OUTSIDE_PAGES).alias("_outside"), common(ARTICLE_SHARE, ARTICLE_PAGES).alias("_inside")
+    )
+
+
+def extract_text(
+    pages: DataFrame,
+    url: str = "url",
+    html: str = "html",
+    keep: tuple[str, ...] = ("page_id", "url"),
+    part_bytes: int = PART_BYTES,
+) -> DataFrame:
     """(keep, text, n_chars): the main text of every page and its length in code points."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\w+://([^/?#]*)", 1))
-    named = pages.select(*keep, html, host.alias("_host"))
-    size = F.sum(F.octet_length(F.coalesce(F.col(html), F.lit(""))))
-    large = named.groupBy("_host").agg(size.alias("_size")).where(F.col("_size") > PART_BYTES)
-    parts = F.ceil(F.coalesce(F.col("_size"), F.lit(1)) / PART_BYTES)
-    dealt = named.join(written(large, "large-hosts"), "_host", "left")
-    # One key of host and part, so that the parts of a host are dealt out apart.
-    dealt = dealt.withColumn("_part", F.concat_ws(" ", "_host", F.pmod(F.xxhash64(*keep), parts).cast("long")))
+    parsed = written(_add_blocks(pages.withColumn("_host", host), html, [*keep, "_host"]), "page-blocks")
+    runs = written(_runs_of_hosts(parsed, part_bytes), "host-runs")
 
-    def run(table: pa.Table) -> pa.Table:
-        texts = main_texts([x or "" for x in table[html].to_pylist()])
-        lengths = pa.array([len(t) for t in texts], pa.int64())
-        return table.select(list(keep)).append_column("text", pa.array(texts, pa.string())).append_column("n_chars", lengths)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for blocks, *known in zip(*[batch[c] for c in ("_blocks", "_outside", "_inside")], strict=True):
+                outside, inside = (k.values.to_numpy() if k.is_valid else None for k in known)
+                found.append(main_text([tuple(b.values()) for b in blocks.as_py()], outside, inside))
+            lengths = pa.array([len(t) for t in found], pa.int64())
+            yield with_columns(batch, list(keep), {"text": pa.array(found, pa.string()), "n_chars": lengths})
 
-    schema = ", ".join(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in keep) + ", text string, n_chars long"
-    return dealt.drop("_host", "_size").groupBy("_part").applyInArrow(run, schema)
+    results = [T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())]
+    schema = T.StructType([*[pages.schema[c] for c in keep], *results])
+    return parsed.join(runs, "_host", "left").drop("_host").mapInArrow(run, schema)

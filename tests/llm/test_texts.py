@@ -155,6 +155,10 @@ def test_colliding_surrogates_are_drawn_again(spark):
 ARTICLE = "<article><h1>Title &amp; more</h1><p>First <b>line<br>two<p>Second\n  one</p><div class='comments'>Nice!</div></article>"
 
 
+def _text_of(html):
+    return pages.main_text(pages.blocks_of(html))
+
+
 def test_articles_are_found_in_open_heads_forms_and_layouts():
     article = "<article><p>The whole story</p><form>Vote</form></article>"
     wrappers = [
@@ -164,17 +168,17 @@ def test_articles_are_found_in_open_heads_forms_and_layouts():
         "<body><div class='right-sidebar'>{}</div></body>",
     ]
     for wrapper in wrappers:
-        assert pages.main_texts([wrapper.format(article)]) == ["The whole story"]
+        assert _text_of(wrapper.format(article)) == "The whole story"
     beside = "<div class='sidebar'><article>Another story</article></div><aside><article>Third</article></aside>"
-    assert pages.main_texts([article + beside]) == ["The whole story"]
+    assert _text_of(article + beside) == "The whole story"
 
 
 def test_odd_markup_takes_linear_time():
     start = time.process_time()
     deep = "<div>" * 50_000 + "inside" + "</div></b>" * 50_000
-    assert pages.main_texts([deep, "<p>text " + "<a " * 200_000, "<p>a < b"]) == ["inside", "text", "a < b"]
+    assert [_text_of(x) for x in (deep, "<p>text " + "<a " * 200_000, "<p>a < b")] == ["inside", "text", "a < b"]
     assert time.process_time() - start < 20
-    assert pages.main_texts(["<article><p>The formula <math><mi>x</mi></math> holds</article>"]) == ["The formula x holds"]
+    assert _text_of("<article><p>The formula <math><mi>x</mi></math> holds</article>") == "The formula x holds"
 
 
 def test_main_text_leaves_out_what_surrounds_it(spark):
@@ -200,3 +204,24 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
         5: "",
     }
     assert all(r.n_chars == len(r.text) for r in found)
+
+
+def test_repetition_decides_alike_in_one_part_and_in_many(spark):
+    rng = random.Random(5)
+    story = [[" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(3)] for _ in range(40)]
+    notice = "We store small files on your machine to count visits"
+    licence = "You may copy this text if you name the people who wrote it"
+    menu = "All stories of the week and of the month before"
+    rows, expected = [], {}
+    for i, blocks in enumerate(story):
+        own = story[0] if i % 4 == 0 else blocks
+        quoted = [*own, licence] if i % 4 == 1 else own
+        body = "".join(f"<p>{b}</p>" for b in quoted)
+        # Every other page has no article element, so that only repetition tells its menu from its text.
+        page = f"<main><p>{notice}</p>{body}</main>" if i % 2 else f"<div>{menu}</div><div>{body}</div>"
+        rows.append((i, f"http://a.test/{i}", page))
+        expected[i] = "\n\n".join(quoted)
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for part_bytes in (pages.PART_BYTES, 600):
+        assert {r.page_id: r.text for r in pages.extract_text(table, part_bytes=part_bytes).collect()} == expected
+    assert pages.extract_text(table.limit(0)).count() == 0
