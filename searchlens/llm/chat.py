@@ -1,9 +1,10 @@
 """Conversations of several layouts as canonical turns, and as one marked text.
 
-``LAYOUTS`` maps fingerprints of field paths to the fields that hold roles and
-texts. A table with one row per turn is recognised by its schema; records
-(prompt and response, instruction, list of messages) row by row, by the fields
-that are filled, so files of several layouts may be read together.
+``LAYOUTS`` says which fields hold roles and texts; a layout is selected by the
+fingerprint of its field paths. For tables with one row per turn that is taken
+from the schema; for records (prompt and response, instruction, list of
+messages) from the fields that are filled in each row, so files of several
+layouts may be read together.
 
 A formatted conversation marks where turns and texts begin and end. Control
 strings inside texts are escaped, so any text reads back exactly. The loss mask
@@ -18,7 +19,9 @@ layout; other columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from hashlib import md5
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +33,11 @@ TURNS = "array<struct<role:string,text:string>>"
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a layout keeps its turns: a list with role and text fields, or single fields by role."""
+    """Where a layout keeps its turns: a row for each, a list with role and text fields, or single fields by role."""
 
     name: str
+    conversation: str | None = None
+    turn: str | None = None
     messages: str | None = None
     role: str | None = None
     text: str | None = None
@@ -42,14 +47,15 @@ class Layout:
 
     @property
     def paths(self) -> tuple[str, ...]:
+        if self.turn:
+            return (self.conversation, self.turn, self.role, self.text)
         if self.messages:
             return (self.messages, f"{self.messages}.{self.role}", f"{self.messages}.{self.text}")
         return tuple(p for _, p in self.fields if p not in self.optional)
 
 
-ROW_PER_TURN = ("conv_id", "turn", "role", "text")
-
 LAYOUTS = (
+    Layout("turns", conversation="conv_id", turn="turn", role="role", text="text"),
     Layout("messages", messages="messages", role="role", text="content"),
     Layout(
         "exchange",
@@ -79,9 +85,20 @@ def field_paths(kind: T.DataType, prefix: str = "") -> set[str]:
     return found
 
 
-def fingerprint(paths: list[Column]) -> Column:
-    """Hash of the paths that are present; absent ones are null."""
-    return F.xxhash64(F.array_join(F.array_sort(F.array_compact(F.array(*paths))), "\n"))
+def fingerprint(paths: Iterable[str]) -> str:
+    """Hash of a set of field paths."""
+    return md5("\n".join(sorted(paths)).encode()).hexdigest()
+
+
+def row_fingerprint(paths: list[Column]) -> Column:
+    """The same hash of the paths that a row fills; others are null."""
+    return F.md5(F.array_join(F.array_sort(F.array_compact(F.array(*paths))), "\n"))
+
+
+def layout_of_rows(present: set[str]) -> Layout | None:
+    """The layout of a table with one row per turn; paths that no such layout has make no difference."""
+    layouts = {fingerprint(x.paths): x for x in LAYOUTS if x.turn}
+    return layouts.get(fingerprint(present & {p for x in layouts.values() for p in x.paths}))
 
 
 def _turns_of(layout: Layout, present: set[str]) -> Column:
@@ -108,22 +125,22 @@ def _turns_of(layout: Layout, present: set[str]) -> Column:
 def canonical_turns(records: DataFrame) -> DataFrame:
     """Conversations as (conv_id, layout, turns), whatever their layout."""
     present = field_paths(records.schema)
-    if present >= set(ROW_PER_TURN):
-        turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-        return records.groupBy("conv_id").agg(
-            F.lit("turns").alias("layout"),
-            F.transform(turns, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"),
+    if rows := layout_of_rows(present):
+        turns = F.sort_array(F.collect_list(F.struct(rows.turn, rows.role, rows.text)))
+        return records.groupBy(F.col(rows.conversation).alias("conv_id")).agg(
+            F.lit(rows.name).alias("layout"),
+            F.transform(turns, lambda t: F.struct(t[rows.role].alias("role"), t[rows.text].alias("text"))).alias("turns"),
         )
-    usable = [x for x in LAYOUTS if present >= set(x.paths)]
+    usable = [x for x in LAYOUTS if not x.turn and present >= set(x.paths)]
     known = sorted({p for x in usable for p in x.paths})
     filled = [F.when(F.col(p.split(".")[0]).isNotNull(), F.lit(p)) for p in known]
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for x in usable:
-        fits = F.col("_fingerprint") == fingerprint([F.lit(p) for p in x.paths])
+        fits = F.col("_fingerprint") == fingerprint(x.paths)
         layout = F.when(fits, F.lit(x.name)).otherwise(layout)
         turns = F.when(fits, _turns_of(x, present)).otherwise(turns)
     key = F.col("conv_id") if "conv_id" in records.columns else F.lit(None).cast("long")
-    return records.withColumn("_fingerprint", fingerprint(filled) if filled else F.lit(None).cast("long")).select(
+    return records.withColumn("_fingerprint", row_fingerprint(filled) if filled else F.lit(None).cast("string")).select(
         key.alias("conv_id"), layout.alias("layout"), F.coalesce(turns, F.array().cast(TURNS)).alias("turns")
     )
 

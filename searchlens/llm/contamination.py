@@ -5,9 +5,9 @@ places of its words, sorted by the words that follow. Each suffix of a
 benchmark item is then looked up by binary search, which gives all places in
 the shard where it occurs. Neighbouring places join into the longest matches.
 
-The benchmark is the query set. It is taken in blocks of bounded size, so what
-is sent to the executors stays bounded; the documents pass all blocks in one
-scan, without a shuffle.
+The benchmark is the query set. It is taken in blocks of bounded size, one at a
+time: the documents pass a block without a shuffle, and what it found is written
+before the block is released and the next one is read.
 
 Defined cases: null and wordless texts have no words and are clean; wordless
 items never match; repeated items count once by their id; repeated documents
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from searchlens.llm.arrow import pieces, with_columns
 from searchlens.llm.suffixes import as_keys, suffix_array
+from searchlens.llm.tables import written
 
 #: Words that must match in a row; a shorter item must occur whole.
 WINDOW = 13
@@ -72,15 +73,15 @@ def make_block(items: list[tuple[str, list[bytes]]]) -> Block:
     return Block(vocabulary, as_keys(rows), as_keys(ends), length, [sorted(x) for x in found.values()])
 
 
-def blocks_of(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> Iterator[Block]:
-    """The benchmark in blocks of at most ``BLOCK_BYTES`` of text, or one item."""
+def blocks_of(benchmark: DataFrame, block_bytes: int, item: str = "item_id", text: str = "text") -> Iterator[Block]:
+    """The benchmark in blocks that end when they reach ``block_bytes`` of text."""
     rows = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")), F.coalesce(F.col(text), F.lit("")))
     held, size = [], 0
     for name, body in rows.toLocalIterator():
         if words := words_of(body.encode()):
             held.append((name, words))
             size += len(body)
-        if size >= BLOCK_BYTES:
+        if size >= block_bytes:
             yield make_block(held)
             held, size = [], 0
     if held:
@@ -118,7 +119,9 @@ def search(block: Block, docs: list[list[bytes]]) -> tuple[list[list[dict]], lis
     return matches, [sorted(x) for x in items]
 
 
-def find_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def find_matches(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", keep: list[str] | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Add n_words, n_hit, items, matches and ``contaminated`` to the documents.
 
     ``matches`` gives the place and length in words of each stretch found in
@@ -154,9 +157,15 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", keep
 
         return found.select(*others, "n_words", "items", "matches").mapInArrow(run, schema)
 
-    blocks = list(map(context.broadcast, blocks_of(benchmark))) or [context.broadcast(make_block([("", [b""])]))]
-    for block in blocks:
-        found = through(block)
+    last = None
+    for block in blocks_of(benchmark, block_bytes):
+        if last:
+            found = written(found, "benchmark-matches")
+            last.destroy()
+        last = context.broadcast(block)
+        found = through(last)
+    if not last:
+        found = through(context.broadcast(make_block([("", [b""])])))
     start = F.struct(F.lit(0).alias("covered"), F.lit(0).alias("end"))
     n_hit = F.aggregate(
         F.sort_array("matches"),

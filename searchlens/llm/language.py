@@ -29,6 +29,8 @@ BUCKETS = 1 << 15
 DIMENSIONS = 16
 #: About so many labelled texts of each language are learned from.
 ROWS_PER_LANGUAGE = 400
+#: A text is read in stretches of so many bytes; the cuts between them count as word boundaries.
+STRETCH_BYTES = 1 << 20
 #: Share of right predictions that rejection may give up.
 REJECTED_SHARE = 0.01
 
@@ -44,6 +46,14 @@ def subwords(text: bytes) -> np.ndarray:
     return (both * np.uint32(2654435761)) >> np.uint32(17)
 
 
+def subword_counts(text: bytes) -> np.ndarray:
+    """How often each bucket occurs, counted in stretches so that long texts need no more memory."""
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    for i in range(0, max(1, len(text)), STRETCH_BYTES):
+        counts += np.bincount(subwords(text[i : i + STRETCH_BYTES]), minlength=BUCKETS)
+    return counts
+
+
 @dataclass
 class Model:
     """Scores of each bucket and language, the bias, and the calibration."""
@@ -55,7 +65,9 @@ class Model:
     least_score: float = 0.0
 
     def logits(self, text: bytes) -> np.ndarray:
-        return self.scores[subwords(text)].mean(axis=0) + self.bias
+        counts = subword_counts(text)
+        used = np.flatnonzero(counts)
+        return (counts[used] / counts.sum()) @ self.scores[used] + self.bias
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -118,10 +130,10 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in pieces(batches, text):
-            found = [np.unique(subwords(t), return_counts=True) for t in texts]
+            counts = [subword_counts(t) for t in texts]
             new = {
-                "buckets": pa.array([b.astype(np.int32) for b, _ in found], pa.list_(pa.int32())),
-                "shares": pa.array([(c / c.sum()).astype(np.float32) for _, c in found], pa.list_(pa.float32())),
+                "buckets": pa.array([np.flatnonzero(c).astype(np.int32) for c in counts], pa.list_(pa.int32())),
+                "shares": pa.array([(c[c > 0] / c.sum()).astype(np.float32) for c in counts], pa.list_(pa.float32())),
             }
             yield with_columns(batch, [language], new)
 

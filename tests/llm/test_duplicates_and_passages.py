@@ -125,3 +125,14 @@ def test_benchmark_hits_equal_a_plain_search(documents, spark):
     assert found[1].matches[0].asDict() == {"start": 40, "words": 17}
     nothing = contamination.find_matches(documents([(1, "a")]), bench.where("item_id > 9")).collect()
     assert [(r.n_words, r.n_hit) for r in nothing] == [(1, 0)]
+
+
+def test_benchmark_blocks_are_searched_one_after_another(documents, spark):
+    items = [(i, " ".join(f"b{i}x{k}" for k in range(20))) for i in range(4)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents([(1, f"{items[0][1]} between {items[3][1]}"), (2, items[2][1]), (3, "clean"), (4, None)])
+    one, many = (
+        {r.doc_id: (r.n_hit, r.items, r.contaminated) for r in contamination.find_matches(docs, bench, block_bytes=n).collect()}
+        for n in (contamination.BLOCK_BYTES, 1)
+    )
+    assert one == many == {1: (40, ["0", "3"], True), 2: (20, ["2"], True), 3: (0, [], False), 4: (0, [], False)}

@@ -43,6 +43,24 @@ def test_layouts_in_one_file_give_the_same_turns(spark, scratch):
     assert turns == {"messages": same, "exchange": same, "prompt": same, "instruction": same, None: []}
 
 
+def test_tables_with_a_row_per_turn_are_known_by_their_fingerprint():
+    fields = {"conv_id", "turn", "role", "text"}
+    assert chat.layout_of_rows(fields).name == "turns"
+    assert chat.layout_of_rows(fields | {"prompt", "lang", "messages.role"}).name == "turns"
+    assert chat.layout_of_rows(fields - {"role"}) is None
+    assert len({chat.fingerprint(x.paths) for x in chat.LAYOUTS}) == len(chat.LAYOUTS)
+
+
+def test_subwords_of_long_texts_are_counted_in_stretches(monkeypatch):
+    text = "Über the hills and far away ".encode() * 50
+    whole = language.subword_counts(text)
+    assert whole.sum() == len(language.subwords(text))
+    monkeypatch.setattr(language, "STRETCH_BYTES", 100)
+    parts = language.subword_counts(text)
+    # Each cut adds two boundaries, that is, a few subwords.
+    assert abs(parts - whole).sum() <= 14 * (len(text) // 100 + 1)
+
+
 def test_languages_of_held_out_texts(documents):
     vocabulary = {"aa": "the thing with that other", "bb": "der nicht schon über auch", "cc": "это который был них"}
     rng = random.Random(3)
