@@ -34,7 +34,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
-from xxhash import xxh64_intdigest
 
 from searchlens.llm.arrow import pieces, with_columns
 from searchlens.llm.suffixes import suffix_array
@@ -160,27 +159,18 @@ def blocks_of(html: str) -> list[tuple[str, bool, bool]]:
     return [(b, bool(article), bool(around) or (outside and article == WRAPPED)) for b, article, around in parser.found]
 
 
-def run_hashes(words: list[str]) -> np.ndarray:
-    """A hash of the ``REPEATED_WORDS`` words from each place on, where so many follow."""
-    hashes = np.array([xxh64_intdigest(w) for w in words], dtype=np.uint64)
+def run_hashes(tokens: np.ndarray) -> np.ndarray:
+    """A hash of the ``REPEATED_WORDS`` tokens from each place on, where so many follow."""
+    words = tokens.astype(np.uint64)
     found = np.zeros(max(0, len(words) - REPEATED_WORDS + 1), dtype=np.uint64)
     for i in range(REPEATED_WORDS if len(found) else 0):
-        found = found * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + len(found)]
+        found = found * np.uint64(0x9E3779B97F4A7C15) + words[i : i + len(found)]
     return found.view(np.int64)
 
 
-def words_of(text: str) -> list[str]:
-    """The words of a page's lines; a line feed of its own stands between two lines."""
-    return text.replace("\n", " \n ").split(" ")
-
-
-def common_runs(texts: list[str], least: float) -> np.ndarray:
-    """Hashes of the runs that at least so many of the texts have."""
-    numbers = {"\n": 0}
-    words = [w for text in texts for w in [*words_of(text), "\n"]]
-    flat = np.array([numbers.setdefault(w, len(numbers)) for w in words], dtype=np.uint32)
-    page_of = np.repeat(np.arange(len(texts)), [len(words_of(t)) + 1 for t in texts])
-    places, keys = suffix_array(flat, REPEATED_WORDS, REPEATED_WORDS)
+def common_runs(tokens: np.ndarray, page_of: np.ndarray, least: float) -> np.ndarray:
+    """Hashes of the runs that at least so many pages have; ``page_of`` names each token's page."""
+    places, keys = suffix_array(tokens.view(np.uint32), REPEATED_WORDS, REPEATED_WORDS)
     if not len(places):
         return np.zeros(0, dtype=np.int64)
     # Equal runs stand together, in the order of their pages.
@@ -188,27 +178,30 @@ def common_runs(texts: list[str], least: float) -> np.ndarray:
     new_page = new_run | np.append(True, np.diff(page_of[places]) != 0)
     starts = np.flatnonzero(new_run)
     common = starts[np.add.reduceat(new_page.astype(np.int64), starts) >= least]
-    return run_hashes(words)[places[common]]
-
-
-def main_text(blocks: list[tuple[str, bool, bool]], outside: np.ndarray | None = None, inside: np.ndarray | None = None) -> str:
-    """The main text of a page, given its host's common runs outside articles and in them."""
-    boilerplate = [False] * len(blocks)
-    if outside is not None and len(outside) and blocks:
-        lengths = np.array([b.count(" ") + 1 for b, *_ in blocks])
-        starts = np.append(0, np.cumsum(lengths + 1)[:-1])
-        runs = run_hashes(words_of("\n".join(b for b, *_ in blocks)))
-        in_article = np.array([article for _, article, _ in blocks])
-        repeated = np.zeros(len(blocks), dtype=bool)
-        for known, where in ((outside, ~in_article), (inside, in_article)):
-            hits = np.isin(runs, known)
-            if hits.any():
-                covered = np.append(np.convolve(hits, np.ones(REPEATED_WORDS)) > 0, False)
-                repeated |= where & (2 * np.add.reduceat(covered, starts, dtype=np.int64) >= lengths)
-        if 2 * lengths[repeated & in_article].sum() > lengths[in_article].sum():
-            repeated &= ~in_article
-        boilerplate = repeated.tolist()
-    kept = [(b, article) for (b, article, around), gone in zip(blocks, boilerplate, strict=True) if not gone and not around]
+    return run_hashes(tokens)[places[common]]
+
+
+def repeated_blocks(blocks: list[tuple[str, bool, bool]], tokens: np.ndarray, outside: np.ndarray, inside: np.ndarray) -> list[bool]:
+    """Which blocks consist for the most part of their host's common runs, outside articles and in them."""
+    lengths = np.array([b.count(" ") + 1 for b, *_ in blocks])
+    starts = np.append(0, np.cumsum(lengths + 1)[:-1])
+    in_article = np.array([article for _, article, _ in blocks])
+    repeated = np.zeros(len(blocks), dtype=bool)
+    runs = run_hashes(tokens)
+    for known, where in ((outside, ~in_article), (inside, in_article)):
+        hits = np.isin(runs, known)
+        if hits.any():
+            covered = np.convolve(hits, np.ones(REPEATED_WORDS)) > 0.5
+            repeated |= where & (2 * np.add.reduceat(covered, starts, dtype=np.int64) >= lengths)
+    if 2 * lengths[repeated & in_article].sum() > lengths[in_article].sum():
+        repeated &= ~in_article
+    return repeated.tolist()
+
+
+def main_text(blocks: list[tuple[str, bool, bool]], repeated: list[bool] | None = None) -> str:
+    """The main text of a page, without blocks that its host repeats."""
+    repeated = repeated or [False] * len(blocks)
+    kept = [(b, article) for (b, article, around), gone in zip(blocks, repeated, strict=True) if not gone and not around]
     has_article = any(article for _, article in kept)
     return "\n\n".join(b for b, article in kept if article or not has_article)
 
@@ -226,24 +219,35 @@ def _add_blocks(pages: DataFrame, html: str, keep: list[str]) -> DataFrame:
     return pages.select(*dict.fromkeys([*keep, html])).mapInArrow(run, T.StructType([*[pages.schema[c] for c in keep], blocks]))
 
 
+def _tokens(blocks: str) -> Column:
+    """Hashes of the words of all blocks; 0 ends each block."""
+    words = F.split(F.concat(F.array_join(F.col(f"{blocks}.text"), " \n "), F.lit(" \n")), " ")
+    return F.transform(words, lambda w: F.when(w == "\n", 0).otherwise(F.hash(w)))
+
+
 def _runs_of_hosts(parsed: DataFrame, part_bytes: int) -> DataFrame:
     """(_host, _outside, _inside): hashes of each host's common runs.
 
     A host has few of them: at most ten times the words of an average page.
     """
-    text = F.array_join(F.col("_blocks.text"), "\n").alias("_text")
-    texts = written(parsed.select("_host", text).where("_text <> ''").distinct(), "host-texts")
-    sizes = texts.groupBy("_host").agg(F.count("*").alias("_pages"), F.sum(F.octet_length("_text")).alias("_bytes"))
+    filled = parsed.where(F.size("_blocks") > 0)
+    size = F.octet_length(F.array_join("_blocks.text", " ")).alias("_bytes")
+    prints = filled.select("_host", F.xxhash64("_blocks.text").alias("_print"), "_row", size)
+    first = prints.groupBy("_host", "_print").agg(F.min("_row").alias("_first"), F.min("_bytes").alias("_bytes"))
+    first = written(first, "distinct-pages")
+    copies = prints.drop("_bytes").join(first, ["_host", "_print"]).where(F.col("_row") != F.col("_first")).select("_row")
+    pages = filled.join(written(copies, "page-copies"), "_row", "left_anti").select("_host", "_row", _tokens("_blocks").alias("_tokens"))
+    sizes = first.groupBy("_host").agg(F.count("*").alias("_pages"), F.sum("_bytes").alias("_bytes"))
     sizes = written(sizes.where(F.col("_pages") >= OUTSIDE_PAGES), "host-sizes")
     parts = F.ceil(F.col("_bytes") / part_bytes)
     # One key of host and part, so that the parts of a host are dealt out apart.
-    dealt = texts.join(sizes, "_host").select(
-        "_host", "_text", (parts == 1).alias("_whole"), F.concat_ws(" ", "_host", F.pmod(F.xxhash64("_text"), parts)).alias("_part")
-    )
+    part = F.concat_ws(" ", "_host", F.pmod(F.xxhash64("_row"), parts))
+    dealt = pages.join(sizes, "_host").select("_host", "_tokens", (parts == 1).alias("_whole"), part.alias("_part"))
 
     def name_common(table: pa.Table) -> pa.Table:
         least = max(OUTSIDE_SHARE * table.num_rows, OUTSIDE_PAGES if table["_whole"][0].as_py() else 1)
-        runs = common_runs(table["_text"].to_pylist(), least)
+        tokens = [t.values.to_numpy() for t in table["_tokens"]]
+        runs = common_runs(np.concatenate(tokens), np.repeat(np.arange(len(tokens)), [len(t) for t in tokens]), least)
         return pa.table({"_host": pa.array([table["_host"][0].as_py()] * len(runs), pa.string()), "run": pa.array(runs)})
 
     named = dealt.groupBy("_part").applyInArrow(name_common, "_host string, run long")
@@ -251,11 +255,13 @@ def _runs_of_hosts(parsed: DataFrame, part_bytes: int) -> DataFrame:
 
     def find_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for host, text, runs in zip(*batch.columns, strict=True):
-                found = np.intersect1d(run_hashes(words_of(text.as_py())), runs.values.to_numpy())
-                yield pa.record_batch({"_host": pa.array([host.as_py()] * len(found), pa.string()), "run": pa.array(found)})
+            hosts, found = [], [np.zeros(0, dtype=np.int64)]
+            for host, tokens, runs in zip(*batch.columns, strict=True):
+                found.append(np.intersect1d(run_hashes(tokens.values.to_numpy()), runs.values.to_numpy()))
+                hosts += [host.as_py()] * len(found[-1])
+            yield pa.record_batch({"_host": pa.array(hosts, pa.string()), "run": pa.array(np.concatenate(found))})
 
-    found = texts.join(known, "_host").select("_host", "_text", "_known").mapInArrow(find_known, "_host string, run long")
+    found = pages.join(known, "_host").select("_host", "_tokens", "_known").mapInArrow(find_known, "_host string, run long")
     counted = found.groupBy("_host", "run").count().join(sizes, "_host")
 
     def common(share: float, least: int) -> Column:
@@ -275,18 +281,22 @@ def extract_text(
 ) -> DataFrame:
     """(keep, text, n_chars): the main text of every page and its length in code points."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\w+://([^/?#]*)", 1))
-    parsed = written(_add_blocks(pages.withColumn("_host", host), html, [*keep, "_host"]), "page-blocks")
+    parsed = _add_blocks(pages.withColumn("_host", host), html, [*keep, "_host"])
+    parsed = written(parsed.withColumn("_row", F.monotonically_increasing_id()), "page-blocks")
     runs = written(_runs_of_hosts(parsed, part_bytes), "host-runs")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for blocks, *known in zip(*[batch[c] for c in ("_blocks", "_outside", "_inside")], strict=True):
-                outside, inside = (k.values.to_numpy() if k.is_valid else None for k in known)
-                found.append(main_text([tuple(b.values()) for b in blocks.as_py()], outside, inside))
+            for page, *arrays in zip(*[batch[c] for c in ("_blocks", "_tokens", "_outside", "_inside")], strict=True):
+                blocks = [tuple(b.values()) for b in page.as_py()]
+                known = blocks and arrays[1].is_valid and len(arrays[1])
+                repeated = repeated_blocks(blocks, *[a.values.to_numpy() for a in arrays]) if known else None
+                found.append(main_text(blocks, repeated))
             lengths = pa.array([len(t) for t in found], pa.int64())
             yield with_columns(batch, list(keep), {"text": pa.array(found, pa.string()), "n_chars": lengths})
 
     results = [T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())]
     schema = T.StructType([*[pages.schema[c] for c in keep], *results])
-    return parsed.join(runs, "_host", "left").drop("_host").mapInArrow(run, schema)
+    known = parsed.join(runs, "_host", "left").withColumn("_tokens", F.when(F.size("_outside") > 0, _tokens("_blocks")))
+    return known.drop("_host", "_row").mapInArrow(run, schema)
