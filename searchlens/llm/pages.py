@@ -282,7 +282,7 @@ def extract_text(
     """(keep, text, n_chars): the main text of every page and its length in code points."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\w+://([^/?#]*)", 1))
     parsed = _add_blocks(pages.withColumn("_host", host), html, [*keep, "_host"])
-    parsed = written(parsed.withColumn("_row", F.monotonically_increasing_id()), "page-blocks")
+    parsed = written(parsed.withColumn("_row", F.monotonically_increasing_id()), "page-blocks", "zstd")
     runs = written(_runs_of_hosts(parsed, part_bytes), "host-runs")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
