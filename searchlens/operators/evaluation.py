@@ -104,7 +104,7 @@ def _finish(per_point: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _counts(scores: DataFrame, rank: str, label: str, group: str) -> DataFrame:
+def value_counts(scores: DataFrame, rank: str, label: str, group: str) -> DataFrame:
     """Positives and negatives per ``(group, ranking value)``."""
     y = F.col(label).cast("int")
     return scores.groupBy(group, F.col(rank).cast("double").alias("_v")).agg(
@@ -122,9 +122,13 @@ def in_cells(points: DataFrame, group: str, value: str = "_v") -> DataFrame:
     return write_table(points.sparkSession, dealt, "curve_points")
 
 
-def curve_areas(scores: DataFrame, rank: str = "score", label: str = "label", group: str = "model_id") -> DataFrame:
-    """Exact ROC and precision-recall areas per model, ranking by ``rank``."""
-    pts = in_cells(_counts(scores, rank, label, group), group)
+def running_counts(points: DataFrame, group: str) -> DataFrame:
+    """For each point, the positives and negatives of its group at its value or above, and in all.
+
+    ``points`` has one row per group and value ``_v`` with its ``_pos`` and
+    ``_neg``. Adds ``_tp`` and ``_fp`` (at the value or above), ``_P`` and ``_N``.
+    """
+    pts = in_cells(points, group)
     cells = pts.groupBy(group, "_cell").agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn"))
     over_cells = Window.partitionBy(group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(group)
@@ -137,8 +141,9 @@ def curve_areas(scores: DataFrame, rank: str = "score", label: str = "label", gr
         F.sum("_bn").over(whole).alias("_N"),
     )
     within = Window.partitionBy(group, "_cell").orderBy(F.desc("_v")).rowsBetween(Window.unboundedPreceding, 0)
-    points = pts.join(cells, [group, "_cell"]).select(
+    return pts.join(cells, [group, "_cell"]).select(
         group,
+        "_v",
         "_pos",
         "_neg",
         "_P",
@@ -146,6 +151,11 @@ def curve_areas(scores: DataFrame, rank: str = "score", label: str = "label", gr
         (F.col("_tp0") + F.sum("_pos").over(within)).alias("_tp"),
         (F.col("_fp0") + F.sum("_neg").over(within)).alias("_fp"),
     )
+
+
+def curve_areas(scores: DataFrame, rank: str = "score", label: str = "label", group: str = "model_id") -> DataFrame:
+    """Exact ROC and precision-recall areas per model, ranking by ``rank``."""
+    points = running_counts(value_counts(scores, rank, label, group), group)
     roc, pr = _point_areas(F.col("_tp"), F.col("_fp"), F.col("_pos"), F.col("_neg"), F.col("_P"), F.col("_N"))
     return _finish(points.select(group, "_P", "_N", roc.alias("_roc"), pr.alias("_pr")), group)
 

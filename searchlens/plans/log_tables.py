@@ -19,6 +19,7 @@ from searchlens.operators.medians import (
     mean_by_key,
     price_medians,
 )
+from searchlens.operators.stay_prices import per_stay_sites, with_nightly_price
 from searchlens.session import shared_folder
 from searchlens.sources.tables import read_search_log, write_table
 from searchlens.schema import ROW_KEY
@@ -161,3 +162,11 @@ def country_median_gaps(spark: SparkSession, folder: str) -> DataFrame:
         prices.destination_gap(md, mc).alias("destination_gap"),
         prices.destination_gap(md, mc, corrected=True).alias("destination_gap_corrected"),
     )
+
+
+def nightly_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row's price per night; sites that show the price of the whole stay are found from the log."""
+    rows = distinct_log(spark, folder).select(*ROW_KEY, "site_id", "price_usd", "srch_length_of_stay")
+    return with_nightly_price(rows, per_stay_sites(rows)).select(
+        *ROW_KEY, "site_id", "per_stay", "nightly_price"
+    )

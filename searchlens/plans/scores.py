@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import evaluation
+from searchlens.operators.area_tests import area_differences
+from searchlens.operators.calibration import score_conversion
 from searchlens.operators.ordering import pair_wins
 from searchlens.plans.log_tables import distinct_log
 from searchlens.schema import ROW_KEY
@@ -83,3 +85,15 @@ def search_order_quality(spark: SparkSession, folder: str) -> DataFrame:
     return (
         scores.select("model_id").distinct().join(shares, "model_id", "left").fillna(0, ["searches", "pairs"])
     )
+
+
+def calibrated_scores(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each model's scores as booking chances; the conversion is written to ``out`` as a table for new scores."""
+    scores = distinct_model_scores(spark, folder).withColumn("score", F.col("score").cast("double"))
+    chances = score_conversion(scores, out)
+    return scores.join(chances, ["model_id", "score"]).select("model_id", *ROW_KEY, "score", "chance")
+
+
+def model_area_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two models, their ROC areas on common rows and the standard error of the difference."""
+    return area_differences(distinct_model_scores(spark, folder))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import medians, ranks, weekly
+from searchlens.operators.choice import choice_weights
 from searchlens.operators.cleaning import dedupe_rows
 from searchlens.operators.correlation import volume_correlation
 from searchlens.operators.drift import column_drift
@@ -148,3 +149,8 @@ def pending_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
         .withColumnRenamed("old_null_share", "log_null_share")
         .withColumnRenamed("new_null_share", "pending_null_share")
     )
+
+
+def hotel_choice_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How price, quality, location, promotion and position sway which hotel of a search is booked."""
+    return choice_weights(distinct_log(spark, folder))

@@ -17,6 +17,7 @@ JOBS = {
     "search_time_features": log_tables.search_time_features,
     "competitor_missing_count": log_tables.competitor_missing_count,
     "expected_price_gap": log_tables.expected_price_gap,
+    "nightly_prices": log_tables.nightly_prices,
     "children_share": log_tables.children_share,
     "price_medians": log_tables.price_medians_table,
     "mean_price_by_hotel": log_tables.mean_price_by_hotel,
@@ -57,6 +58,7 @@ JOBS = {
     "pending_feature_drift": search_stats.pending_feature_drift,
     "search_order_quality": scores.search_order_quality,
     "hotel_history_features": history.hotel_history_features,
+    "model_area_differences": scores.model_area_differences,
 }
 
 SQL = expected_sql()
@@ -87,6 +89,8 @@ def test_job_matches_expected_sql(spark, small, name):
         "pending_feature_drift",
         "search_order_quality",
         "hotel_history_features",
+        "model_area_differences",
+        "nightly_prices",
     ],
 )
 def test_job_matches_expected_sql_on_repeated_rows(spark, repeated, name):
