@@ -248,9 +248,9 @@ def _runs_of_hosts(parsed: DataFrame, part_bytes: int) -> DataFrame:
         least = max(OUTSIDE_SHARE * table.num_rows, OUTSIDE_PAGES if table["_whole"][0].as_py() else 1)
         tokens = [t.values.to_numpy() for t in table["_tokens"]]
         runs = common_runs(np.concatenate(tokens), np.repeat(np.arange(len(tokens)), [len(t) for t in tokens]), least)
-        return pa.table({"_host": pa.array([table["_host"][0].as_py()] * len(runs), pa.string()), "run": pa.array(runs)})
+        return pa.table({"_host": pa.array([table["_host"][0].as_py()] * len(runs), pa.int64()), "run": pa.array(runs)})
 
-    named = dealt.groupBy("_part").applyInArrow(name_common, "_host string, run long")
+    named = dealt.groupBy("_part").applyInArrow(name_common, "_host long, run long")
     known = written(named.groupBy("_host").agg(F.collect_set("run").alias("_known")), "named-runs")
 
     def find_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,9 +259,9 @@ def _runs_of_hosts(parsed: DataFrame, part_bytes: int) -> DataFrame:
             for host, tokens, runs in zip(*batch.columns, strict=True):
                 found.append(np.intersect1d(run_hashes(tokens.values.to_numpy()), runs.values.to_numpy()))
                 hosts += [host.as_py()] * len(found[-1])
-            yield pa.record_batch({"_host": pa.array(hosts, pa.string()), "run": pa.array(np.concatenate(found))})
+            yield pa.record_batch({"_host": pa.array(hosts, pa.int64()), "run": pa.array(np.concatenate(found))})
 
-    found = pages.join(known, "_host").select("_host", "_tokens", "_known").mapInArrow(find_known, "_host string, run long")
+    found = pages.join(known, "_host").select("_host", "_tokens", "_known").mapInArrow(find_known, "_host long, run long")
     counted = found.groupBy("_host", "run").count().join(sizes, "_host")
 
     def common(share: float, least: int) -> Column:
@@ -280,7 +280,7 @@ def extract_text(
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """(keep, text, n_chars): the main text of every page and its length in code points."""
-    host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\w+://([^/?#]*)", 1))
+    host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\w+://([^/?#]*)", 1)))
     parsed = _add_blocks(pages.withColumn("_host", host), html, [*keep, "_host"])
     parsed = written(parsed.withColumn("_row", F.monotonically_increasing_id()), "page-blocks", "zstd")
     runs = written(_runs_of_hosts(parsed, part_bytes), "host-runs")
