@@ -69,22 +69,33 @@ def search_order_quality(spark: SparkSession, folder: str) -> DataFrame:
     ``shown_share`` is the same for the order in which the site showed them.
     Models without such pairs have counts of 0 and null shares.
     """
-    scores = distinct_model_scores(spark, folder)
-    shown = distinct_log(spark, folder).select(*ROW_KEY, (-F.col("position")).alias("shown_order"))
-    rows = scores.join(shown, ROW_KEY)
+    shown = distinct_log(spark, folder).select(*ROW_KEY, (-F.col("position").cast("double")).alias("shown"))
     search = ["model_id", "srch_id"]
-    by_model = pair_wins(rows, search, "score").join(
-        pair_wins(rows, search, "shown_order").select(*search, F.col("wins").alias("shown_wins")), search
+    # The log grows with the scores, so it is merged with them and not sent to every task.
+    rows = distinct_model_scores(spark, folder).join(shown.hint("merge"), ROW_KEY).repartition(*search)
+    orders = F.array(
+        F.struct(F.lit("model").alias("order"), F.col("score").cast("double").alias("value")),
+        F.struct(F.lit("shown").alias("order"), F.col("shown").alias("value")),
     )
-    shares = by_model.groupBy("model_id").agg(
+    by_order = pair_wins(rows.select(*search, "label", F.inline(orders)), [*search, "order"], "value")
+    by_model = F.col("order") == "model"
+    by_search = (
+        by_order.groupBy(*search)
+        .agg(
+            F.sum(F.when(by_model, F.col("pairs"))).alias("pairs"),
+            F.sum(F.when(by_model, F.col("wins"))).alias("wins"),
+            F.sum(F.when(~by_model, F.col("wins"))).alias("shown_wins"),
+        )
+        .dropna(subset=["wins", "shown_wins"])
+    )
+    shares = by_search.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("searches"),
         F.sum("pairs").alias("pairs"),
         (F.sum("wins") / F.sum("pairs")).alias("model_share"),
         (F.sum("shown_wins") / F.sum("pairs")).alias("shown_share"),
     )
-    return (
-        scores.select("model_id").distinct().join(shares, "model_id", "left").fillna(0, ["searches", "pairs"])
-    )
+    every_model = read_model_scores(spark, folder).select("model_id").distinct()
+    return every_model.join(shares, "model_id", "left").fillna(0, ["searches", "pairs"])
 
 
 def calibrated_scores(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -75,6 +75,12 @@ def test_pairs_won_with_ties(spark):
     assert [tuple(r) for r in pair_wins(rows, ["search"], "score").collect()] == [(1, 2, 1.5)]
 
 
+def test_pairs_are_counted_in_one_pass(spark):
+    rows = spark.range(100).selectExpr("id % 7 AS search", "id % 5 AS score", "CAST(id % 3 = 0 AS INT) AS label")
+    plan = pair_wins(rows.repartition("search"), ["search"], "score")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+
+
 def test_drift_of_numbers_ids_and_nulls(spark):
     schema = "price double, hotel int, empty double"
     old = spark.createDataFrame([(float(v), v, None) for v in (1, 2, 3, 4)], schema)
