@@ -50,7 +50,8 @@ def rows_below(
     cond = F.col("b._bucket") == F.col("p._bucket")
     for k in keys:
         cond = cond & F.col(f"b.{k}").eqNullSafe(F.col(f"p.{k}"))
-    joined = b.join(p, cond).select(
+    # Both sides grow with the groups, and compressed files make them look small enough to broadcast: merge them.
+    joined = b.join(p.hint("merge"), cond).select(
         *[F.col(f"b.{k}").alias(k) for k in keys], f"b.{value}", f"b.{weight}", "b._bucket", "p._before"
     )
     smaller = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)

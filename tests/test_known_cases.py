@@ -48,6 +48,11 @@ def test_upper_median_with_two_bucket_levels(spark):
     assert single == {k: m for k, (m, _) in got.items()}
 
 
+def test_medians_need_no_join(spark):
+    df = spark.range(100).selectExpr("id % 7 AS k", "CAST(id AS DOUBLE) AS v")
+    assert "Join" not in upper_median(df, ["k"], "v")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_below_matches_a_sorted_count(spark):
     import pandas as pd
 
