@@ -3,7 +3,9 @@
 Sources get targets in proportion to their weights; a source is repeated at
 most ``max_epochs`` times, and what it cannot take flows to the others by
 weight. A target is then met with whole repetitions of every document plus one
-more of documents drawn in a seeded order until the rest is reached.
+more of documents drawn in a seeded order while they fit. The last documents of
+that order are held back and fill what is left by their sizes, since a draw alone
+may end far from the target.
 
 Defined cases: a null source is a source of its own, last in order; null and
 blank texts have size 0 and are taken with their neighbours in the draw;
@@ -21,9 +23,8 @@ from searchlens.llm.tables import written
 
 #: The draw order of a source is cut into 2**12 cells, so that no task sorts a whole source.
 CELL_BITS = 12
-#: Sources of up to this many documents meet their target by the documents' sizes, not by a draw: with few documents, a
-#: draw may end far from it.
-FEW_DOCUMENTS = 1000
+#: So many documents at the end of each source's draw order are chosen by their sizes.
+HELD_BACK = 1000
 
 
 def draw_order(seed: int, *keys: Column) -> Column:
@@ -68,9 +69,7 @@ def plan_mix(sized: DataFrame, weights: Sequence[float], share: float = 1.5, max
     )
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), place % len(weights) + 1)
-    totals = cells.groupBy("source").agg(
-        F.sum("cell_size").alias("source_size"), (F.sum("docs") <= FEW_DOCUMENTS).alias("few")
-    )
+    totals = cells.groupBy("source").agg(F.sum("cell_size").alias("source_size"))
     targets = (
         water_fill(totals.withColumn("weight", weight), share, max_epochs)
         .withColumn("whole", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
@@ -78,11 +77,30 @@ def plan_mix(sized: DataFrame, weights: Sequence[float], share: float = 1.5, max
     )
     targets = written(targets, "mix-targets")
 
+    # The documents held back are in the last cells; repeated rows share a draw and are taken together.
+    from_last = Window.partitionBy("source").orderBy(F.desc("cell"))
+    last_cells = (
+        cells.withColumn("later", F.sum("docs").over(from_last) - F.col("docs"))
+        .where(F.col("later") < HELD_BACK)
+        .groupBy(F.col("source").alias("_source"))
+        .agg(F.min("cell").alias("_cell"))
+    )
+    place_from_last = F.row_number().over(Window.partitionBy("_source").orderBy(F.desc("draw")))
+    held_back = written(
+        sized.join(last_cells, F.col("source").eqNullSafe(F.col("_source")) & (cell >= F.col("_cell")))
+        .groupBy("_source", "draw")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("place", place_from_last)
+        .where(F.col("place") <= HELD_BACK)
+        .select(F.col("_source").alias("_held_source"), "draw", "size"),
+        "mix-held-back",
+    )
+
     # The cell in which the running size of the source passes the rest.
     up_to = Window.partitionBy("source").orderBy("cell")
     edges = (
         cells.withColumn("upto", F.sum("cell_size").over(up_to))
-        .join(targets.where("NOT few").select(F.col("source").alias("_source"), "rest"), F.col("source").eqNullSafe(F.col("_source")))
+        .join(targets.select(F.col("source").alias("_source"), "rest"), F.col("source").eqNullSafe(F.col("_source")))
         .where((F.col("rest") >= 0.5) & (F.col("upto") >= F.col("rest")) & (F.col("upto") - F.col("cell_size") < F.col("rest")))
         .select("_source", F.col("cell").alias("_cell"), (F.col("rest") - F.col("upto") + F.col("cell_size")).alias("left"))
     )
@@ -99,24 +117,24 @@ def plan_mix(sized: DataFrame, weights: Sequence[float], share: float = 1.5, max
             (F.first("left") - F.coalesce(F.max(F.when(fits, upto)), F.lit(0))).alias("gap"),
         )
     )
-    no_draw = targets.where("few").select(F.col("source").alias("_source"), F.lit(-1).alias("limit"), F.col("rest").alias("gap"))
+    # The draw ends where the documents held back begin.
+    held_sizes = held_back.groupBy("_held_source").agg(F.min("draw").alias("first"), F.sum("size").alias("held_size"))
+    reached = F.col("limit") >= F.col("first")
     limits = written(
-        limits.withColumn("few", F.lit(False)).unionByName(no_draw.withColumn("few", F.lit(True))), "mix-limits"
+        limits.join(held_sizes, F.col("_source").eqNullSafe(F.col("_held_source")))
+        .join(targets, F.col("_source").eqNullSafe(F.col("source")))
+        .select(
+            "_source",
+            F.when(reached, F.col("first") - 1).otherwise(F.col("limit")).alias("limit"),
+            F.when(reached, F.col("rest") - F.col("source_size") + F.col("held_size")).otherwise(F.col("gap")).alias("gap"),
+        ),
+        "mix-limits",
     )
-    # Later documents fill the gap that is left, greedily: of a small source all, of others the largest that fits of
-    # each octave of sizes. Repeated rows share a draw and are taken together.
-    group = F.when(F.col("few"), F.col("draw")).otherwise(F.floor(F.log2("size")))
-    largest = F.max(F.struct("size", "draw"))
+    # Of the documents held back, the largest that still fit fill the gap.
     best = (
-        sized.join(limits, F.col("source").eqNullSafe(F.col("_source")))
-        .where((F.col("draw") > F.col("limit")) & (F.col("size") <= F.col("gap")) & (F.col("size") > 0))
-        .groupBy(F.col("_source").alias("_filled"), "few", group.alias("group"))
-        .agg(
-            F.struct(
-                F.when(F.col("few"), F.sum("size")).otherwise(largest["size"]).alias("size"), largest["draw"].alias("draw")
-            ).alias("doc"),
-            F.first("gap").alias("gap"),
-        )
+        held_back.join(limits, F.col("_held_source").eqNullSafe(F.col("_source")))
+        .where((F.col("size") <= F.col("gap")) & (F.col("size") > 0))
+        .select(F.col("_source").alias("_filled"), F.struct("size", "draw").alias("doc"), "gap")
     )
     fillers = best.groupBy("_filled").agg(
         F.aggregate(

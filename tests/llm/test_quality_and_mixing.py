@@ -95,3 +95,15 @@ def test_new_shard_only_takes_rows_and_slots_have_no_gaps(documents):
     assert 0.1 < len(moved) / len(rows) < 0.3
     assert len({(r.doc_id, r.shard) for r in rows}) == len({r.doc_id for r in rows})
     assert sharding.assign_shards(documents([]), "doc_id", [1.0]).count() == 0
+
+
+def test_one_long_document_does_not_end_the_draw(spark):
+    step = 2**63 // 1201
+    docs = spark.range(1201).select(
+        F.lit("web").alias("source"),
+        F.when(F.col("id") == 600, 12000).otherwise(10).cast("long").alias("size"),
+        (F.col("id") * step).alias("draw"),
+    )
+    plan = mixing.plan_mix(docs, [1.0])
+    mixed = mixing.repetitions(docs, plan, F.col("draw")).selectExpr("sum(size * repeats) AS taken", "max(target) AS target")
+    assert mixed.first().asDict() == {"taken": 36000, "target": 36000.0}
