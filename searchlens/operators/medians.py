@@ -76,7 +76,8 @@ def upper_median_from_counts(
     count below the bucket.
     """
     keys = list(keys)
-    cand = hist.select(*keys, value, weight)
+    # All that follows works on whole groups: the counts are shuffled once.
+    cand = hist.select(*keys, value, weight).repartition(*keys)
     have_rank = False
     for scale in scales:
         bucketed = cand.withColumn("_bucket", value_bucket(F.col(value), scale))
