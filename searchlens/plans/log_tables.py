@@ -55,11 +55,13 @@ def search_time_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def competitor_missing_count(spark: SparkSession, folder: str) -> DataFrame:
     """Missing competitor fields per row: as the job counts them, and only true nulls."""
-    return distinct_log(spark, folder).select(
+    counted = read_search_log(spark, folder).select(
         *ROW_KEY,
         prices.competitor_missing_count(corrected=False).alias("missing_count"),
         prices.competitor_missing_count(corrected=True).alias("missing_count_corrected"),
     )
+    # Two counts a row are shuffled to find the copies, not 24 fields.
+    return dedupe_rows(counted)
 
 
 def expected_price_gap(spark: SparkSession, folder: str) -> DataFrame:
