@@ -1,11 +1,11 @@
 """Models that predict clicks and bookings, and what is saved with them.
 
 Classifiers are the stock ``pyspark.ml`` estimators with the settings of the
-sweep and comparison jobs. The least-squares regression is a small estimator
-of its own: the comparison job wants the exact minimum-norm solution without
-intercept or penalty, which Spark's solvers do not guarantee when columns are
-collinear. Its fit is one distributed pass that sums ``X'X`` and ``X'y`` per
-partition with NumPy; only the features x features matrix is collected.
+sweep and comparison jobs. The least-squares and logistic regressions are small
+estimators of their own: the jobs want exact solutions without intercept or
+penalty, which Spark's solvers do not reach in few passes when columns are
+collinear. Each pass sums a features x features matrix and a gradient per
+partition with NumPy; only their totals are collected.
 
 Preparation stages turn raw log rows into the feature vector, so that a saved
 ``PipelineModel`` scores raw rows of the log or of the pending searches.
@@ -13,8 +13,10 @@ Preparation stages turn raw log rows into the feature vector, so that a saved
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, Transformer
 from pyspark.ml.classification import (
@@ -25,10 +27,9 @@ from pyspark.ml.classification import (
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.linalg import DenseVector, VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasInputCol, HasLabelCol, HasOutputCol, HasPredictionCol
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.param.shared import HasFeaturesCol, HasInputCol, HasLabelCol, HasMaxIter, HasOutputCol, HasPredictionCol, HasTol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,46 +39,74 @@ from searchlens.schema import BASELINE_FEATURE_COLUMNS
 DEFAULT_SEED = 42
 
 
-# --- least squares -----------------------------------------------------------------
+# --- least squares and logistic regression -------------------------------------------
+
+
+@dataclass
+class LossSums:
+    """Curvature, downhill direction and value of a loss at some weights, summed over all rows."""
+
+    curvature: np.ndarray
+    downhill: np.ndarray
+    loss: float
+    rows: int
 
 
-def gram_sums(df: DataFrame, features_col: str, label_col: str, dims: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """``X'X``, ``X'y`` and the row count, summed per partition and then across partitions."""
+def loss_sums(
+    df: DataFrame, features_col: str, label_col: str, weights: np.ndarray | None = None, logistic: bool = False,
+    times: str | None = None,
+) -> LossSums:
+    """Half the squared error, or the log loss, of ``w . x`` at ``weights`` (0 when not given).
+
+    The sums are taken per partition and then across partitions. For the
+    squared error at 0 they are ``X'X`` and ``X'y``. A row counts as often as
+    the column ``times`` says, once without it.
+    """
 
     def per_partition(batches):
-        gram = np.zeros((dims, dims))
-        xty = np.zeros(dims)
-        rows = 0
-        for pdf in batches:
-            if len(pdf) == 0:
+        curvature, downhill, loss, rows = 0.0, 0.0, 0.0, 0.0
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            x = np.vstack(pdf["x"].to_numpy()).astype(float)
-            y = pdf["y"].to_numpy(dtype=float)
-            gram += x.T @ x
-            xty += x.T @ y
-            rows += len(pdf)
-        i, j = np.meshgrid(np.arange(dims), np.arange(dims), indexing="ij")
-        yield pd.DataFrame(
-            {
-                "i": np.concatenate([i.ravel(), np.arange(dims), [-1]]).astype("int32"),
-                "j": np.concatenate([j.ravel(), np.full(dims, -1), [-1]]).astype("int32"),
-                "v": np.concatenate([gram.ravel(), xty, [float(rows)]]),
-            }
-        )
-
-    arr = df.select(vector_to_array(F.col(features_col)).alias("x"), F.col(label_col).cast("double").alias("y"))
-    sums = arr.mapInPandas(per_partition, "i int, j int, v double").groupBy("i", "j").agg(F.sum("v").alias("v"))
-    gram = np.zeros((dims, dims))
-    xty = np.zeros(dims)
-    rows = 0
-    for r in sums.collect():
-        if r["i"] < 0:
-            rows = int(r["v"])
-        elif r["j"] < 0:
-            xty[r["i"]] = r["v"]
-        else:
-            gram[r["i"], r["j"]] = r["v"]
-    return gram, xty, rows
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            y = batch.column(1).to_numpy(zero_copy_only=False)
+            n = batch.column(2).to_numpy(zero_copy_only=False)
+            margin = np.zeros(len(y)) if weights is None else x @ weights
+            if logistic:
+                chance = 0.5 * (1.0 + np.tanh(0.5 * margin))
+                downhill = downhill + x.T @ (n * (y - chance))
+                curvature = curvature + x.T @ (x * (n * chance * (1.0 - chance))[:, None])
+                loss += float(n @ (np.logaddexp(0.0, margin) - y * margin))
+            else:
+                downhill = downhill + x.T @ (n * (y - margin))
+                curvature = curvature + x.T @ (x * n[:, None])
+                loss += 0.5 * float(n @ (y - margin) ** 2)
+            rows += float(n.sum())
+        if rows:
+            dims = len(downhill)
+            i, j = np.indices((dims, dims), dtype="int32")
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "i": np.concatenate([i.ravel(), np.arange(dims), [-1, -1]]).astype("int32"),
+                    "j": np.concatenate([j.ravel(), np.full(dims, -1), [-1, -2]]).astype("int32"),
+                    "v": np.concatenate([curvature.ravel(), downhill, [rows, loss]]),
+                }
+            )
+
+    arr = df.select(
+        vector_to_array(F.col(features_col)).alias("x"),
+        F.col(label_col).cast("double").alias("y"),
+        (F.lit(1.0) if times is None else F.col(times)).alias("n"),
+    )
+    sums = arr.mapInArrow(per_partition, "i int, j int, v double").groupBy("i", "j").agg(F.sum("v").alias("v"))
+    found = {(r["i"], r["j"]): r["v"] for r in sums.collect()}
+    dims = max((i for i, _ in found), default=-1) + 1
+    return LossSums(
+        np.array([[found[i, j] for j in range(dims)] for i in range(dims)]).reshape(dims, dims),
+        np.array([found[i, -1] for i in range(dims)]),
+        found.get((-1, -2), 0.0),
+        round(found.get((-1, -1), 0.0)),
+    )
 
 
 def min_norm_solution(gram: np.ndarray, xty: np.ndarray, rcond: float = 1e-10) -> np.ndarray:
@@ -89,6 +118,8 @@ def min_norm_solution(gram: np.ndarray, xty: np.ndarray, rcond: float = 1e-10) -
     of least norm.
     """
     dims = len(xty)
+    if dims == 0:
+        return np.zeros(0)
     diag = np.diag(gram).copy()
     scale = np.where(diag > 0, 1.0 / np.sqrt(np.where(diag > 0, diag, 1.0)), 0.0)
     scaled = gram * scale[:, None] * scale[None, :]
@@ -140,10 +171,8 @@ class LeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, Def
         return self._set(labelCol=value)
 
     def _fit(self, df: DataFrame) -> LeastSquaresModel:
-        first = df.select(F.size(vector_to_array(F.col(self.getFeaturesCol())))).first()
-        dims = int(first[0]) if first else 0
-        gram, xty, _ = gram_sums(df, self.getFeaturesCol(), self.getLabelCol(), dims)
-        w = min_norm_solution(gram, xty)
+        sums = loss_sums(df, self.getFeaturesCol(), self.getLabelCol())
+        w = min_norm_solution(sums.curvature, sums.downhill)
         return LeastSquaresModel(
             coefficients=[float(v) for v in w],
             featuresCol=self.getFeaturesCol(),
@@ -151,32 +180,108 @@ class LeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, Def
         )
 
 
+class LogisticModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Chance of class 1 as ``probability``, and the class: 1 from a chance of 0.5."""
+
+    weights = Param(Params._dummy(), "weights", "weights, one per feature", TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, weights=None, featuresCol="features", predictionCol="prediction"):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    @property
+    def coefficients(self) -> DenseVector:
+        return DenseVector(self.getOrDefault(self.weights))
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        margin = LeastSquaresModel(
+            coefficients=self.getOrDefault(self.weights), featuresCol=self.getFeaturesCol(), predictionCol="probability"
+        )
+        chance = 1.0 / (1.0 + F.exp(-F.col("probability")))
+        scored = margin.transform(df).withColumn("probability", chance)
+        return scored.withColumn(self.getPredictionCol(), (F.col("probability") >= 0.5).cast("double"))
+
+
+class UnpenalizedLogistic(
+    Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasTol, DefaultParamsReadable, DefaultParamsWritable
+):
+    """Logistic regression without intercept or penalty, by Newton's method.
+
+    Each step is one pass over all rows. A step that would raise the loss is
+    shortened. Of many rows, a sample is fitted first: its weights are close to
+    the best ones, so that few passes over all rows are left. The sample holds
+    every row with an extreme feature, since single ones of them move the
+    weights. The fit ends when another step could lower the mean loss by less
+    than ``tol``.
+    """
+
+    #: About so many rows give the weights to start from.
+    START_ROWS = 200_000
+    #: A feature is extreme beyond so many times its root mean square.
+    EXTREME = 20.0
+
+    @keyword_only
+    def __init__(self, featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=20, tol=1e-12):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _sums(self, df: DataFrame, weights: np.ndarray | None) -> LossSums:
+        times = "_times" if "_times" in df.columns else None
+        return loss_sums(df, self.getFeaturesCol(), self.getLabelCol(), weights, logistic=True, times=times)
+
+    def _sample(self, df: DataFrame, at_zero: LossSums) -> DataFrame:
+        """About ``START_ROWS`` rows that stand for all, and every row with an extreme feature."""
+        x, share = self.getFeaturesCol(), self.START_ROWS / at_zero.rows
+        # At zero weights the curvature is a quarter of the sum of squares.
+        limits = self.EXTREME * np.sqrt(4.0 * np.diag(at_zero.curvature) / at_zero.rows)
+        limit = F.array(*[F.lit(float(v)) for v in limits])
+        extreme = F.exists(F.zip_with(vector_to_array(x), limit, lambda v, most: F.abs(v) > most), lambda far: far)
+        drawn = df.select(x, self.getLabelCol(), extreme.alias("_extreme"), F.rand(DEFAULT_SEED).alias("_draw"))
+        kept = drawn.where(F.col("_extreme") | (F.col("_draw") < share))
+        return kept.select(x, self.getLabelCol(), F.when(F.col("_extreme"), 1.0).otherwise(1.0 / share).alias("_times"))
+
+    def _descend(self, df: DataFrame, weights: np.ndarray, here: LossSums) -> np.ndarray:
+        step, taken = min_norm_solution(here.curvature, here.downhill), 0
+        while taken < self.getMaxIter() and here.downhill @ step > self.getTol() * here.rows:
+            there = self._sums(df, weights + step)
+            if there.loss <= here.loss:
+                weights, here, taken = weights + step, there, taken + 1
+                step = min_norm_solution(here.curvature, here.downhill)
+            else:
+                step = step / 4
+        return weights if taken == self.getMaxIter() else weights + step
+
+    def _fit(self, df: DataFrame) -> LogisticModel:
+        here = self._sums(df, None)
+        weights = np.zeros(len(here.downhill))
+        if here.rows > 4 * self.START_ROWS:
+            sample = self._sample(df, here).persist()
+            start = self._descend(sample, weights, self._sums(sample, None))
+            sample.unpersist()
+            there = self._sums(df, start)
+            if there.loss < here.loss:
+                weights, here = start, there
+        return LogisticModel(
+            weights=[float(w) for w in self._descend(df, weights, here)],
+            featuresCol=self.getFeaturesCol(),
+            predictionCol=self.getPredictionCol(),
+        )
+
+
 # --- estimators with the jobs' settings --------------------------------------------
 
 
-def logistic_regression(features_col: str = "features", max_iter: int = 20, tol: float = 1e-8) -> Pipeline:
+def logistic_regression(features_col: str = "features", max_iter: int = 20, tol: float = 1e-12) -> Pipeline:
     """Unpenalized logistic regression without intercept.
 
-    Iteratively reweighted least squares reaches a vanishing gradient within 20
-    passes whatever the scale of the features. When a few examples can be told
-    apart perfectly no finite weights are best, and further passes would only
-    let them grow without bound. ``probability`` is the chance of class 1 and
-    ``prediction`` the class, 1 from a probability of 0.5.
+    The gradient vanishes within 20 steps whatever the scale of the features.
+    When a few examples can be told apart perfectly no finite weights are best,
+    and further steps would only let them grow without bound. ``probability``
+    is the chance of class 1 and ``prediction`` the class, 1 from a probability
+    of 0.5.
     """
-    return Pipeline(
-        stages=[
-            GeneralizedLinearRegression(
-                family="binomial",
-                link="logit",
-                fitIntercept=False,
-                maxIter=max_iter,
-                tol=tol,
-                featuresCol=features_col,
-                predictionCol="probability",
-            ),
-            SQLTransformer(statement="SELECT *, CAST(probability >= 0.5 AS DOUBLE) AS prediction FROM __THIS__"),
-        ]
-    )
+    return Pipeline(stages=[UnpenalizedLogistic(featuresCol=features_col, maxIter=max_iter, tol=tol)])
 
 
 def decision_tree(max_depth: int = 15, max_bins: int = 32, seed: int = DEFAULT_SEED) -> DecisionTreeClassifier:

@@ -23,5 +23,25 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_logistic_regression_of_many_rows_needs_few_full_passes(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    x = draw.normal(size=(5000, 3))
+    x[:5, 2] = 400.0
+    y = draw.random(5000) < 1 / (1 + np.exp(-x[:, 0] + 1.5 * x[:, 1]))
+    data = _vectors(spark, x, y).persist()
+    passes, sums = [], models.loss_sums
+
+    def counted(df, *args, **options):
+        found = sums(df, *args, **options)
+        passes.append(options.get("times") is None)
+        return found
+
+    monkeypatch.setattr(models, "loss_sums", counted)
+    monkeypatch.setattr(models.UnpenalizedLogistic, "START_ROWS", 1000)
+    weights = models.logistic_regression().fit(data).stages[0].coefficients.toArray()
+    assert np.abs(x.T @ (y - 1 / (1 + np.exp(-x @ weights)))).max() / len(x) < 1e-8
+    assert sum(passes) <= 5 < len(passes)
+
+
 def test_missing_competitor_fields_are_counted_before_copies_are_found(spark, small):
     assert _plan(log_tables.competitor_missing_count(spark, small)).startswith("Aggregate")
