@@ -43,5 +43,19 @@ def test_logistic_regression_of_many_rows_needs_few_full_passes(spark, monkeypat
     assert sum(passes) <= 5 < len(passes)
 
 
+def test_least_squares_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    raw = spark.createDataFrame([([1.0, float(i)], 3.0 * i) for i in range(40)], "x array<double>, label double")
+    data = raw.mapInArrow(counted, raw.schema).select(array_to_vector("x").alias("features"), "label")
+    assert np.allclose(models.LeastSquares().fit(data).getCoefficients(), [0.0, 3.0])
+    assert read.value == 40
+
+
 def test_missing_competitor_fields_are_counted_before_copies_are_found(spark, small):
     assert _plan(log_tables.competitor_missing_count(spark, small)).startswith("Aggregate")
