@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import features, sampling
-from searchlens.plans.log_tables import distinct_log, written_medians
-from searchlens.sources.tables import read_pending_searches
+from searchlens.plans.log_tables import distinct_log, distinct_log_by_hotel, written_medians
+from searchlens.sources.tables import read_pending_searches, read_search_log
 from searchlens.operators.cleaning import dedupe_rows
 from searchlens.schema import ROW_KEY, target_column
 
@@ -19,17 +19,38 @@ def baseline_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 def engineered_examples(spark: SparkSession, folder: str, target: str = "booking") -> DataFrame:
     """The sweep's 59 engineered features, as written, with the chosen label."""
-    log = distinct_log(spark, folder)
-    return features.engineered_features(log, target=target, medians=written_medians(spark, log))
+    medians = written_medians(spark, distinct_log(spark, folder))
+    log = distinct_log_by_hotel(spark, folder, fill=features.MISSING)
+    return features.engineered_features(log, target=target, medians=medians)
 
 
 def engineered_examples_corrected(spark: SparkSession, folder: str, target: str = "booking") -> DataFrame:
     """The 58 engineered features with the evident intent of each formula."""
-    log = distinct_log(spark, folder)
-    medians = written_medians(spark, log, fill=None)
+    medians = written_medians(spark, distinct_log(spark, folder), fill=None)
+    log = distinct_log_by_hotel(spark, folder)
     return features.engineered_features(log, target=target, corrected=True, medians=medians)
 
 
+def split_examples(
+    spark: SparkSession,
+    folder: str,
+    target: str = "booking",
+    seed: int = sampling.DEFAULT_SEED,
+    corrected: bool = False,
+    medians: DataFrame | None = None,
+) -> DataFrame:
+    """Engineered examples of the balanced training rows and the test rows, tagged with ``split``.
+
+    Medians are those of the whole log. Key and label decide which rows are
+    kept, so the others are left out before any row is shuffled.
+    """
+    if medians is None:
+        medians = written_medians(spark, distinct_log(spark, folder), fill=None if corrected else features.MISSING)
+    kept = sampling.train_and_test(read_search_log(spark, folder), seed, label=target_column(target)).drop("split")
+    examples = features.engineered_features(dedupe_rows(kept), target=target, corrected=corrected, medians=medians)
+    return sampling.holdout_split(examples, seed)
+
+
 def pending_search_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features of the pending searches, encoded with the labeled log's medians."""
     pending = dedupe_rows(read_pending_searches(spark, folder))

@@ -30,6 +30,17 @@ def distinct_log(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_rows(read_search_log(spark, folder))
 
 
+def distinct_log_by_hotel(spark: SparkSession, folder: str, fill: float | None = None) -> DataFrame:
+    """As ``distinct_log``, with each hotel's rows together: its median is then joined without another shuffle.
+
+    With ``fill``, rows without a hotel get that value as their hotel.
+    """
+    log = read_search_log(spark, folder)
+    if fill is not None:
+        log = fill_missing(log, fill, ["prop_id"])
+    return dedupe_rows(log.repartition("prop_id"))
+
+
 def dedupe_search_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the log without exact repeats as a table: one row per search and hotel."""
     return write_table(spark, distinct_log(spark, folder), "dedupe_search_log", out)

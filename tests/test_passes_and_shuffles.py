@@ -59,3 +59,19 @@ def test_least_squares_reads_its_rows_once(spark):
 
 def test_missing_competitor_fields_are_counted_before_copies_are_found(spark, small):
     assert _plan(log_tables.competitor_missing_count(spark, small)).startswith("Aggregate")
+
+
+def test_hotel_medians_join_where_copies_were_found(spark, scratch, monkeypatch):
+    log_rows(spark, [{"prop_id": 1 + i % 3} for i in range(9)]).write.parquet(f"{scratch}/search_log.parquet")
+    medians = spark.createDataFrame([("hotel", i, 10.0 * i) for i in (1, 2)], "dimension string, key_value long, median double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        log = fill_missing(log_tables.distinct_log_by_hotel(spark, scratch, fill=-2.0), -2.0)
+        joined = attach_medians(log, medians, dimensions=["hotel"]).select("prop_id", "median_hotel")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        rows = joined.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert sorted(rows, key=str) == sorted([(1, 10.0), (2, 20.0), (3, None)] * 3, key=str)
