@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from searchlens.operators import evaluation, features, models, sampling, transforms
 from searchlens.operators.cleaning import dedupe_rows
 from searchlens.operators.encoder import MedianEncoder, MedianEncoderModel
-from searchlens.plans.examples import engineered_examples
-from searchlens.plans.log_tables import distinct_log, written_medians
+from searchlens.plans.examples import baseline_examples, engineered_examples, split_examples
+from searchlens.plans.log_tables import distinct_log
 from searchlens.schema import ROW_KEY
 from searchlens.session import shared_folder
 from searchlens.sources.sinks import append_prediction_lines, append_table
@@ -54,7 +54,7 @@ def _attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 
 def _save(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -77,11 +77,7 @@ def prepared_sets(
     medians: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Balanced training rows and test rows of the engineered features, written once."""
-    log = distinct_log(spark, folder)
-    if medians is None:
-        medians = written_medians(spark, log, fill=None if corrected else features.MISSING)
-    examples = features.engineered_features(log, target=target, corrected=corrected, medians=medians)
-    tagged = _save_by(sampling.train_and_test(examples, seed), "split", f"{run_folder}/examples")
+    tagged = _save_by(split_examples(spark, folder, target, seed, corrected, medians), "split", f"{run_folder}/examples")
     train = tagged.where(F.col("split") == "train").drop("split")
     test = tagged.where(F.col("split") == "test").drop("split")
     return train, test
@@ -93,11 +89,7 @@ def _vectors(df: DataFrame) -> DataFrame:
 
 def written_examples(spark: SparkSession, folder: str, name: str, baseline: bool = False) -> DataFrame:
     """Engineered (or baseline) examples written once, for jobs that read them more than once."""
-    log = distinct_log(spark, folder)
-    if baseline:
-        built = features.baseline_features(log)
-    else:
-        built = features.engineered_features(log, medians=written_medians(spark, log))
+    built = baseline_examples(spark, folder) if baseline else engineered_examples(spark, folder)
     return _save(built, shared_folder(spark, name))
 
 
@@ -203,8 +195,7 @@ def pca_project(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
 
 def transform_train_test(spark: SparkSession, folder: str) -> DataFrame:
     """Standard scaling fitted on the balanced training rows, applied to training and test rows."""
-    examples = engineered_examples(spark, folder)
-    tagged = _save_by(sampling.train_and_test(examples), "split", shared_folder(spark, "transform_train_test"))
+    tagged = _save_by(split_examples(spark, folder), "split", shared_folder(spark, "transform_train_test"))
     train = tagged.where(F.col("split") == "train")
     return transforms.standard_scale(tagged, fit_on=train).select(*ROW_KEY, "label", "features", "split")
 

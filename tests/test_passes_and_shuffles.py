@@ -75,3 +75,12 @@ def test_hotel_medians_join_where_copies_were_found(spark, scratch, monkeypatch)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.count("Exchange hashpartitioning") == 2
     assert sorted(rows, key=str) == sorted([(1, 10.0), (2, 20.0), (3, None)] * 3, key=str)
+
+
+def test_rows_outside_both_sets_are_left_out_before_the_shuffle(spark, small):
+    split = examples.split_examples(spark, small)
+    plan = _plan(split)
+    assert plan.rindex("md5") > plan.index("Aggregate")
+    whole = sampling.train_and_test(examples.engineered_examples(spark, small))
+    columns = ["srch_id", "prop_id", "label", "features", "split"]
+    assert sorted(split.select(columns).collect()) == sorted(whole.select(columns).collect())
