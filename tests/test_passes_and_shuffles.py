@@ -84,3 +84,32 @@ def test_rows_outside_both_sets_are_left_out_before_the_shuffle(spark, small):
     whole = sampling.train_and_test(examples.engineered_examples(spark, small))
     columns = ["srch_id", "prop_id", "label", "features", "split"]
     assert sorted(split.select(columns).collect()) == sorted(whole.select(columns).collect())
+
+
+def test_fits_that_share_the_cluster_take_few_partitions(spark, scratch, monkeypatch):
+    rows = spark.range(400).select(
+        F.col("id").alias("srch_id"),
+        F.col("id").alias("prop_id"),
+        (F.col("id") % 2).cast("double").alias("label"),
+        F.array((F.col("id") % 2).cast("double"), F.col("id").cast("double")).alias("features"),
+    )
+    seen, tree = [], models.decision_tree
+
+    class Watched:
+        def __init__(self, *args):
+            self.tree = tree(*args)
+
+        def setFeaturesCol(self, name):
+            self.tree.setFeaturesCol(name)
+            return self
+
+        def fit(self, df):
+            seen.append(df.rdd.getNumPartitions())
+            return self.tree.fit(df)
+
+    monkeypatch.setattr(models, "decision_tree", Watched)
+    grid = modeling.sweep_grid(max_depth=2, bins=(4, 8), algorithms=["decision_tree"])
+    train = rows.repartition(16)
+    log = modeling.run_sweep(spark, train, rows, f"{scratch}/run", "booking", grid=grid, parallelism=4)
+    assert [r.error_count for r in log.collect()] == [0, 0]
+    assert max(seen) <= max(1, spark.sparkContext.defaultParallelism // 4)
