@@ -53,3 +53,15 @@ def test_forests_split_large_nodes_too(noisy, monkeypatch):
     chances = np.array(_chances(model, noisy))
     assert set(model.nodes["tree"]) == set(range(5))
     assert chances[labels == 1].mean() > chances[labels == 0].mean() + 0.1
+
+
+def test_a_round_of_boosting_takes_few_jobs(spark, noisy):
+    noisy.count()
+    spark.sparkContext.setJobGroup("boosting", "fit of boosted trees")
+    try:
+        model = models.gradient_boosted_trees(4, 0.5, 15, 30).fit(noisy)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert set(model.nodes["tree"]) == set(range(4))
+    assert 0 < len(jobs) <= 4 * 4
