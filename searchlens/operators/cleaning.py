@@ -9,15 +9,17 @@ from pyspark.sql import types as T
 from searchlens.schema import ROW_KEY
 
 
-def dedupe_rows(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per key.
+def dedupe_rows(df: DataFrame, key: list[str] | None = None, together: list[str] | None = None) -> DataFrame:
+    """One row per key; rows that agree in ``together``, some columns of the key, end up in one partition.
 
     Rows that share the key are copies of each other in the search log, so the
     copy kept does not matter. Deduplicating on the key instead of all columns
-    hashes two longs per row, and the map-side partial aggregation drops most
-    repeats before the shuffle.
+    hashes two longs per row. Rows are shuffled before copies are looked for: a
+    compressed file of wide rows is many times larger in memory, and a task that
+    reads one would spill most of it to find few copies.
     """
-    return df.dropDuplicates(key or ROW_KEY)
+    keys = key or ROW_KEY
+    return df.repartition(*(together or keys)).dropDuplicates(keys)
 
 
 def fill_missing(df: DataFrame, value: float = -2, columns: list[str] | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ def distinct_log_by_hotel(spark: SparkSession, folder: str, fill: float | None =
     log = read_search_log(spark, folder)
     if fill is not None:
         log = fill_missing(log, fill, ["prop_id"])
-    return dedupe_rows(log.repartition("prop_id"))
+    return dedupe_rows(log, together=["prop_id"])
 
 
 def dedupe_search_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -61,6 +61,12 @@ def test_missing_competitor_fields_are_counted_before_copies_are_found(spark, sm
     assert _plan(log_tables.competitor_missing_count(spark, small)).startswith("Aggregate")
 
 
+def test_wide_rows_are_shuffled_once_before_copies_are_looked_for(spark, small):
+    plan = log_tables.distinct_log(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
+
+
 def test_hotel_medians_join_where_copies_were_found(spark, scratch, monkeypatch):
     log_rows(spark, [{"prop_id": 1 + i % 3} for i in range(9)]).write.parquet(f"{scratch}/search_log.parquet")
     medians = spark.createDataFrame([("hotel", i, 10.0 * i) for i in (1, 2)], "dimension string, key_value long, median double")
