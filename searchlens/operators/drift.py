@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators.ranks import rows_below
+from searchlens.sources.tables import write_table
 
 
 def _stacked(df: DataFrame, columns: Sequence[str], side: str) -> DataFrame:
@@ -25,7 +26,8 @@ def column_drift(old: DataFrame, new: DataFrame, columns: Sequence[str], id_colu
     The distance is the greatest difference between the cumulative shares of
     the two tables (Kolmogorov-Smirnov); ids have no order, so for them the
     share of new rows whose value the old table lacks is given instead. All
-    columns are counted by value in one pass over each table.
+    columns are counted by value in one pass over each table, and the counts
+    are written once for the steps that follow.
     """
     counts = (
         _stacked(old, columns, "old")
@@ -33,6 +35,7 @@ def column_drift(old: DataFrame, new: DataFrame, columns: Sequence[str], id_colu
         .groupBy("column_name", "value")
         .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
     )
+    counts = write_table(counts.sparkSession, counts, "value_counts")
     is_null, is_id = F.col("value").isNull(), F.col("column_name").isin(list(id_columns))
     totals = counts.groupBy("column_name").agg(
         F.sum("old").alias("old_rows"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rows import log_rows
 from searchlens.operators import models, sampling
 from searchlens.operators.cleaning import fill_missing
+from searchlens.operators.drift import column_drift
 from searchlens.operators.medians import attach_medians
 from searchlens.plans import examples, log_tables, modeling
 
@@ -67,6 +68,13 @@ def test_wide_rows_are_shuffled_once_before_copies_are_looked_for(spark, small):
     assert plan.rindex("Aggregate") < plan.index("Exchange")
 
 
+def test_drift_counts_the_values_of_each_table_once(spark):
+    old, new = (spark.createDataFrame([(v,) for v in values], "a double") for values in ([1.0, 2.0], [2.0, 2.0, None]))
+    drift = column_drift(old, new, ["a"], [])
+    assert "Generate" not in _plan(drift) and "inline" not in _plan(drift)
+    assert [(r.old_null_share, round(r.new_null_share, 3), r.distance) for r in drift.collect()] == [(0.0, 0.333, 0.5)]
+
+
 def test_hotel_medians_join_where_copies_were_found(spark, scratch, monkeypatch):
     log_rows(spark, [{"prop_id": 1 + i % 3} for i in range(9)]).write.parquet(f"{scratch}/search_log.parquet")
     medians = spark.createDataFrame([("hotel", i, 10.0 * i) for i in (1, 2)], "dimension string, key_value long, median double")
